@@ -184,3 +184,17 @@ DUPLICATE_REQUEST_IDS_SQL = _with("""
 SELECT rid AS request_id, count(*)::BIGINT AS records, min("timestamp") AS first_seen,
        max("timestamp") AS last_seen
 FROM fld WHERE is_obj AND rid IS NOT NULL GROUP BY rid HAVING count(*) >= 2""")
+
+_RESUMED_SOURCE = """(SELECT r.* FROM recharge_topic r
+   LEFT JOIN (SELECT topic, partid, max("offset") AS so FROM saved_offsets GROUP BY ALL) s
+     ON s.topic = r.topic AND s.partid = r."partition"
+   WHERE s.so IS NULL OR r."offset" >= s.so)"""
+
+RECHARGE_STREAM_COUNTERS_SQL = "WITH " + RECHARGE_PARSED_CTE.replace(
+    "FROM recharge_topic", "FROM " + _RESUMED_SOURCE) + """
+SELECT day AS key, 'total' AS field, count(*)::DOUBLE AS value FROM meas GROUP BY day
+UNION ALL SELECT day, 'money', sum(fee)::DOUBLE FROM meas GROUP BY day
+UNION ALL SELECT day, 'success', sum(success)::DOUBLE FROM meas GROUP BY day
+UNION ALL SELECT day, 'time', sum(latency_ms)::DOUBLE FROM meas GROUP BY day
+UNION ALL SELECT hour, province, (count(*) - sum(success))::DOUBLE FROM meas GROUP BY hour, province
+"""
