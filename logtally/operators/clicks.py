@@ -161,3 +161,8 @@ def batch_ad_counts(clicks: DataFrame, width_seconds: int = 5) -> DataFrame:
         "batch_start",
         millis_to_timestamp(bucket_start_millis(epoch_millis("timestamp"), width_seconds * 1000)))
     return clicks.sparkSession.sql(BATCH_AD_COUNTS_SQL, clicks=tagged)
+
+
+def ad_province_clicks_from_totals(totals: DataFrame) -> DataFrame:
+    """Per-ad clicks per (date, province), summed across cities, from running totals."""
+    return totals.groupBy("date", "province", "ad").agg(F.sum("clicks").cast("bigint").alias("clicks"))
