@@ -188,3 +188,40 @@ def rejects_by_day(rejects: DataFrame) -> DataFrame:
     from logtally.functions.timecodes import utc_date_of_timestamp
     return (rejects.withColumn("day", utc_date_of_timestamp("timestamp"))
             .groupBy("day", "reason").agg(F.count(F.lit(1)).alias("records")))
+
+
+def watermarked_minutes(m: DataFrame, delay_ms: int = 600_000, batch_seconds: int = 300,
+                        window_ms: int = 60_000) -> DataFrame:
+    """Per request minute: what a watermarked stream emits when the topic is
+    consumed in epoch-aligned ``batch_seconds`` batches of broker time.
+
+    The rules are those of Spark's event-time watermark: after batch k the
+    watermark is the greatest request time of batches 0..k minus
+    ``delay_ms``. Late records are filtered with the watermark that was in
+    force during the previous batch (Spark keeps separate watermarks for
+    late-record filtering and for state eviction so that chained stateful
+    operators agree), so a record of batch k is dropped when its minute ends
+    at or before the watermark after batch k-2. A minute is emitted (append
+    mode) once the final watermark reaches its end. Per-batch maxima form a table with one row
+    per batch (bounded by the time span, not the data), which is broadcast
+    after a size check.
+    """
+    from logtally.operators.dimension import lookup_side
+
+    b = bucket_start_millis(epoch_millis("timestamp"), batch_seconds * 1000)
+    rows = m.withColumn("_batch", b).withColumn(
+        "_wend", bucket_start_millis("request_ms", window_ms) + F.lit(window_ms))
+    per_batch = rows.groupBy("_batch").agg(F.max("request_ms").alias("_max"))
+    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -2)
+    marks = per_batch.withColumn("_wm", F.max("_max").over(earlier) - F.lit(delay_ms)) \
+        .select("_batch", "_wm").cache()
+    final_wm = per_batch.agg((F.max("_max") - F.lit(delay_ms)).alias("_final"))
+    kept = (rows.join(lookup_side(marks), "_batch", "left")
+            .where(F.col("_wm").isNull() | (F.col("_wend") > F.col("_wm"))))
+    minutes = kept.groupBy("_wend").agg(
+        F.count(F.lit(1)).alias("total"), F.sum("paid").cast("bigint").alias("paid_count"),
+        F.sum("fee").cast(MONEY).alias("money"))
+    emitted = minutes.join(F.broadcast(final_wm), F.col("_wend") <= F.col("_final"), "inner")
+    return emitted.select(
+        millis_to_timestamp(F.col("_wend") - F.lit(window_ms)).alias("window_start"),
+        millis_to_timestamp("_wend").alias("window_end"), "total", "paid_count", "money")

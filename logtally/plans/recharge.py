@@ -137,6 +137,20 @@ def daily_overview_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rr.daily_overview(rc.recharge_measures(firsts, provinces(spark, data_dir)))
 
 
+def watermarked_minute_recharge(spark: SparkSession, data_dir: str, delay_ms: int = 600_000,
+                                batch_seconds: int = 300) -> DataFrame:
+    """Per-minute paid orders and money as a stream with a ``delay_ms``
+    watermark emits them when the topic is consumed in ``batch_seconds``
+    broker-time batches (late records dropped)."""
+    return rr.watermarked_minutes(measures(spark, data_dir, extra=["timestamp"]), delay_ms, batch_seconds)
+
+
+def recharge_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day hourly orders and money per province."""
+    from logtally.operators.forecast import next_day_forecast
+    return next_day_forecast(measures(spark, data_dir))
+
+
 def unknown_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province codes of top-ups that the province table cannot name."""
     valid = rc.valid_recharge(parsed_topic(spark, data_dir),
