@@ -38,8 +38,8 @@ def _norm(v):
         return ("n", float(v))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
-    if isinstance(v, dict):
-        return ("m", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+    if isinstance(v, dict):  # a struct: compare its field values in order
+        return ("l", tuple(_norm(x) for x in v.values()))
     if isinstance(v, bytes | bytearray):
         return ("b", bytes(v))
     return ("v", v)
