@@ -21,7 +21,7 @@ from logtally.functions.text import split_words, token, utf8_text
 from logtally.functions.timecodes import (
     bucket_start_millis, epoch_millis, millis_to_timestamp, utc_date_of_millis,
 )
-from logtally.schemas import TOPIC_KEY
+from logtally.sources.topics import distinct_copies
 
 CLICK_COLUMNS = ["topic", "partition", "offset", "ts_ms", "date", "province", "city", "user_id", "ad"]
 
@@ -49,15 +49,14 @@ def parse_click_records(records: DataFrame) -> DataFrame:
 def valid_clicks(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Valid clicks, one row per topic position (narrow columns only)."""
     cols = CLICK_COLUMNS + list(extra or [])
-    return parsed.where("valid").select(*cols).dropDuplicates(TOPIC_KEY)
+    return distinct_copies(parsed.where("valid").select(*cols))
 
 
 def click_rejects(parsed: DataFrame) -> DataFrame:
     """Lines that do not parse, with the raw payload, one per position."""
-    return (parsed.where(~F.col("valid"))
-            .select("topic", "partition", "offset", "timestamp",
-                    utf8_text("value").alias("raw"))
-            .dropDuplicates(TOPIC_KEY))
+    return distinct_copies(parsed.where(~F.col("valid"))
+                           .select("topic", "partition", "offset", "timestamp",
+                                   utf8_text("value").alias("raw")))
 
 
 def running_clicks(clicks: DataFrame) -> DataFrame:

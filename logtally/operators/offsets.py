@@ -17,7 +17,7 @@ def offset_ranges(records: DataFrame, width_seconds: int = 5000) -> DataFrame:
     """
     b = millis_to_timestamp(bucket_start_millis(epoch_millis("timestamp"), width_seconds * 1000))
     pos = records.select(b.alias("batch_start"), "topic", "partition", "offset")
-    distinct = pos.dropDuplicates(["topic", "partition", "offset"])
+    distinct = pos.distinct()  # copies share position and broker time
     return distinct.groupBy("batch_start", "topic", "partition").agg(
         F.min("offset").alias("from_offset"),
         (F.max("offset") + F.lit(1)).alias("until_offset"),

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.timecodes import compact_time_millis
-from logtally.schemas import RECHARGE_PAYLOAD_DDL, TOPIC_KEY
+from logtally.schemas import RECHARGE_PAYLOAD_DDL
+from logtally.sources.topics import distinct_copies
 from logtally.session import UNKNOWN_PROVINCE
 
 NOTIFY_SERVICE = "reChargeNotifyReq"   # top-up notification (result of a top-up)
@@ -37,16 +38,6 @@ _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def _is_json_string(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v) == F.lit("STRING"), F.lit(False))
-
-
-def _text_of(v: Column) -> Column:
-    """The text of a JSON value: a string's content, or a scalar's JSON text;
-    null when absent or JSON null."""
-    return F.when(F.schema_of_variant(v) != F.lit("VOID"), v.cast("string"))
-
-
 def _payload_text(value: Column) -> Column:
     """The payload as text; binary payloads are cast without copying."""
     return value.cast("string")
@@ -59,59 +50,85 @@ def parse_recharge_records(records: DataFrame, value_col: str = "value") -> Data
     payload text, for quarantine), service_name, result, charge_fee,
     request_id, notify_time, province_code, request_ms, notify_ms and
     ``reason`` (null for valid records). No record is dropped.
+
+    The work is staged so that each costly expression runs once per record:
+    the JSON parse; then, per field, its JSON type and its text; then the
+    checks, which only read those columns. (Within one expression, pieces
+    under conditional branches are not shared, so computing the type test
+    inline in every check would repeat it dozens of times per record.)
     """
+    keep = [c for c in records.columns if c != value_col]
     text = _payload_text(F.col(value_col))
-    j = F.from_json(text, RECHARGE_PAYLOAD_DDL, {"mode": "PERMISSIVE"})
-    parsed = records.withColumn("_raw", text).withColumn("_j", j)
-
-    sn, rst, fee, rid, nt, pc = (F.col(f"_j.{n}") for n in
-                                 ["serviceName", "bussinessRst", "chargefee", "requestId",
-                                  "receiveNotifyTime", "provinceCode"])
-    raw = F.col("_raw")
-    trimmed = F.trim(raw, F.lit(" \t\r\n"))
-    is_object = (raw.isNotNull() & F.is_valid_utf8(raw) & trimmed.startswith("{")
-                 & trimmed.endswith("}") & F.col("_j").isNotNull()
-                 & F.col("_j._corrupt_record").isNull())
-
-    service = F.when(_is_json_string(sn), sn.cast("string"))
-    result = F.when(_is_json_string(rst), rst.cast("string"))
-    request_id = F.when(_is_json_string(rid), rid.cast("string"))
-    notify_time = F.when(_is_json_string(nt), nt.cast("string"))
-    fee_type = F.schema_of_variant(fee)
-    fee_text = fee.cast("string")
+    stage1 = records.select(
+        *keep, text.alias("raw"),
+        F.from_json(text, RECHARGE_PAYLOAD_DDL, {"mode": "PERMISSIVE"}).alias("_j"))
+
+    def typed(name: str) -> list:
+        v = F.col(f"_j.{name}")
+        t = F.schema_of_variant(v)
+        return [t.alias(f"_t_{name}"), F.when(t != F.lit("VOID"), v.cast("string")).alias(f"_s_{name}")]
+
+    trimmed = F.trim(F.col("raw"), F.lit(" \t\r\n"))
+    is_object = F.coalesce(
+        F.col("raw").isNotNull() & F.is_valid_utf8(F.col("raw")) & trimmed.startswith("{")
+        & trimmed.endswith("}") & F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull(),
+        F.lit(False))
+    stage2 = stage1.select(
+        *keep, "raw", is_object.alias("_obj"),
+        *[c for n in ["serviceName", "bussinessRst", "chargefee", "requestId",
+                      "receiveNotifyTime", "provinceCode"] for c in typed(n)])
+
+    def string_field(name: str):
+        return F.when(F.col(f"_t_{name}") == F.lit("STRING"), F.col(f"_s_{name}"))
+
+    service = string_field("serviceName")
+    result = string_field("bussinessRst")
+    request_id = string_field("requestId")
+    notify_time = string_field("receiveNotifyTime")
+    fee_type, fee_text = F.col("_t_chargefee"), F.col("_s_chargefee")
     fee_ok_text = F.when(
         (fee_type == F.lit("STRING")) & fee_text.rlike(_PLAIN_DECIMAL), fee_text
     ).when(fee_type.rlike(_NUMERIC_VARIANT), fee_text)
-    fee_value = fee_ok_text.try_cast("decimal(18,2)")
-
-    success = F.coalesce(result == F.lit(SUCCESS_CODE), F.lit(False))
-    notification = F.coalesce(F.lower(service) == F.lit(NOTIFY_SERVICE.lower()), F.lit(False))
-    request_ms = compact_time_millis(request_id)
-    notify_ms = compact_time_millis(notify_time, whole=True)
-
+    stage3 = stage2.select(
+        *keep, "raw", "_obj",
+        service.alias("service_name"), result.alias("result"),
+        request_id.alias("request_id"), notify_time.alias("notify_time"),
+        F.col("_s_provinceCode").alias("province_code"),
+        fee_ok_text.try_cast("decimal(18,2)").alias("_fee"),
+        compact_time_millis(request_id).alias("request_ms"),
+        compact_time_millis(notify_time, whole=True).alias("notify_ms"),
+    )
+    success = F.coalesce(F.col("result") == F.lit(SUCCESS_CODE), F.lit(False))
+    notification = F.coalesce(F.lower("service_name") == F.lit(NOTIFY_SERVICE.lower()), F.lit(False))
     reason = (
-        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json"))
-        .when(service.isNull() | result.isNull(), F.lit("missing_field"))
-        .when(request_ms.isNull(), F.lit("bad_request_id"))
-        .when(success & fee_value.isNull(), F.lit("bad_fee"))
-        .when(success & notification & notify_ms.isNull(), F.lit("bad_notify_time"))
+        F.when(~F.col("_obj"), F.lit("not_json"))
+        .when(F.col("service_name").isNull() | F.col("result").isNull(), F.lit("missing_field"))
+        .when(F.col("request_ms").isNull(), F.lit("bad_request_id"))
+        .when(success & F.col("_fee").isNull(), F.lit("bad_fee"))
+        .when(success & notification & F.col("notify_ms").isNull(), F.lit("bad_notify_time"))
     )
-    keep = [c for c in records.columns if c != value_col]
-    return parsed.select(
-        *keep,
-        raw.alias("raw"),
-        service.alias("service_name"),
-        result.alias("result"),
-        F.when(success, fee_value).alias("charge_fee"),
-        request_id.alias("request_id"),
-        notify_time.alias("notify_time"),
-        _text_of(pc).alias("province_code"),
-        request_ms.alias("request_ms"),
-        notify_ms.alias("notify_ms"),
+    return stage3.select(
+        *keep, "raw", "service_name", "result",
+        F.when(success, F.col("_fee")).alias("charge_fee"),
+        "request_id", "notify_time", "province_code", "request_ms", "notify_ms",
         reason.alias("reason"),
+        # A nondeterministic column: the optimizer does not push filters
+        # through a projection holding one, so filters on these columns stay
+        # above the stages instead of re-evaluating them.
+        F.spark_partition_id().alias("_task"),
     )
 
 
+def parsed_where(parsed: DataFrame, condition: Column) -> DataFrame:
+    """Filter parsed records without re-parsing them.
+
+    The condition also references the nondeterministic ``_task`` column, so
+    the column is kept and the filter stays above the parse stages (a filter
+    pushed below them would inline the whole parse into the filter).
+    """
+    return parsed.where(condition & (F.col("_task") >= F.lit(0)))
+
+
 PARSED_COLUMNS = ["topic", "partition", "offset", "service_name", "result", "charge_fee",
                   "request_id", "notify_time", "province_code"]
 
@@ -124,21 +141,20 @@ def valid_recharge(parsed: DataFrame, services: list[str] | None = None,
     dropped, so the shuffle carries only the rows a report needs.
     """
     cols = PARSED_COLUMNS + ["request_ms", "notify_ms"] + list(extra or [])
-    kept = parsed.where(F.col("reason").isNull())
+    kept = parsed_where(parsed, F.col("reason").isNull())
     if services:
         cond = None
         for s in services:
             c = service_is(s)
             cond = c if cond is None else (cond | c)
         kept = kept.where(cond)
-    return kept.select(*cols).dropDuplicates(TOPIC_KEY)
+    return distinct_copies(kept.select(*cols))
 
 
 def recharge_rejects(parsed: DataFrame) -> DataFrame:
     """Quarantined records with raw payload and reason, one per position."""
-    return (parsed.where(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "timestamp", "raw", "reason")
-            .dropDuplicates(TOPIC_KEY))
+    return distinct_copies(parsed_where(parsed, F.col("reason").isNotNull())
+                           .select("topic", "partition", "offset", "timestamp", "raw", "reason"))
 
 
 def service_is(name: str) -> Column:

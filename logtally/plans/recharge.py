@@ -37,7 +37,7 @@ def measures(spark: SparkSession, data_dir: str, extra: list[str] | None = None)
 def _requests(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     parsed = parsed_topic(spark, data_dir)
     if day is not None:
-        parsed = parsed.where(F.col("request_id").startswith(day))
+        parsed = rc.parsed_where(parsed, F.col("request_id").startswith(day))
     valid = rc.valid_recharge(parsed, services=[rc.REQUEST_SERVICE])
     with_day = valid.withColumn("day", F.substring("request_id", 1, 8))
     return rc.with_province(with_day, provinces(spark, data_dir))
@@ -131,7 +131,7 @@ def daily_overview_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     # copies at one offset are identical, so the earliest (timestamp,
     # partition, offset) per request id is the same with or without them:
     # skip the position shuffle and go straight to the request-id shuffle.
-    notes = (parsed.where(F.col("reason").isNull() & rc.service_is(rc.NOTIFY_SERVICE))
+    notes = (rc.parsed_where(parsed, F.col("reason").isNull() & rc.service_is(rc.NOTIFY_SERVICE))
              .select(*rc.PARSED_COLUMNS, "request_ms", "notify_ms", "timestamp"))
     firsts = rr.first_per_request(notes)
     return rr.daily_overview(rc.recharge_measures(firsts, provinces(spark, data_dir)))
@@ -163,10 +163,10 @@ def unknown_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request ids carried by two or more distinct topic records."""
     parsed = parsed_topic(spark, data_dir)
-    carriers = (parsed.where(F.col("request_id").isNotNull()
-                             & ~F.coalesce(F.col("reason") == F.lit("not_json"), F.lit(False)))
+    carriers = (rc.parsed_where(parsed, F.col("request_id").isNotNull()
+                                & ~F.coalesce(F.col("reason") == F.lit("not_json"), F.lit(False)))
                 .select("topic", "partition", "offset", "request_id", "timestamp")
-                .dropDuplicates(["topic", "partition", "offset"]))
+                .distinct())  # copies at one position are identical
     agg = carriers.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))

@@ -55,7 +55,19 @@ def stream_live_topic(spark: SparkSession, bootstrap: str, topics: str,
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset)."""
-    return records.dropDuplicates(TOPIC_KEY)
+    return distinct_copies(records)
+
+
+def distinct_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies of a record stored twice at one topic position.
+
+    Copies at one position are identical, and every column derived from a
+    record is a deterministic function of it, so rows that carry the
+    position are de-duplicated by all their columns. That plans as a hash
+    aggregation keyed by the row (no per-column ``first`` buffers, which
+    would force a sort-based aggregation), combining copies on the map side.
+    """
+    return rows.distinct()
 
 
 def decode_records(records: DataFrame) -> DataFrame:

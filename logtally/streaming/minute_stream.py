@@ -21,7 +21,7 @@ from logtally.streaming.common import Trigger
 
 def minute_totals(records: DataFrame, provinces: DataFrame, delay: str = "10 minutes") -> DataFrame:
     parsed = rc.parse_recharge_records(records.select("topic", "partition", "offset", "value", "timestamp"))
-    notes = parsed.where(F.col("reason").isNull() & rc.service_is(rc.NOTIFY_SERVICE)).select(
+    notes = rc.parsed_where(parsed, F.col("reason").isNull() & rc.service_is(rc.NOTIFY_SERVICE)).select(
         *rc.PARSED_COLUMNS, "request_ms", "notify_ms")
     m = rc.recharge_measures(notes, provinces).withColumn("event_time", F.timestamp_millis("request_ms"))
     return (m.withWatermark("event_time", delay)
