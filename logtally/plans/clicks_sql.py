@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ad-click and order reports."""
+"""Independent statements, in DuckDB SQL, of the ad-click and order reports."""
 
 CLICKS_CTE = r"""
 rec AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the top-up reports.
+"""Independent statements, in DuckDB SQL, of the top-up reports.
 
 Each constant states, over the raw tables, what one report returns; the
 test suite runs it in DuckDB and compares with the Spark job. The shared

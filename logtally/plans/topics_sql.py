@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the topic-position jobs."""
+"""Independent statements, in DuckDB SQL, of the topic-position jobs."""
 
 RESUME_FROM_OFFSETS_SQL = """
 WITH rec AS (

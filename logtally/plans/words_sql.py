@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the word-count and queue reports."""
+"""Independent statements, in DuckDB SQL, of the word-count and queue reports."""
 
 TOKENS_CTE = r"""
 sp AS (

@@ -155,6 +155,7 @@ def test_split_like_java(spark):
 
 
 def test_blacklist_then_count(spark):
+    # made-up line and blocked names
     lines = spark.createDataFrame([(0, "zhangsan zhaoliu huahua mimi lisi")], "line_id long, line string")
     blocked = spark.createDataFrame([("zhangsan",), ("lisi",), ("wangwu",), ("lisi",)], "word string")
     kept = wd.drop_blocked(wd.tokens(lines), blocked)

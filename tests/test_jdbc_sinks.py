@@ -29,16 +29,16 @@ def test_append_and_snapshot(spark, url):
 
 
 def test_upsert_inserts_updates_and_replays(spark, url):
-    jdbc.execute(spark, url, ["CREATE TABLE ORNID (ID BIGINT PRIMARY KEY, NAME VARCHAR(64))"], DRIVER)
+    jdbc.execute(spark, url, ["CREATE TABLE ORDERS_BY_ID (ID BIGINT PRIMARY KEY, NAME VARCHAR(64))"], DRIVER)
     first = spark.createDataFrame([(1, "a"), (2, "b")], "ID long, NAME string")
-    jdbc.jdbc_upsert(first, url, "ORNID", ["ID"], properties=DRIVER)
+    jdbc.jdbc_upsert(first, url, "ORDERS_BY_ID", ["ID"], properties=DRIVER)
     second = spark.createDataFrame([(1, "c"), (3, "d")], "ID long, NAME string")
-    jdbc.jdbc_upsert(second, url, "ORNID", ["ID"], properties=DRIVER)
-    jdbc.jdbc_upsert(second, url, "ORNID", ["ID"], properties=DRIVER)  # replayed batch
-    assert _read(spark, url, "ORNID") == [(1, "c"), (2, "b"), (3, "d")]
+    jdbc.jdbc_upsert(second, url, "ORDERS_BY_ID", ["ID"], properties=DRIVER)
+    jdbc.jdbc_upsert(second, url, "ORDERS_BY_ID", ["ID"], properties=DRIVER)  # replayed batch
+    assert _read(spark, url, "ORDERS_BY_ID") == [(1, "c"), (2, "b"), (3, "d")]
 
 
 def test_mysql_statement_shape():
-    s = jdbc.merge_statement("ornid", "ornid_staging", ["id"], ["id", "name"], "mysql")
-    assert s == ("INSERT INTO ornid (id, name) SELECT id, name FROM ornid_staging "
+    s = jdbc.merge_statement("orders_by_id", "orders_by_id_staging", ["id"], ["id", "name"], "mysql")
+    assert s == ("INSERT INTO orders_by_id (id, name) SELECT id, name FROM orders_by_id_staging "
                  "ON DUPLICATE KEY UPDATE name = VALUES(name)")
