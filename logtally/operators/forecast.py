@@ -10,6 +10,8 @@ actually has.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,15 +34,20 @@ def next_day_forecast(m: DataFrame, alpha: float = 0.1, history_days: int | None
     to that many days before the forecast day.
     """
     hist = hourly_history(m)
-    span = hist.agg(F.max("_day").alias("_last"), F.min("_day").alias("_first"))
+    first, last = hist.agg(F.min("_day"), F.max("_day")).first()  # two dates
+    if last is None:
+        return hist.select(F.col("province"), F.lit(None).cast("string").alias("hour"),
+                           F.lit(None).cast("double").alias("orders_forecast"),
+                           F.lit(None).cast(MONEY).alias("money_forecast")).where(F.lit(False))
     if history_days:
-        span = span.withColumn("_first", F.greatest("_first", F.date_sub("_last", history_days - 1)))
-    span = span.withColumn("_n", F.datediff("_last", "_first") + F.lit(1)).withColumn(
-        "_norm", F.lit(1.0) - F.pow(F.lit(1.0 - alpha), F.col("_n")))
-    joined = hist.join(F.broadcast(span), (hist["_day"] >= span["_first"]) & (hist["_day"] <= span["_last"]))
-    weight = F.lit(alpha) * F.pow(F.lit(1.0 - alpha), F.datediff("_last", "_day"))
-    agg = joined.groupBy("province", "_h", "_last", "_norm").agg(
+        first = max(first, last - dt.timedelta(days=history_days - 1))
+    n_days = (last - first).days + 1
+    norm = 1.0 - (1.0 - alpha) ** n_days
+    in_span = hist.where((F.col("_day") >= F.lit(first)) & (F.col("_day") <= F.lit(last)))
+    weight = F.lit(alpha) * F.pow(F.lit(1.0 - alpha), F.datediff(F.lit(last), F.col("_day")))
+    agg = in_span.groupBy("province", "_h").agg(
         F.sum(weight * F.col("orders")).alias("_o"), F.sum(weight * F.col("money").cast("double")).alias("_mny"))
+    agg = agg.withColumn("_norm", F.lit(norm)).withColumn("_last", F.lit(last))
     target = F.date_add("_last", 1)
     return agg.select(
         "province",

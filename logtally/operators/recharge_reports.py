@@ -215,13 +215,17 @@ def watermarked_minutes(m: DataFrame, delay_ms: int = 600_000, batch_seconds: in
     earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -2)
     marks = per_batch.withColumn("_wm", F.max("_max").over(earlier) - F.lit(delay_ms)) \
         .select("_batch", "_wm").cache()
-    final_wm = per_batch.agg((F.max("_max") - F.lit(delay_ms)).alias("_final"))
+    final = per_batch.agg(F.max("_max")).first()[0]  # one number: the newest request time
     kept = (rows.join(lookup_side(marks), "_batch", "left")
             .where(F.col("_wm").isNull() | (F.col("_wend") > F.col("_wm"))))
     minutes = kept.groupBy("_wend").agg(
         F.count(F.lit(1)).alias("total"), F.sum("paid").cast("bigint").alias("paid_count"),
         F.sum("fee").cast(MONEY).alias("money"))
-    emitted = minutes.join(F.broadcast(final_wm), F.col("_wend") <= F.col("_final"), "inner")
+    if final is None:
+        return minutes.select(F.lit(None).cast("timestamp").alias("window_start"),
+                              F.lit(None).cast("timestamp").alias("window_end"),
+                              "total", "paid_count", "money").where(F.lit(False))
+    emitted = minutes.where(F.col("_wend") <= F.lit(final - delay_ms))
     return emitted.select(
         millis_to_timestamp(F.col("_wend") - F.lit(window_ms)).alias("window_start"),
         millis_to_timestamp("_wend").alias("window_end"), "total", "paid_count", "money")

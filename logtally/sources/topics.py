@@ -90,12 +90,13 @@ def resume_filter(records: DataFrame, saved: DataFrame) -> DataFrame:
 
     A partition with a saved offset resumes at that offset (inclusive); a
     partition without one starts at its earliest record. The saved-offset
-    table has one row per topic partition, so it is broadcast: its size is
-    bounded by the partition count, not by the data.
+    table has one row per topic partition (bounded by the partition count,
+    not the data), so after a size check it is broadcast.
     """
-    positions = latest_saved_offsets(saved)
+    from logtally.operators.dimension import lookup_side
+    positions = lookup_side(latest_saved_offsets(saved))
     joined = records.join(
-        F.broadcast(positions),
+        positions,
         (records["topic"] == positions["topic"]) & (records["partition"] == positions["partid"]),
         "left",
     )
