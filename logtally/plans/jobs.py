@@ -72,6 +72,21 @@ def request_failures_report(records: DataFrame, provinces: DataFrame, day: str)
     return report, rc.recharge_rejects(parsed)
 
 
+def read_ingested(spark: SparkSession, valid_path: str, day: str | None = None) -> DataFrame:
+    """Valid records written by :func:`ingest_recharge`; with ``day`` only
+    that day's partition is read (partition pruning)."""
+    df = spark.read.parquet(valid_path)
+    return df.where(F.col("day") == F.lit(check_day(day))) if day else df
+
+
+def request_failures_from_ingested(spark: SparkSession, valid_path: str, provinces: DataFrame,
+                                   day: str) -> DataFrame:
+    """The one-day failure report over the ingested table, reading one partition."""
+    valid = read_ingested(spark, valid_path, day).where(rc.service_is(rc.REQUEST_SERVICE))
+    report = rr.request_failures(rc.with_province(valid, provinces), by_day=False)
+    return report.select(F.lit(day).alias("day"), "province", "failures", "fail_rate")
+
+
 def run_request_failures(spark: SparkSession, log: str, provinces: str, day: str, out: str,
                          rejects: str, log_format: str = "parquet", provinces_format: str = "parquet") -> None:
     """Append one day's failure report; set invalid records aside."""
