@@ -72,3 +72,24 @@ def test_click_top_ads_after_each_batch(spark, sf_small, scratch):
     run_to_end(clicks_stream.start(records, out, ckpt, Trigger(available_now=True)))
     assert len(tables.versions(spark, os.path.join(out, "top_ads"))) == 3
     same(clicks_stream.read_top_ads(spark, out), C.top_ads(spark, sf_small))
+
+
+def test_event_time_windows_on_a_stream(spark, sf_small, scratch):
+    src = os.path.join(scratch, "src")
+    read_table(spark, sf_small, "word_lines").write.parquet(src)
+    lines = spark.readStream.schema(read_table(spark, sf_small, "word_lines").schema).parquet(src)
+    for name, counts, expected in [
+        ("tumbling", words_stream.windowed_counts(lines, "10 seconds"), W.windowed_word_count(spark, sf_small)),
+        ("sliding", words_stream.windowed_counts(lines, "10 seconds", "2 seconds"), W.sliding_word_count(spark, sf_small)),
+    ]:
+        q = (counts.writeStream.outputMode("complete").format("memory").queryName(f"win_{name}")
+             .option("checkpointLocation", os.path.join(scratch, name)).trigger(availableNow=True).start())
+        run_to_end(q)
+        same(spark.table(f"win_{name}"), expected)
+
+
+def test_starting_offsets_seeded_from_saved_table(spark):
+    from logtally.sources.topics import starting_offsets_json
+    saved = spark.createDataFrame([("recharge", 0, 5), ("recharge", 0, 7), ("adclick", 1, 3)],
+                                  "topic string, partid int, offset long")
+    assert starting_offsets_json(spark, saved, "recharge", partitions=[0, 1]) == '{"recharge": {"0": 7, "1": -2}}'
