@@ -33,7 +33,9 @@ def next_day_forecast(m: DataFrame, alpha: float = 0.1, history_days: int | None
     (double), money_forecast (decimal). ``history_days`` limits the history
     to that many days before the forecast day.
     """
-    hist = hourly_history(m)
+    # the hourly history is small (provinces x days x 24) and is used twice:
+    # checkpoint it to the shared folder so the records are read once
+    hist = hourly_history(m).checkpoint(eager=True)
     first, last = hist.agg(F.min("_day"), F.max("_day")).first()  # two dates
     if last is None:
         return hist.select(F.col("province"), F.lit(None).cast("string").alias("hour"),

@@ -209,18 +209,27 @@ def watermarked_minutes(m: DataFrame, delay_ms: int = 600_000, batch_seconds: in
     from logtally.operators.dimension import lookup_side
 
     b = bucket_start_millis(epoch_millis("timestamp"), batch_seconds * 1000)
-    rows = m.withColumn("_batch", b).withColumn(
-        "_wend", bucket_start_millis("request_ms", window_ms) + F.lit(window_ms))
-    per_batch = rows.groupBy("_batch").agg(F.max("request_ms").alias("_max"))
+    wend = bucket_start_millis("request_ms", window_ms) + F.lit(window_ms)
+    # one pass over the records: partial sums per (broker batch, minute),
+    # with the batch's newest request time; a (batch, minute) group is
+    # either kept or dropped as a whole, so the rules need nothing finer.
+    # The result is small (batches x minutes touched) and is checkpointed
+    # to the shared folder so the steps below do not read the topic again.
+    cells = (m.withColumn("_batch", b).withColumn("_wend", wend)
+             .groupBy("_batch", "_wend")
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum("paid").alias("_paid"),
+                  F.sum("fee").alias("_money"), F.max("request_ms").alias("_max"))
+             .checkpoint(eager=True))
+    per_batch = cells.groupBy("_batch").agg(F.max("_max").alias("_max"))
     earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -2)
     marks = per_batch.withColumn("_wm", F.max("_max").over(earlier) - F.lit(delay_ms)) \
-        .select("_batch", "_wm").cache()
+        .select("_batch", "_wm")
     final = per_batch.agg(F.max("_max")).first()[0]  # one number: the newest request time
-    kept = (rows.join(lookup_side(marks), "_batch", "left")
+    kept = (cells.join(lookup_side(marks), "_batch", "left")
             .where(F.col("_wm").isNull() | (F.col("_wend") > F.col("_wm"))))
     minutes = kept.groupBy("_wend").agg(
-        F.count(F.lit(1)).alias("total"), F.sum("paid").cast("bigint").alias("paid_count"),
-        F.sum("fee").cast(MONEY).alias("money"))
+        F.sum("_n").cast("bigint").alias("total"), F.sum("_paid").cast("bigint").alias("paid_count"),
+        F.sum("_money").cast(MONEY).alias("money"))
     if final is None:
         return minutes.select(F.lit(None).cast("timestamp").alias("window_start"),
                               F.lit(None).cast("timestamp").alias("window_end"),
