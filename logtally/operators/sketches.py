@@ -62,19 +62,15 @@ def heavy_hitters(items: DataFrame, col: str, share: float = 0.01, slack: float
     (share - slack) * N can.
     """
     k = int(round(2.0 / slack))
-    summary = misra_gries(items, col, k).cache()
-    try:
-        n = summary.agg(F.sum("items")).first()[0] or 0
-        merged = (summary.where(F.col("item").isNotNull())
-                  .groupBy("item").agg(F.sum("count").alias("c")))
-        top = [r[0] for r in merged.orderBy(F.desc("c")).limit(k + 1).select("c").collect()]
-        cut = top[k] if len(top) > k else 0
-        threshold = (share - slack / 2.0) * n
-        out = (merged.withColumn("est", F.col("c") - F.lit(cut))
-               .where((F.col("est") > 0) & (F.col("est") >= F.lit(threshold)))
-               .select(F.col("item").alias(out_col), F.col("est").cast("bigint").alias("est_total")))
-        return out
-    finally:
-        # the two scalars above are computed; the returned plan recomputes
-        # the (deterministic) summaries when it runs
-        summary.unpersist()
+    # at most k rows per task plus one count row each: checkpointed to the
+    # shared folder so the scalars and the result below reuse one pass
+    summary = misra_gries(items, col, k).checkpoint(eager=True)
+    n = summary.agg(F.sum("items")).first()[0] or 0
+    merged = (summary.where(F.col("item").isNotNull())
+              .groupBy("item").agg(F.sum("count").alias("c")))
+    top = [r[0] for r in merged.orderBy(F.desc("c")).limit(k + 1).select("c").collect()]
+    cut = top[k] if len(top) > k else 0
+    threshold = (share - slack / 2.0) * n
+    return (merged.withColumn("est", F.col("c") - F.lit(cut))
+            .where((F.col("est") > 0) & (F.col("est") >= F.lit(threshold)))
+            .select(F.col("item").alias(out_col), F.col("est").cast("bigint").alias("est_total")))
