@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.text import utf8_text
-from logtally.schemas import TOPIC_KEY, TOPIC_RECORD
+from logtally.schemas import TOPIC_RECORD
 
 
 def read_topic_archive(spark: SparkSession, path: str) -> DataFrame:
