@@ -49,11 +49,36 @@ def add_counters(deltas: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_counters(spark: SparkSession, root: str) -> DataFrame:
-    """Current counter values: the sum of all recorded batch deltas."""
-    return (spark.read.parquet(root).groupBy("key", "field")
+    """Current counter values: the newest compacted base (if any) plus the
+    batch deltas recorded after it."""
+    base_root = f"{root}_base"
+    vs = versions(spark, base_root)
+    deltas = spark.read.parquet(root)
+    if vs:
+        base = spark.read.parquet(f"{base_root}/version={vs[-1]}")
+        deltas = base.unionByName(deltas.where(F.col("batch_id") > vs[-1]).select("key", "field", "value"))
+    return (deltas.groupBy("key", "field")
             .agg(F.sum("value").cast("double").alias("value")))
 
 
+def compact_counters(spark: SparkSession, root: str, through_batch: int) -> None:
+    """Fold the deltas of batches up to ``through_batch`` into a base table.
+
+    Writes ``<root>_base/version=<through_batch>`` from the previous base
+    and the deltas after it; running it again rebuilds the same version.
+    Later reads add only deltas newer than the base, so reading counters
+    does not grow with the age of the stream.
+    """
+    base_root = f"{root}_base"
+    prior = [v for v in versions(spark, base_root) if v < through_batch]
+    deltas = spark.read.parquet(root).where(F.col("batch_id") <= through_batch)
+    if prior:
+        deltas = deltas.where(F.col("batch_id") > prior[-1]).select("key", "field", "value").unionByName(
+            spark.read.parquet(f"{base_root}/version={prior[-1]}"))
+    summed = deltas.groupBy("key", "field").agg(F.sum("value").cast("double").alias("value"))
+    write_version(summed, base_root, through_batch)
+
+
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Complete versions under ``root``, ascending."""
     fs, p = _fs(spark, root)

@@ -67,6 +67,9 @@ def _merge_offsets(current: DataFrame, updates: DataFrame) -> DataFrame:
     return both.groupBy("topic", "partid").agg(F.max("offset").alias("offset"))
 
 
+COMPACT_EVERY = 100  # batches between counter compactions
+
+
 def process_batch(batch: DataFrame, batch_id: int, provinces: DataFrame,
                   out: RechargeOutputs, seed_offsets: DataFrame | None = None) -> None:
     """All of one trigger's work; safe to run again for the same batch id."""
@@ -77,6 +80,8 @@ def process_batch(batch: DataFrame, batch_id: int, provinces: DataFrame,
         m = rc.recharge_measures(valid, provinces).persist()
         try:
             tables.add_counters(counter_deltas(m), out.counters, batch_id)
+            if batch_id and batch_id % COMPACT_EVERY == 0:
+                tables.compact_counters(batch.sparkSession, out.counters, batch_id)
             tables.write_batch(rr.batch_province_success_log(m), out.province_log, batch_id)
             tables.write_batch(rr.batch_hourly_recharge_log(m), out.hourly_log, batch_id)
             tables.write_batch(rc.recharge_rejects(parsed), out.rejects, batch_id)

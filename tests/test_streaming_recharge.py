@@ -74,3 +74,16 @@ def test_replayed_batch_changes_nothing(spark, sf_small, scratch):
     assert sorted(spark_rows(RS.read_counters(spark, out))) == first
     log = spark.read.parquet(os.path.join(out, "batch_hourly_recharge_log"))
     assert log.count() == P.batch_hourly_recharge_log(spark, sf_small).count()
+
+
+def test_counter_compaction_keeps_values(spark, scratch):
+    root = os.path.join(scratch, "counters")
+    for b in range(4):
+        tables.add_counters(spark.createDataFrame([("d", "total", 1.0), (f"k{b}", "x", 2.0)],
+                                                  "key string, field string, value double"), root, b)
+    before = sorted(spark_rows(tables.read_counters(spark, root)))
+    tables.compact_counters(spark, root, 1)
+    tables.compact_counters(spark, root, 2)
+    tables.compact_counters(spark, root, 2)  # replayed
+    assert sorted(spark_rows(tables.read_counters(spark, root))) == before
+    assert ("d", "total", 4.0) in before
