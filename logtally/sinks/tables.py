@@ -92,8 +92,35 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
+# Versions written by this process, per table root. Only these are ever
+# pruned: a job removes old versions it made itself, never others' data.
+_WRITTEN: dict[str, list[int]] = {}
+KEEP_VERSIONS = 2
+
+
+def write_version(df: DataFrame, root: str, version: int, keep: int | None = KEEP_VERSIONS) -> None:
+    """Write version ``version`` of the table at ``root``.
+
+    With ``keep``, versions older than the newest ``keep`` that this process
+    wrote earlier are removed, so a long-running stream keeps a bounded
+    number of versions.
+    """
     df.write.mode("overwrite").parquet(f"{root}/version={version}")
+    mine = _WRITTEN.setdefault(root, [])
+    if version not in mine:
+        mine.append(version)
+    if keep:
+        _prune(df.sparkSession, root, keep)
+
+
+def _prune(spark: SparkSession, root: str, keep: int) -> None:
+    mine = sorted(_WRITTEN.get(root, []))
+    newest = versions(spark, root)[-keep:]
+    for v in mine:
+        if v not in newest and v < (newest[0] if newest else v + 1):
+            fs, p = _fs(spark, f"{root}/version={v}")
+            fs.delete(p, True)
+            _WRITTEN[root].remove(v)
 
 
 def read_version(spark: SparkSession, root: str, before: int | None = None,

@@ -87,3 +87,13 @@ def test_counter_compaction_keeps_values(spark, scratch):
     tables.compact_counters(spark, root, 2)  # replayed
     assert sorted(spark_rows(tables.read_counters(spark, root))) == before
     assert ("d", "total", 4.0) in before
+
+
+def test_versions_pruned_only_when_written_here(spark, scratch):
+    root = os.path.join(scratch, "snap")
+    df = spark.createDataFrame([(1,)], "x int")
+    os.makedirs(os.path.join(root, "version=0"))
+    df.write.parquet(os.path.join(root, "version=0"), mode="overwrite")  # written by someone else
+    for v in range(1, 6):
+        tables.write_version(df, root, v)
+    assert tables.versions(spark, root) == [0, 4, 5]
