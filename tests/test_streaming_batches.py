@@ -90,3 +90,16 @@ def test_socket_style_counts_with_preview(spark, sf_small, scratch, capsys):
     run_to_end(words_stream.start_batch_counts(lines, out, os.path.join(scratch, "ck"), ["batch_start"],
                                                Trigger(available_now=True), show=True))
     same(tables.read_batches(spark, out).drop("batch_id"), W.socket_word_count(spark, sf_small))
+
+
+def test_decode_stream_once_per_record(spark, sf_small, scratch):
+    from logtally.plans import topics as T
+    from logtally.streaming import decode_stream
+    src = os.path.join(scratch, "topics")
+    for t in ("recharge_topic", "click_topic", "order_topic"):
+        read_table(spark, sf_small, t).write.mode("append").parquet(src)
+    records = spark.readStream.schema(read_table(spark, sf_small, "order_topic").schema).parquet(src)
+    out = os.path.join(scratch, "out")
+    run_to_end(decode_stream.start(records, out, os.path.join(scratch, "ck"), delay="5 days",
+                                   trigger=Trigger(available_now=True)))
+    same(tables.read_batches(spark, out).drop("batch_id"), T.decode_topic_records(spark, sf_small))
