@@ -34,6 +34,33 @@ def local_session(app: str = "logtally", cores: int = 8, shuffle_partitions: int
     )
 
 
+def cluster_settings(executor_cores_total: int) -> dict[str, str]:
+    """Settings suited to large topic archives (tens of TB, ~1 KB records).
+
+    * Input splits of 256 MB keep the per-task JSON parse long enough to
+      amortise scheduling, while a task still fits comfortably in memory.
+    * Shuffles start wide (4 partitions per core) and adaptive execution
+      coalesces them to ~256 MB and splits skewed partitions, so one hot
+      province, ad or user does not pin a task.
+    * Streaming state lives in RocksDB with changelog checkpointing, so large
+      running tables (word totals, de-duplication keys) stay off the JVM heap
+      and checkpoints write only what changed.
+    """
+    return {
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(4 * executor_cores_total),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session.
 
