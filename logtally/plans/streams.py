@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from logtally.operators.words import interval_start
 from logtally.plans.folder import table_path
-from logtally.schemas import WORD_LINES
+from logtally.schemas import QUEUED_NUMBERS, WORD_LINES
 from logtally.session import run_folder
 from logtally.sinks import tables
 from logtally.sources import replay
 from logtally.sources.topics import stream_topic_archive
-from logtally.streaming import clicks_stream, words_stream
+from logtally.streaming import batches, clicks_stream, words_stream
 from logtally.streaming.common import Trigger, run_to_end
 
 
@@ -71,3 +71,18 @@ def ad_click_running_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_end(q)
     return clicks_stream.read_snapshot(spark, f"{work}/out").select(
         "date", "province", "city", "ad", "clicks")
+
+
+def queue_number_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored queued datasets replayed as a stream; values counted per
+    5-second queueing interval (every dataset queued in an interval joins
+    that batch, repeats kept, nothing carried over)."""
+    work = run_folder(spark, "queue_number_count")
+    queued = (spark.readStream.format("parquet").schema(QUEUED_NUMBERS)
+              .option("pathGlobFilter", "queued_numbers.parquet").load(data_dir)
+              .withColumn("batch_start", interval_start("queued_at", 5000)))
+    q = batches.start_value_counts(queued, ["batch_start", "value"], f"{work}/out", f"{work}/checkpoint",
+                                   Trigger(available_now=True))
+    run_to_end(q)
+    return tables.read_batches(spark, f"{work}/out").select(
+        "batch_start", "value", F.col("count").cast("bigint"))

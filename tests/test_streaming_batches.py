@@ -103,3 +103,20 @@ def test_decode_stream_once_per_record(spark, sf_small, scratch):
     run_to_end(decode_stream.start(records, out, os.path.join(scratch, "ck"), delay="5 days",
                                    trigger=Trigger(available_now=True)))
     same(tables.read_batches(spark, out).drop("batch_id"), T.decode_topic_records(spark, sf_small))
+
+
+def test_queue_replay_stream_equals_batch(spark, sf_small):
+    from logtally.plans import streams
+    same(streams.queue_number_count(spark, sf_small), W.queue_number_count(spark, sf_small))
+
+
+def test_blocked_words_dropped_on_a_stream(spark, sf_small, scratch):
+    src = os.path.join(scratch, "src")
+    read_table(spark, sf_small, "word_lines").write.parquet(src)
+    lines = spark.readStream.schema(read_table(spark, sf_small, "word_lines").schema).parquet(src) \
+        .withColumn("batch_start", interval_start("arrival_ts", 5000))
+    out = os.path.join(scratch, "out")
+    blocked = read_table(spark, sf_small, "blocked_words")
+    run_to_end(words_stream.start_batch_counts(lines, out, os.path.join(scratch, "ck"), ["batch_start"],
+                                               Trigger(available_now=True), blocked=blocked))
+    same(tables.read_batches(spark, out).drop("batch_id"), W.blacklist_word_count(spark, sf_small))
