@@ -90,7 +90,14 @@ def count_batch(batch: DataFrame, batch_id: int, out_root: str, key_cols: list[s
 def start_batch_counts(lines: DataFrame, out_root: str, checkpoint: str, key_cols: list[str],
                        trigger: Trigger = Trigger(interval="5 seconds"),
                        blocked: DataFrame | None = None, show: bool = False) -> StreamingQuery:
-    """Per-batch word counts (nothing carries over), appended per batch id."""
+    """Per-batch word counts (nothing carries over), appended per batch id.
+
+    ``blocked`` words are de-duplicated and size-checked once at start (a
+    proven-small list is broadcast to every batch's join).
+    """
+    if blocked is not None:
+        from logtally.operators.dimension import lookup_side
+        blocked = lookup_side(blocked.select("word").distinct().cache())
     writer = (lines.writeStream
               .foreachBatch(lambda df, bid: count_batch(df, bid, out_root, key_cols, blocked, show=show))
               .option("checkpointLocation", checkpoint))
