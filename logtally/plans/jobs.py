@@ -5,6 +5,8 @@ Run from the command line, for example::
 
     python -m logtally.plans.jobs request-failures --log LOG --provinces PROV \\
         --day 20260315 --out REPORT --rejects REJECTS
+    python -m logtally.plans.jobs ingest-clicks --log CLICKS --out CLICK_TABLE --rejects REJECTS
+    python -m logtally.plans.jobs apply-orders --log ORDERS --table ORDER_TABLE --version 7
 
 ``--log`` is a topic archive (Parquet with the consumer's columns) or, with
 ``--log-format text``, a JSON-lines text log; ``--provinces`` is a Parquet
@@ -113,6 +115,8 @@ def apply_orders(spark: SparkSession, records: DataFrame, table_root: str, versi
 
 
 def quarantine_clicks(records: DataFrame, valid_path: str, rejects_path: str) -> None:
+    """Write valid clicks partitioned by click date and rejected lines with
+    their raw payload; bad lines never fail the job."""
     parsed = ck.parse_click_records(records).persist()
     try:
         ck.valid_clicks(parsed).write.mode("overwrite").partitionBy("date").parquet(valid_path)
@@ -137,14 +141,27 @@ def main(argv: list[str] | None = None) -> int:
     ing.add_argument("--out", required=True)
     ing.add_argument("--rejects", required=True)
     ing.add_argument("--log-format", choices=["parquet", "text"], default="parquet")
+    ic = sub.add_parser("ingest-clicks", help="split click records into typed clicks and rejects")
+    ic.add_argument("--log", required=True)
+    ic.add_argument("--out", required=True)
+    ic.add_argument("--rejects", required=True)
+    ao = sub.add_parser("apply-orders", help="merge a batch of order records into the order table")
+    ao.add_argument("--log", required=True)
+    ao.add_argument("--table", required=True)
+    ao.add_argument("--version", required=True, type=int, help="batch number; replaying it is harmless")
+    ao.add_argument("--rejects")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"logtally-{args.job}").getOrCreate()
     if args.job == "request-failures":
         check_day(args.day)
         run_request_failures(spark, args.log, args.provinces, args.day, args.out, args.rejects,
                              args.log_format, args.provinces_format)
-    else:
+    elif args.job == "ingest-recharge":
         ingest_recharge(load_log(spark, args.log, args.log_format), args.out, args.rejects)
+    elif args.job == "ingest-clicks":
+        quarantine_clicks(read_topic_archive(spark, args.log), args.out, args.rejects)
+    else:
+        apply_orders(spark, read_topic_archive(spark, args.log), args.table, args.version, args.rejects)
     return 0
 
 

@@ -54,3 +54,14 @@ def test_one_day_report_reads_one_partition(spark, sf_small, scratch):
     assert "PartitionFilters: [isnotnull(day" in plan(df)
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, P.daily_request_failures(spark, sf_small, day).collect()))
     assert spark.read.parquet(rejects).count() > 0
+
+
+def test_click_quarantine_accounts_for_every_record(spark, sf_small, scratch):
+    valid, rejects = os.path.join(scratch, "clicks"), os.path.join(scratch, "rejects")
+    jobs.main(["ingest-clicks", "--log", os.path.join(sf_small, "click_topic.parquet"),
+               "--out", valid, "--rejects", rejects])
+    distinct = spark.read.parquet(os.path.join(sf_small, "click_topic.parquet")) \
+        .select("topic", "partition", "offset").distinct().count()
+    kept, bad = spark.read.parquet(valid).count(), spark.read.parquet(rejects).count()
+    assert kept == C.parse_click_log(spark, sf_small).count()
+    assert kept + bad == distinct and bad > 0
