@@ -40,6 +40,7 @@ def folder_lines(spark: SparkSession, folder: str, files_per_trigger: int = 1) -
     ``source_file`` names the file each line came from.
     """
     return (spark.readStream.format("text").option("lineSep", "\n")
+            .option("recursiveFileLookup", "true")  # files in subfolders; no partition inference
             .option("maxFilesPerTrigger", str(files_per_trigger))
             .load(folder)
             .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file")))
