@@ -65,6 +65,7 @@ def running_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def ad_province_clicks(clicks: DataFrame) -> DataFrame:
+    """Clicks per (date, province, ad), summed across cities."""
     return clicks.groupBy("date", "province", "ad").agg(F.count(F.lit(1)).alias("clicks"))
 
 
@@ -108,6 +109,7 @@ def daily_unique_users_approx(clicks: DataFrame, rsd: float = 0.01) -> DataFrame
 
 
 def user_ad_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks per (date, user, ad)."""
     return clicks.groupBy("date", "user_id", "ad").agg(F.count(F.lit(1)).alias("clicks"))
 
 

@@ -55,6 +55,7 @@ def totals(toks: DataFrame) -> DataFrame:
 
 
 def tumbling_counts(toks: DataFrame, ts_col: str, width_ms: int) -> DataFrame:
+    """Word counts in epoch-aligned tumbling windows of ``width_ms`` on ``ts_col``."""
     b = bucket_start_millis(epoch_millis(ts_col), width_ms)
     counts = toks.withColumn("_w", b).groupBy("_w", "word").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(millis_to_timestamp("_w").alias("window_start"),
@@ -103,4 +104,5 @@ def running_total_per_token(toks: DataFrame, order_ts: str = "arrival_ts",
 
 
 def value_counts_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Row counts per ``keys``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))

@@ -17,6 +17,7 @@ TOPIC_TABLES = {"recharge": "recharge_topic", "adclick": "click_topic", "orders"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of a table of the data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

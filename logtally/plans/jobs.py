@@ -42,6 +42,7 @@ def load_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
 
 
 def load_provinces(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The province lookup from a Parquet table of lines or a raw text file, size-checked for broadcast."""
     lines = numbered_lines(spark, path) if fmt == "text" else spark.read.schema(PROVINCE_LINES).parquet(path)
     return lookup_side(province_names(lines))
 
@@ -126,6 +127,7 @@ def quarantine_clicks(records: DataFrame, valid_path: str, rejects_path: str) ->
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command-line entry point; see the module docstring for the jobs."""
     ap = argparse.ArgumentParser(prog="logtally-jobs")
     sub = ap.add_subparsers(dest="job", required=True)
     rf = sub.add_parser("request-failures", help="one day's failed top-up requests per province")

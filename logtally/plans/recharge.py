@@ -19,6 +19,7 @@ from logtally.plans.folder import read_table
 
 
 def parsed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of ``recharge_topic`` parsed, with its reject reason (null when valid)."""
     records = read_table(spark, data_dir, "recharge_topic").select(
         "topic", "partition", "offset", "value", "timestamp")
     return rc.parse_recharge_records(records)
@@ -30,6 +31,7 @@ def provinces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measures(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
+    """Per valid top-up notification: time keys, province, success, fee, latency and paid flag."""
     valid = rc.valid_recharge(parsed_topic(spark, data_dir), services=[rc.NOTIFY_SERVICE], extra=extra)
     return rc.recharge_measures(valid, provinces(spark, data_dir))
 
@@ -57,48 +59,59 @@ def recharge_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recharge_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-notification measures every top-up report is built from, one row per topic position."""
     return measures(spark, data_dir).select(*rc.MEASURE_COLUMNS)
 
 
 def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The province code-to-name lookup built from the raw province lines (last line wins)."""
     return province_names(read_table(spark, data_dir, "province_lines"))
 
 
 # -- reports ------------------------------------------------------------------
 
 def daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request day: notification orders, money, successes and total latency (ms)."""
     return rr.daily_overview(measures(spark, data_dir))
 
 
 def daily_province_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request day and province: orders, successes, money, paid orders and latency."""
     return rr.daily_province_overview(measures(spark, data_dir))
 
 
 def hourly_province_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request hour and province: failed notifications, zero included."""
     return rr.hourly_province_failures(measures(spark, data_dir))
 
 
 def province_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province: notification orders and success percentage (one decimal) over all input."""
     return rr.province_success_rate(measures(spark, data_dir))
 
 
 def top_provinces(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` provinces with the most notification orders, ranked, with their success rate."""
     return rr.top_provinces(rr.province_success_rate(measures(spark, data_dir)), n)
 
 
 def minute_recharge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request minute: paid orders and money."""
     return rr.minute_recharge(measures(spark, data_dir))
 
 
 def hourly_recharge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request hour, on the record's own date: paid orders and money."""
     return rr.hourly_recharge(measures(spark, data_dir))
 
 
 def batch_province_success_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 5000-second broker-time batch and province: orders and success rate, as appended per batch."""
     return rr.batch_province_success_log(measures(spark, data_dir, extra=["timestamp"]))
 
 
 def batch_hourly_recharge_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 5000-second broker-time batch and request hour: paid orders and money, as appended per batch."""
     return rr.batch_hourly_recharge_log(measures(spark, data_dir, extra=["timestamp"]))
 
 
@@ -110,18 +123,22 @@ def daily_request_failures(spark: SparkSession, data_dir: str, day: str = "20260
 
 
 def all_days_request_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed top-up requests and failure percentage per request day and province."""
     return rr.request_failures(_requests(spark, data_dir), by_day=True)
 
 
 def late_recharge_records(spark: SparkSession, data_dir: str, threshold_ms: int = 3_600_000) -> DataFrame:
+    """Per request day: notifications that reached the topic more than ``threshold_ms`` late."""
     return rr.late_records(measures(spark, data_dir, extra=["timestamp"]), threshold_ms)
 
 
 def sliding_recharge_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, paid orders and money in one-hour windows sliding every five minutes of request time."""
     return rr.sliding_money(measures(spark, data_dir))
 
 
 def recharge_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th-percentile latency per day and province of successful notifications."""
     return rr.latency_quantiles(measures(spark, data_dir))
 
 
@@ -174,6 +191,7 @@ def duplicate_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_day(day: str | None) -> str:
+    """Validates a ``yyyyMMdd`` day argument and returns it."""
     if not day or len(day) != 8 or not day.isdigit():
         raise ValueError(f"day must be yyyyMMdd, got {day!r}")
     return day

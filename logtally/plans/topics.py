@@ -25,6 +25,7 @@ def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 5000-second broker-time batch and partition of the recharge topic: the half-open offset range covered."""
     return off.offset_ranges(read_table(spark, data_dir, "recharge_topic"))
 
 

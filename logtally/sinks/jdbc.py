@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Append ``df`` to a database table."""
     df.write.jdbc(url, table, mode="append", properties=properties or {})
 
 

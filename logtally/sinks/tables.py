@@ -31,6 +31,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All batch rows written under ``root`` (with their ``batch_id``)."""
     return spark.read.parquet(root)
 
 

@@ -23,6 +23,7 @@ from logtally.streaming.common import Trigger, distinct_positions
 
 
 def add_counts(current: DataFrame, batch_counts: DataFrame) -> DataFrame:
+    """Running totals plus one batch's counts."""
     keys = ["date", "province", "city", "ad"]
     both = current.select(*keys, "clicks").unionByName(batch_counts.select(*keys, "clicks"))
     return both.groupBy(*keys).agg(F.sum("clicks").cast("bigint").alias("clicks"))
@@ -53,8 +54,10 @@ def start(records: DataFrame, out_root: str, checkpoint: str,
 
 
 def read_snapshot(spark: SparkSession, out_root: str) -> DataFrame:
+    """The newest complete snapshot of running clicks."""
     return tables.read_version(spark, f"{out_root}/snapshot")
 
 
 def read_top_ads(spark: SparkSession, out_root: str) -> DataFrame:
+    """The newest complete top-ads table."""
     return tables.read_version(spark, f"{out_root}/top_ads")

@@ -19,6 +19,7 @@ from logtally.streaming.common import Trigger, distinct_positions
 
 def start(records: DataFrame, out_root: str, checkpoint: str, delay: str = "1 hour",
           trigger: Trigger = Trigger(interval="10 seconds")) -> StreamingQuery:
+    """Start decoding a stream of topic records into ``out_root``."""
     decoded = decode_records(distinct_positions(records, delay))
     writer = (decoded.writeStream
               .foreachBatch(lambda df, bid: tables.write_batch(df, out_root, bid))

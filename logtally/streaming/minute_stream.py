@@ -20,6 +20,7 @@ from logtally.streaming.common import Trigger
 
 
 def minute_totals(records: DataFrame, provinces: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Streaming per-minute orders, paid orders and money with a ``delay`` watermark."""
     parsed = rc.parse_recharge_records(records.select("topic", "partition", "offset", "value", "timestamp"))
     notes = rc.parsed_where(parsed, F.col("reason").isNull() & rc.service_is(rc.NOTIFY_SERVICE)).select(
         *rc.PARSED_COLUMNS, "request_ms", "notify_ms")

@@ -121,4 +121,5 @@ def start(spark: SparkSession, records: DataFrame, provinces: DataFrame, saved_o
 
 
 def read_counters(spark: SparkSession, out_root: str) -> DataFrame:
+    """The job's current counter table ``(key, field, value)``."""
     return tables.read_counters(spark, RechargeOutputs(out_root).counters)
