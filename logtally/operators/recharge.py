@@ -68,10 +68,15 @@ def parse_recharge_records(records: DataFrame, value_col: str = "value") -> Data
         t = F.schema_of_variant(v)
         return [t.alias(f"_t_{name}"), F.when(t != F.lit("VOID"), v.cast("string")).alias(f"_s_{name}")]
 
-    trimmed = F.trim(F.col("raw"), F.lit(" \t\r\n"))
+    raw = F.col("raw")
+    ws = F.lit(" \t\r\n")
+    # look at the first and last characters; trim (a copy of the payload)
+    # only when there is surrounding whitespace
+    opens = raw.startswith("{") | F.ltrim(raw, ws).startswith("{")
+    closes = raw.endswith("}") | F.rtrim(raw, ws).endswith("}")
     is_object = F.coalesce(
-        F.col("raw").isNotNull() & F.is_valid_utf8(F.col("raw")) & trimmed.startswith("{")
-        & trimmed.endswith("}") & F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull(),
+        raw.isNotNull() & F.is_valid_utf8(raw) & opens & closes
+        & F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull(),
         F.lit(False))
     stage2 = stage1.select(
         *keep, "raw", is_object.alias("_obj"),
