@@ -21,34 +21,41 @@ SortedLists = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def sorted_lists(ids: np.ndarray, points: np.ndarray) -> SortedLists:
     """The ids, their vectors, and for each dimension the row numbers by rising component."""
-    return ids, points, np.argsort(points, axis=0, kind="stable").T.astype(np.int32)
+    order = np.argsort(points, axis=0, kind="stable").T.astype(np.int32)
+    return ids, points, order
 
 
 def threshold_search(lists: SortedLists, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the k rows other than the query's own with the largest inner product; of equal scores the smaller ids."""
     ids, points, order = lists
-    used = np.flatnonzero(query)
-    weight, n = query[used], len(ids)
-    falling = np.where((weight > 0)[:, None], order[used, ::-1], order[used]) if len(used) else order[:1]
-    score = np.full(n, -np.inf)
-    seen = ids == query_id
-    depth, upto = 0, FIRST_DEPTH
-    while depth < n:
-        met = np.zeros(n, dtype=bool)
-        met[falling[:, depth:upto]] = True
-        fresh = np.flatnonzero(met & ~seen)
-        score[fresh] = points[fresh] @ query
-        seen[fresh] = True
-        depth, upto = upto, 2 * upto
-        if depth >= n or seen.all():
-            break
-        # the best that an unread row can score, from the next entry of every list
-        bound = weight @ points[falling[:, depth], used] if len(used) else 0.0
-        if seen.sum() > k and np.partition(score, n - k)[n - k] > bound:
-            break
-    found = np.flatnonzero(score > -np.inf)
-    best = found[np.lexsort((ids[found], -score[found]))[:k]]
-    return ids[best], score[best]
+    rising, falling, n = np.flatnonzero(query < 0), np.flatnonzero(query > 0), len(ids)
+    left = ids != query_id
+    met, scores = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=points.dtype)]
+    query = query.astype(points.dtype)
+    depth, upto = 0, min(FIRST_DEPTH, n)
+    while depth < n and left.any():
+        near = np.zeros(n, dtype=bool)
+        near[order[rising, depth:upto]] = True
+        near[order[falling, n - upto : n - depth]] = True
+        if not len(rising) and not len(falling):
+            near[:] = True
+        fresh = np.flatnonzero(near & left)
+        left[fresh] = False
+        met.append(fresh)
+        scores.append(points[fresh] @ query)
+        depth, upto = upto, min(2 * upto, n)
+        found = sum(len(x) for x in met)
+        if depth < n and found >= k:
+            # the best that an unread row can score, from the next entry of every list
+            bound = query[rising] @ points[order[rising, depth], rising] + query[falling] @ points[order[falling, n - 1 - depth], falling]
+            if np.partition(np.concatenate(scores), found - k)[found - k] > bound:
+                break
+    rows, score = np.concatenate(met), np.concatenate(scores)
+    if len(rows) > k:
+        reach = score >= np.partition(score, len(score) - k)[len(score) - k]
+        rows, score = rows[reach], score[reach]
+    best = np.lexsort((ids[rows], -score))[:k]
+    return ids[rows[best]], score[best]
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -56,7 +63,14 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
 
     vectors and queries: vec_id, vector of whole numbers. Scores are exact up to 2 ** 53.
     """
-    search = lambda lists, ids, points: [threshold_search(lists, i, p, k) for i, p in zip(ids, points, strict=True)]
+
+    def search(lists: SortedLists, ids: np.ndarray, points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        own = lists[1]
+        # single precision holds whole numbers up to 2 ** 24, so small products stay exact at half the memory
+        if np.abs(own).max(initial=0) * np.abs(points).max(initial=0) * own.shape[1] < 2**24:
+            lists = (lists[0], own.astype(np.float32), lists[2])
+        return [threshold_search(lists, i, p, k) for i, p in zip(ids, points, strict=True)]
+
     return search_shards(vectors, queries, sorted_lists, search, k).withColumn("score", F.col("score").cast("long"))
 
 
