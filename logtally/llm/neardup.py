@@ -38,9 +38,11 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     total = np.zeros(len(words), dtype=np.uint64)
     left = bounds[1:][text] - np.arange(len(words)) if len(words) else np.zeros(0, dtype=np.int64)
     for i in range(SHINGLE_WORDS):
-        upto = len(words) - i
-        part = (words[i:] ^ np.uint64(i + 1)) * np.uint64(0x9E3779B97F4A7C15 + 2 * i)
-        total[:upto] = mix(total[:upto] + np.where(left[:upto] > i, part, 0))
+        if i < len(words):
+            part = (words[i:] ^ np.uint64(i + 1)) * np.uint64(0x9E3779B97F4A7C15 + 2 * i)
+            total[: len(part)] += np.where(left[: len(part)] > i, part, np.uint64(0))
+        # all sums take every round, wherever in the run the text stands
+        total = mix(total)
     whole = (left >= SHINGLE_WORDS) | (np.arange(len(words)) == bounds[:-1][text] if len(words) else False)
     total, text = total[whole], text[whole]
     firsts = np.searchsorted(text, np.arange(len(counts) + 1))
