@@ -37,7 +37,7 @@ def compact_time_millis(text, whole: bool = False) -> Column:
     17 digits.
     """
     c = _col(text)
-    pattern = "^[0-9]{17}$" if whole else "^[0-9]{17}"
+    pattern = r"^[0-9]{17}\z" if whole else "^[0-9]{17}"
     head = F.substring(c, 1, 17)
     day = F.try_to_date(F.substring(head, 1, 8), "yyyyMMdd")
     hh = F.substring(head, 9, 2).try_cast("int")
@@ -59,20 +59,24 @@ def epoch_millis(ts) -> Column:
 def bucket_start_millis(millis, width_ms: int) -> Column:
     """Start (epoch ms) of the epoch-aligned bucket of ``width_ms`` holding ``millis``."""
     m = _col(millis).cast("bigint")
-    return (m - F.pmod(m, F.lit(width_ms))).cast("bigint")
+    return F.try_subtract(m, F.pmod(m, F.lit(width_ms))).cast("bigint")
+
+
+def _dated(millis: Column) -> Column:
+    """The value if it lies in the years that dates cover, else null, so later arithmetic cannot overflow."""
+    return F.when(millis.between(-_MAX_TS_MILLIS, _MAX_TS_MILLIS), millis)
 
 
 def millis_to_timestamp(millis) -> Column:
     """Timestamp of epoch ms; null outside years 0001..9999."""
     m = _col(millis).cast("bigint")
-    return F.when(F.abs(m) <= F.lit(_MAX_TS_MILLIS), F.timestamp_millis(m))
+    return F.timestamp_millis(_dated(m))
 
 
 def utc_date_of_millis(millis) -> Column:
     """UTC calendar date of epoch ms; null outside years 0001..9999."""
     m = _col(millis).cast("bigint")
-    days = floor_div(m, MILLIS_PER_DAY)
-    return F.when(F.abs(m) <= F.lit(_MAX_TS_MILLIS), F.date_from_unix_date(days.cast("int")))
+    return F.date_from_unix_date(floor_div(_dated(m), MILLIS_PER_DAY).cast("int"))
 
 
 def utc_date_of_timestamp(ts) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.text import split_words, token, utf8_text
 from logtally.functions.timecodes import (
-    bucket_start_millis, epoch_millis, millis_to_timestamp, utc_date_of_millis,
+    bucket_start_millis, epoch_millis, millis_to_timestamp, utc_date_of_millis, utc_date_of_timestamp,
 )
 from logtally.sources.topics import distinct_copies
 
@@ -31,7 +31,7 @@ def parse_click_records(records: DataFrame) -> DataFrame:
     text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
     t = split_words(text)
     first = token(t, 1)
-    ts_ms = F.when(first.rlike(r"^-?[0-9]+$"), first.try_cast("bigint"))
+    ts_ms = F.when(first.rlike(r"^-?[0-9]+\z"), first.try_cast("bigint"))
     valid = F.coalesce((F.size(t) >= 5) & ts_ms.isNotNull(), F.lit(False))
     return records.select(
         *[c for c in records.columns if c != "value"],
@@ -59,6 +59,17 @@ def click_rejects(parsed: DataFrame) -> DataFrame:
                                    utf8_text("value").alias("raw")))
 
 
+def click_reject_counts(parsed: DataFrame) -> DataFrame:
+    """Rejected lines per UTC broker day and first failing check, one per topic position."""
+    text = F.col("value").cast("string")
+    tokens = F.when(F.is_valid_utf8(text), F.size(split_words(text)))
+    reason = (F.when(text.isNotNull() & ~F.is_valid_utf8(text), "not_utf8")
+              .when(F.coalesce(tokens, F.lit(0)) < 5, "too_few_tokens").otherwise("bad_time"))
+    rejects = distinct_copies(parsed.where(~F.col("valid")).select(
+        "topic", "partition", "offset", utc_date_of_timestamp("timestamp").alias("day"), reason.alias("reason")))
+    return rejects.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("records"))
+
+
 def running_clicks(clicks: DataFrame) -> DataFrame:
     """Cumulative clicks per date, province, city and ad (user ignored)."""
     return clicks.groupBy("date", "province", "city", "ad").agg(F.count(F.lit(1)).alias("clicks"))

@@ -1,4 +1,4 @@
-"""The province lookup table and size-checked broadcast of lookup sides."""
+"""The province lookup table."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from logtally.functions.text import split_words
 
-# Lookup tables up to this many rows are broadcast to every task; larger ones
-# go through a shuffled join (where adaptive execution splits skewed keys).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def province_names(lines: DataFrame) -> DataFrame:
     """``code -> name`` from raw ``code name`` lines.
 
@@ -23,15 +18,3 @@ def province_names(lines: DataFrame) -> DataFrame:
     pairs = tokens.where(F.size("t") >= 2).select(
         "line_no", F.col("t")[0].alias("code"), F.col("t")[1].alias("name"))
     return pairs.groupBy("code").agg(F.max_by("name", "line_no").alias("name"))
-
-
-def lookup_side(table: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks a lookup table for broadcast when it is proven small.
-
-    Counts the rows (a cheap job over a small table) and adds a broadcast
-    hint only when the count is within ``row_limit``; otherwise the table is
-    returned as is and the join is planned as a shuffle join.
-    """
-    if table.isStreaming:
-        return table
-    return F.broadcast(table) if table.count() <= row_limit else table

@@ -45,3 +45,20 @@ def merge_offsets(saved: DataFrame, consumed: DataFrame, topic: str) -> DataFram
         F.greatest(F.col("saved_offset"), F.col("next_offset")).alias("offset"))
     others = saved.where(F.col("topic") != topic).select("topic", "partid", "offset").distinct()
     return others.unionByName(merged)
+
+
+def consumer_lag(records: DataFrame, saved: DataFrame) -> DataFrame:
+    """Per topic partition: where a restarted consumer begins, the next offset to be written and what is unread.
+
+    Partitions without a saved offset begin at their earliest record. Copies
+    are merged while counting, so only positions and times are shuffled.
+    """
+    positions = records.select("topic", "partition", "offset", "timestamp").distinct()
+    starts = saved.groupBy("topic", F.col("partid").alias("partition")).agg(F.max("offset").alias("saved_offset"))
+    unread = F.col("saved_offset").isNull() | (F.col("offset") >= F.col("saved_offset"))
+    seen = positions.join(starts, ["topic", "partition"], "full_outer")
+    return seen.groupBy("topic", "partition").agg(
+        F.coalesce(F.max("saved_offset"), F.min("offset")).alias("start_offset"),
+        (F.max("offset") + 1).alias("next_offset"),
+        F.count_if(unread & F.col("offset").isNotNull()).alias("unread"),
+        F.min(F.when(unread, F.col("timestamp"))).alias("oldest_unread"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.timecodes import compact_time_millis
-from logtally.schemas import RECHARGE_PAYLOAD_DDL
+from logtally.schemas import RECHARGE_PAYLOADS
 from logtally.sources.topics import distinct_copies
 from logtally.session import UNKNOWN_PROVINCE
 
@@ -34,7 +34,7 @@ SUCCESS_CODE = "0000"                  # bussinessRst value meaning success
 
 REJECT_REASONS = ["not_json", "missing_field", "bad_request_id", "bad_fee", "bad_notify_time"]
 
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -61,7 +61,11 @@ def parse_recharge_records(records: DataFrame, value_col: str = "value") -> Data
     text = _payload_text(F.col(value_col))
     stage1 = records.select(
         *keep, text.alias("raw"),
-        F.from_json(text, RECHARGE_PAYLOAD_DDL, {"mode": "PERMISSIVE"}).alias("_j"))
+        # followed by an empty object inside an array, the payload is one object
+        # exactly if the array holds two: nothing may come after it
+        F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), RECHARGE_PAYLOADS, {
+            "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}).alias("_all"),
+    ).withColumn("_j", F.when(F.size("_all") == 2, F.get("_all", F.lit(0))))
 
     def typed(name: str) -> list:
         v = F.col(f"_j.{name}")
@@ -76,7 +80,7 @@ def parse_recharge_records(records: DataFrame, value_col: str = "value") -> Data
     closes = raw.endswith("}") | F.rtrim(raw, ws).endswith("}")
     is_object = F.coalesce(
         raw.isNotNull() & F.is_valid_utf8(raw) & opens & closes
-        & F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull(),
+        & F.col("_j").isNotNull(),
         F.lit(False))
     stage2 = stage1.select(
         *keep, "raw", is_object.alias("_obj"),
@@ -97,7 +101,7 @@ def parse_recharge_records(records: DataFrame, value_col: str = "value") -> Data
     stage3 = stage2.select(
         *keep, "raw", "_obj",
         service.alias("service_name"), result.alias("result"),
-        request_id.alias("request_id"), notify_time.alias("notify_time"),
+        request_id.alias("request_id"), F.col("_s_receiveNotifyTime").alias("notify_time"),
         F.col("_s_provinceCode").alias("province_code"),
         fee_ok_text.try_cast("decimal(18,2)").alias("_fee"),
         compact_time_millis(request_id).alias("request_ms"),
@@ -172,8 +176,8 @@ def with_province(df: DataFrame, provinces: DataFrame, code_col: str = "province
     """Adds ``province``: the name whose code equals ``code_col`` exactly, else
     ``default`` (also for a missing code). Unmatched rows are kept.
 
-    ``provinces`` must be one row per code (see ``dimension.province_names``);
-    pass it through ``dimension.lookup_side`` so a small table is broadcast.
+    ``provinces`` must be one row per code (see ``dimension.province_names``).
+    Spark picks the join by the table's size.
     """
     joined = df.join(provinces, df[code_col] == provinces["code"], "left")
     return joined.select(*[df[c] for c in df.columns],

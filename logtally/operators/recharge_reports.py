@@ -92,11 +92,21 @@ def broker_batch_start(width_seconds: int, ts_col: str = "timestamp"):
 
 def batch_province_success_log(m: DataFrame, width_seconds: int = 5000) -> DataFrame:
     """Per broker-time batch and province: orders and success percentage."""
-    agg = (m.withColumn("batch_start", broker_batch_start(width_seconds))
-           .groupBy("batch_start", "province")
-           .agg(F.count(F.lit(1)).alias("total"), F.sum("success").alias("_ok")))
-    return agg.select("batch_start", "province", "total",
-                      rate_percent("_ok", "total", 1).alias("success_rate"))
+    return success_log(batch_province_counts(m, width_seconds))
+
+
+def batch_province_counts(m: DataFrame, width_seconds: int = 5000) -> DataFrame:
+    """Per broker-time batch and province: orders and successes, which add up over parts of a batch."""
+    return (m.withColumn("batch_start", broker_batch_start(width_seconds))
+            .groupBy("batch_start", "province")
+            .agg(F.count(F.lit(1)).alias("total"), F.sum("success").cast("bigint").alias("successes")))
+
+
+def success_log(counts: DataFrame) -> DataFrame:
+    """Success percentage per batch and province from any number of partial counts."""
+    whole = counts.groupBy("batch_start", "province").agg(
+        F.sum("total").cast("bigint").alias("total"), F.sum("successes").alias("_ok"))
+    return whole.select("batch_start", "province", "total", rate_percent("_ok", "total", 1).alias("success_rate"))
 
 
 def batch_hourly_recharge_log(m: DataFrame, width_seconds: int = 5000) -> DataFrame:
@@ -206,8 +216,6 @@ def watermarked_minutes(m: DataFrame, delay_ms: int = 600_000, batch_seconds: in
     per batch (bounded by the time span, not the data), which is broadcast
     after a size check.
     """
-    from logtally.operators.dimension import lookup_side
-
     b = bucket_start_millis(epoch_millis("timestamp"), batch_seconds * 1000)
     wend = bucket_start_millis("request_ms", window_ms) + F.lit(window_ms)
     # one pass over the records: partial sums per (broker batch, minute),
@@ -225,7 +233,7 @@ def watermarked_minutes(m: DataFrame, delay_ms: int = 600_000, batch_seconds: in
     marks = per_batch.withColumn("_wm", F.max("_max").over(earlier) - F.lit(delay_ms)) \
         .select("_batch", "_wm")
     final = per_batch.agg(F.max("_max")).first()[0]  # one number: the newest request time
-    kept = (cells.join(lookup_side(marks), "_batch", "left")
+    kept = (cells.join(marks, "_batch", "left")
             .where(F.col("_wm").isNull() | (F.col("_wend") > F.col("_wm"))))
     minutes = kept.groupBy("_wend").agg(
         F.sum("_n").cast("bigint").alias("total"), F.sum("_paid").cast("bigint").alias("paid_count"),

@@ -43,8 +43,7 @@ def preview(counts: DataFrame, n: int = 10, batch_col: str = "batch_start") -> D
 def drop_blocked(toks: DataFrame, blocked: DataFrame) -> DataFrame:
     """Tokens whose text equals no blocked word (exact comparison).
 
-    ``blocked`` should be passed through ``dimension.lookup_side`` so a small
-    list is broadcast; listing a word twice blocks it once.
+    Listing a word twice blocks it once. Spark picks the join by the list's size.
     """
     return toks.join(blocked.select(F.col("word")).distinct(), "word", "left_anti")
 

@@ -73,3 +73,8 @@ def ad_clicks_without_blacklisted(spark: SparkSession, data_dir: str, max_clicks
 def windowed_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per ad in ten-minute tumbling windows of click time."""
     return ck.windowed_clicks(clicks(spark, data_dir))
+
+
+def click_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined click lines per broker day and first failing check, to watch the feed's quality."""
+    return ck.click_reject_counts(parsed_clicks(spark, data_dir))

@@ -26,7 +26,7 @@ from logtally.operators import clicks as ck
 from logtally.operators import orders as od
 from logtally.operators import recharge as rc
 from logtally.operators import recharge_reports as rr
-from logtally.operators.dimension import lookup_side, province_names
+from logtally.operators.dimension import province_names
 from logtally.plans.recharge import check_day
 from logtally.schemas import PROVINCE_LINES
 from logtally.sinks import tables
@@ -44,22 +44,31 @@ def load_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
 def load_provinces(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The province lookup from a Parquet table of lines or a raw text file, size-checked for broadcast."""
     lines = numbered_lines(spark, path) if fmt == "text" else spark.read.schema(PROVINCE_LINES).parquet(path)
-    return lookup_side(province_names(lines))
+    return province_names(lines)
 
 
-def ingest_recharge(records: DataFrame, valid_path: str, rejects_path: str) -> None:
+def _replace(df: DataFrame, path: str, *keys: str) -> None:
+    """Write rows by their key columns; only key values present in df are replaced."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+
+def ingest_recharge(records: DataFrame, valid_path: str, rejects_path: str, batch: str = "log") -> None:
     """Parse a recharge log once; write valid rows partitioned by request day
     (so later one-day reports read only that day) and rejects with raw
     payload and reason. Bad records never fail the job.
 
+    Rows carry the name of their ``batch``: other batches' rows stay, and
+    ingesting a batch again replaces its own.
+
     Both outputs come from one parse: the parsed records are persisted for
     the two writes and released afterwards.
     """
     parsed = rc.parse_recharge_records(records).persist()
     try:
         valid = rc.valid_recharge(parsed).withColumn("day", F.substring("request_id", 1, 8))
-        valid.repartition("day", "partition").write.mode("overwrite").partitionBy("day").parquet(valid_path)
-        rc.recharge_rejects(parsed).write.mode("overwrite").parquet(rejects_path)
+        valid = valid.withColumn("batch", F.lit(batch)).repartition("day", "partition")
+        _replace(valid, valid_path, "day", "batch")
+        _replace(rc.recharge_rejects(parsed).withColumn("batch", F.lit(batch)), rejects_path, "batch")
     finally:
         parsed.unpersist()
 
@@ -92,11 +101,11 @@ def request_failures_from_ingested(spark: SparkSession, valid_path: str, provinc
 
 def run_request_failures(spark: SparkSession, log: str, provinces: str, day: str, out: str,
                          rejects: str, log_format: str = "parquet", provinces_format: str = "parquet") -> None:
-    """Append one day's failure report; set invalid records aside."""
+    """Add one day's failure report and the log's invalid records; running the day again replaces both."""
     report, rej = request_failures_report(load_log(spark, log, log_format),
                                           load_provinces(spark, provinces, provinces_format), day)
-    report.write.mode("append").parquet(out)
-    rej.write.mode("append").parquet(rejects)
+    _replace(report.withColumn("report_day", F.lit(day)), out, "report_day")
+    _replace(rej.withColumn("report_day", F.lit(day)), rejects, "report_day")
 
 
 def apply_orders(spark: SparkSession, records: DataFrame, table_root: str, version: int,
@@ -111,21 +120,25 @@ def apply_orders(spark: SparkSession, records: DataFrame, table_root: str, versi
     updates = od.latest_names(parsed)
     tables.merge_version(updates, table_root, version, od.merge_latest)
     if rejects_path:
-        od.order_rejects(parsed).write.mode("append").parquet(rejects_path)
+        tables.write_batch(od.order_rejects(parsed), rejects_path, version)
     return tables.read_version(spark, table_root).select("id", "name")
 
 
-def quarantine_clicks(records: DataFrame, valid_path: str, rejects_path: str) -> None:
+def quarantine_clicks(records: DataFrame, valid_path: str, rejects_path: str, batch: str = "log") -> None:
     """Write valid clicks partitioned by click date and rejected lines with
-    their raw payload; bad lines never fail the job."""
+    their raw payload; bad lines never fail the job. Other batches' rows stay."""
     parsed = ck.parse_click_records(records).persist()
     try:
-        ck.valid_clicks(parsed).write.mode("overwrite").partitionBy("date").parquet(valid_path)
-        ck.click_rejects(parsed).write.mode("overwrite").parquet(rejects_path)
+        _replace(ck.valid_clicks(parsed).withColumn("batch", F.lit(batch)), valid_path, "date", "batch")
+        _replace(ck.click_rejects(parsed).withColumn("batch", F.lit(batch)), rejects_path, "batch")
     finally:
         parsed.unpersist()
 
 
+def _file_name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
 def main(argv: list[str] | None = None) -> int:
     """Command-line entry point; see the module docstring for the jobs."""
     ap = argparse.ArgumentParser(prog="logtally-jobs")
@@ -142,11 +155,13 @@ def main(argv: list[str] | None = None) -> int:
     ing.add_argument("--log", required=True)
     ing.add_argument("--out", required=True)
     ing.add_argument("--rejects", required=True)
+    ing.add_argument("--batch", help="name of this log (default: its file name); ingesting it again replaces its rows")
     ing.add_argument("--log-format", choices=["parquet", "text"], default="parquet")
     ic = sub.add_parser("ingest-clicks", help="split click records into typed clicks and rejects")
     ic.add_argument("--log", required=True)
     ic.add_argument("--out", required=True)
     ic.add_argument("--rejects", required=True)
+    ic.add_argument("--batch", help="name of this log (default: its file name); ingesting it again replaces its rows")
     ao = sub.add_parser("apply-orders", help="merge a batch of order records into the order table")
     ao.add_argument("--log", required=True)
     ao.add_argument("--table", required=True)
@@ -159,9 +174,9 @@ def main(argv: list[str] | None = None) -> int:
         run_request_failures(spark, args.log, args.provinces, args.day, args.out, args.rejects,
                              args.log_format, args.provinces_format)
     elif args.job == "ingest-recharge":
-        ingest_recharge(load_log(spark, args.log, args.log_format), args.out, args.rejects)
+        ingest_recharge(load_log(spark, args.log, args.log_format), args.out, args.rejects, args.batch or _file_name(args.log))
     elif args.job == "ingest-clicks":
-        quarantine_clicks(read_topic_archive(spark, args.log), args.out, args.rejects)
+        quarantine_clicks(read_topic_archive(spark, args.log), args.out, args.rejects, args.batch or _file_name(args.log))
     else:
         apply_orders(spark, read_topic_archive(spark, args.log), args.table, args.version, args.rejects)
     return 0

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.plans.folder import read_table
+from logtally.plans.folder import read_table, table_path
 from logtally.plans.recharge import provinces
 from logtally.session import run_folder
-from logtally.sources.topics import stream_topic_archive
+from logtally.schemas import TOPIC_RECORD
+from logtally.sources.stored import stream_table
 from logtally.streaming import recharge_stream
 from logtally.streaming.common import Trigger, run_to_end
 
@@ -19,7 +20,7 @@ def recharge_stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     Outputs and the checkpoint go to a fresh folder under the shared root.
     """
     work = run_folder(spark, "recharge_stream_reports")
-    records = stream_topic_archive(spark, data_dir, file_glob="recharge_topic.parquet")
+    records = stream_table(spark, table_path(data_dir, "recharge_topic"), TOPIC_RECORD)
     query = recharge_stream.start(
         spark, records, provinces(spark, data_dir), read_table(spark, data_dir, "saved_offsets"),
         f"{work}/out", f"{work}/checkpoint", Trigger(available_now=True))

@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 
 from logtally.operators.words import interval_start
 from logtally.plans.folder import table_path
-from logtally.schemas import QUEUED_NUMBERS, WORD_LINES
+from logtally.schemas import QUEUED_NUMBERS, TOPIC_RECORD, WORD_LINES
 from logtally.session import run_folder
 from logtally.sinks import tables
 from logtally.sources import replay
-from logtally.sources.topics import stream_topic_archive
+from logtally.sources.stored import stream_table
 from logtally.streaming import batches, clicks_stream, words_stream
 from logtally.streaming.common import Trigger, run_to_end
 
 
 def _stored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (spark.readStream.format("parquet").schema(WORD_LINES)
-            .option("pathGlobFilter", "word_lines.parquet").load(data_dir))
+    return stream_table(spark, table_path(data_dir, "word_lines"), WORD_LINES)
+
+
+def _last_version(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The newest version of a job's output; no rows if there was nothing to read."""
+    found = tables.read_version(spark, root)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def custom_source_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +46,8 @@ def custom_source_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
         q.processAllAvailable()
     finally:
         q.stop()
-    return tables.read_batches(spark, f"{work}/out").select("batch_start", "word", "count")
+    return tables.read_batches(spark, f"{work}/out", "batch_start timestamp, word string, count long").select(
+        "batch_start", "word", "count")
 
 
 def running_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +56,7 @@ def running_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     q = words_stream.start_running_totals(_stored_lines(spark, data_dir), f"{work}/out",
                                           f"{work}/checkpoint", Trigger(available_now=True))
     run_to_end(q)
-    return tables.read_version(spark, f"{work}/out").select("word", "total")
+    return _last_version(spark, f"{work}/out", "word string, total long").select("word", "total")
 
 
 def running_total_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +65,18 @@ def running_total_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
     q = words_stream.start_per_token_totals(_stored_lines(spark, data_dir), f"{work}/out",
                                             f"{work}/checkpoint", Trigger(available_now=True))
     run_to_end(q)
-    return tables.read_batches(spark, f"{work}/out").select(
+    return tables.read_batches(spark, f"{work}/out", "line_id long, pos int, word string, total long").select(
         "line_id", "pos", "word", F.col("total").cast("bigint"))
 
 
 def ad_click_running_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running clicks per date, province, city and ad: the final snapshot."""
     work = run_folder(spark, "ad_click_running_snapshot")
-    records = stream_topic_archive(spark, data_dir, file_glob="click_topic.parquet")
+    records = stream_table(spark, table_path(data_dir, "click_topic"), TOPIC_RECORD)
     q = clicks_stream.start(records, f"{work}/out", f"{work}/checkpoint", Trigger(available_now=True))
     run_to_end(q)
-    return clicks_stream.read_snapshot(spark, f"{work}/out").select(
+    return _last_version(
+        spark, f"{work}/out/snapshot", "date string, province string, city string, ad string, clicks long").select(
         "date", "province", "city", "ad", "clicks")
 
 
@@ -78,11 +85,10 @@ def queue_number_count(spark: SparkSession, data_dir: str) -> DataFrame:
     5-second queueing interval (every dataset queued in an interval joins
     that batch, repeats kept, nothing carried over)."""
     work = run_folder(spark, "queue_number_count")
-    queued = (spark.readStream.format("parquet").schema(QUEUED_NUMBERS)
-              .option("pathGlobFilter", "queued_numbers.parquet").load(data_dir)
+    queued = (stream_table(spark, table_path(data_dir, "queued_numbers"), QUEUED_NUMBERS)
               .withColumn("batch_start", interval_start("queued_at", 5000)))
     q = batches.start_value_counts(queued, ["batch_start", "value"], f"{work}/out", f"{work}/checkpoint",
                                    Trigger(available_now=True))
     run_to_end(q)
-    return tables.read_batches(spark, f"{work}/out").select(
+    return tables.read_batches(spark, f"{work}/out", "batch_start timestamp, value int, count long").select(
         "batch_start", "value", F.col("count").cast("bigint"))

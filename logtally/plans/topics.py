@@ -40,3 +40,9 @@ def decode_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _union([read_table(spark, data_dir, t)
                       for t in ("recharge_topic", "click_topic", "order_topic")])
     return decode_records(distinct_records(records))
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where restarted consumers of the recharge and click topics begin, and how many records they have to read."""
+    records = read_table(spark, data_dir, "recharge_topic").unionByName(read_table(spark, data_dir, "click_topic"))
+    return off.consumer_lag(records, read_table(spark, data_dir, "saved_offsets"))

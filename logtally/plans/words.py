@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators import words as wd
-from logtally.operators.dimension import lookup_side
 from logtally.operators.recharge_reports import top_by
 from logtally.operators.sketches import heavy_hitters
 from logtally.plans.folder import read_table
@@ -43,7 +42,7 @@ def batch_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def blacklist_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 5-second batch word counts after dropping blocked words."""
-    blocked = lookup_side(read_table(spark, data_dir, "blocked_words").select("word").distinct())
+    blocked = read_table(spark, data_dir, "blocked_words").select("word").distinct()
     kept = wd.drop_blocked(word_tokens(spark, data_dir), blocked)
     return wd.batch_counts(kept, "arrival_ts", BATCH_MS)
 

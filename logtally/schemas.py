@@ -23,10 +23,9 @@ TOPIC_KEY = ["topic", "partition", "offset"]
 # The six recharge payload fields the reports use. Each is read as a VARIANT
 # so that a JSON string can be told apart from a number, null or object,
 # while unrelated fields (such as the free-text retMsg) are never materialised.
-RECHARGE_PAYLOAD_DDL = (
-    "serviceName variant, bussinessRst variant, chargefee variant, "
-    "requestId variant, receiveNotifyTime variant, provinceCode variant, "
-    "_corrupt_record string"
+RECHARGE_PAYLOADS = (
+    "array<struct<serviceName: variant, bussinessRst: variant, chargefee: variant, "
+    "requestId: variant, receiveNotifyTime: variant, provinceCode: variant>>"
 )
 
 PARSED_RECHARGE = T.StructType([

@@ -30,8 +30,20 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(root))
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """All batch rows written under ``root`` (with their ``batch_id``)."""
+def holds_rows(spark: SparkSession, root: str) -> bool:
+    """Whether any batch has written rows under ``root``."""
+    fs, path = _fs(spark, root)
+    return fs.exists(path) and any(f.getPath().getName().startswith("batch_id=") for f in fs.listStatus(path))
+
+
+def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """All batch rows written under ``root`` (with their ``batch_id``).
+
+    With a ``schema``, a table to which no batch has written any row is empty
+    rather than an error.
+    """
+    if schema is not None and not holds_rows(spark, root):
+        return spark.createDataFrame([], f"{schema}, batch_id long")
     return spark.read.parquet(root)
 
 
@@ -54,7 +66,7 @@ def read_counters(spark: SparkSession, root: str) -> DataFrame:
     batch deltas recorded after it."""
     base_root = f"{root}_base"
     vs = versions(spark, base_root)
-    deltas = spark.read.parquet(root)
+    deltas = read_batches(spark, root, "key string, field string, value double")
     if vs:
         base = spark.read.parquet(f"{base_root}/version={vs[-1]}")
         deltas = base.unionByName(deltas.where(F.col("batch_id") > vs[-1]).select("key", "field", "value"))

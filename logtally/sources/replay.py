@@ -29,20 +29,35 @@ class _RowGroup(InputPartition):
     end_ms: int
 
 
-def _row_groups(path: str):
+def _store(path: str):
+    from pyarrow import fs
+    return fs.FileSystem.from_uri(path)[0]
+
+
+def _row_groups(path: str, known: dict):
+    """File, row group and time span of every group. ``known`` keeps the files read before."""
+    import pyarrow.compute as pc
     import pyarrow.dataset as ds
     import pyarrow.parquet as pq
-
-    out = []
-    for frag in ds.dataset(path, format="parquet").get_fragments():
-        meta = pq.ParquetFile(frag.path).metadata
+    from pyarrow import fs
+
+    store, root = fs.FileSystem.from_uri(path)
+    for frag in ds.dataset(root, format="parquet", filesystem=store).get_fragments():
+        if frag.path in known:
+            continue
+        out = known[frag.path] = []
+        file = pq.ParquetFile(store.open_input_file(frag.path))
+        meta = file.metadata
         col = meta.schema.to_arrow_schema().get_field_index("arrival_ts")
         for i in range(meta.num_row_groups):
             st = meta.row_group(i).column(col).statistics
-            lo = _to_ms(st.min) if st is not None and st.has_min_max else None
-            hi = _to_ms(st.max) if st is not None and st.has_min_max else None
+            if st is not None and st.has_min_max:
+                lo, hi = _to_ms(st.min), _to_ms(st.max)
+            else:  # 96-bit timestamps have no statistics
+                span = pc.min_max(file.read_row_group(i, columns=["arrival_ts"])["arrival_ts"]).as_py()
+                lo, hi = (None if x is None else _to_ms(x) for x in (span["min"], span["max"]))
             out.append((frag.path, i, lo, hi))
-    return out
+    return [group for groups in known.values() for group in groups]
 
 
 def _to_ms(v) -> int:
@@ -58,9 +73,10 @@ class LineReplayReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.path = options["path"]
         self.interval = int(options.get("intervalMs", "5000"))
+        self.known: dict = {}
 
     def _bounds(self):
-        groups = _row_groups(self.path)
+        groups = _row_groups(self.path, self.known)
         los = [g[2] for g in groups if g[2] is not None]
         his = [g[3] for g in groups if g[3] is not None]
         return groups, (min(los) if los else 0), (max(his) if his else -1)
@@ -82,14 +98,14 @@ class LineReplayReader(DataSourceStreamReader):
         groups, _, _ = self._bounds()
         s, e = int(start["ms"]), int(end["ms"])
         return [_RowGroup(p, i, s, e) for p, i, lo, hi in groups
-                if lo is None or hi is None or (hi >= s and lo < e)]
+                if lo is not None and hi >= s and lo < e]
 
     def read(self, partition: _RowGroup):
         import pyarrow as pa
         import pyarrow.compute as pc
         import pyarrow.parquet as pq
 
-        table = pq.ParquetFile(partition.path).read_row_group(
+        table = pq.ParquetFile(_store(self.path).open_input_file(partition.path)).read_row_group(
             partition.row_group, columns=["line_id", "arrival_ts", "line"])
         ts = table.column("arrival_ts").cast(pa.timestamp("us", tz="UTC"))
         us = pc.cast(ts, pa.int64())

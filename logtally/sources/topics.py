@@ -41,13 +41,13 @@ def stream_live_topic(spark: SparkSession, bootstrap: str, topics: str,
     """A live topic through Spark's Kafka source (needs the Kafka connector).
 
     ``starting_offsets`` is ``earliest``, ``latest`` or the JSON made by
-    :func:`starting_offsets_json` to resume from saved positions.
+    :func:`starting_offsets_json` to resume from saved positions. The stream
+    fails when records it has not read are gone from the topic.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap)
               .option("subscribe", topics)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
@@ -93,8 +93,7 @@ def resume_filter(records: DataFrame, saved: DataFrame) -> DataFrame:
     table has one row per topic partition (bounded by the partition count,
     not the data), so after a size check it is broadcast.
     """
-    from logtally.operators.dimension import lookup_side
-    positions = lookup_side(latest_saved_offsets(saved))
+    positions = latest_saved_offsets(saved)
     joined = records.join(
         positions,
         (records["topic"] == positions["topic"]) & (records["partition"] == positions["partid"]),
@@ -105,16 +104,16 @@ def resume_filter(records: DataFrame, saved: DataFrame) -> DataFrame:
 
 
 def starting_offsets_json(spark: SparkSession, saved: DataFrame, topic: str,
-                          partitions: list[int] | None = None) -> str:
+                          partitions: list[int]) -> str:
     """Kafka ``startingOffsets`` JSON seeded from the saved-offset table.
 
-    Saved partitions resume at their offset; listed partitions without a
-    saved row start at the earliest record (-2). The table holds one row per
+    ``partitions`` are all of the topic's, which the source requires: those
+    without a saved row start at the earliest record (-2). The table holds one row per
     partition, so bringing it to the driver is bounded by the partition count.
     """
     rows = (latest_saved_offsets(saved.where(F.col("topic") == topic))
             .select("partid", "saved_offset").collect())
     positions = {str(r["partid"]): int(r["saved_offset"]) for r in rows}
-    for p in partitions or []:
+    for p in partitions:
         positions.setdefault(str(p), -2)
     return json.dumps({topic: positions}, sort_keys=True)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.operators import clicks as ck
 from logtally.sinks import tables
-from logtally.streaming.common import Trigger, distinct_positions
+from logtally.streaming.common import ALL_TIME, Trigger, distinct_positions
 
 
 def add_counts(current: DataFrame, batch_counts: DataFrame) -> DataFrame:
@@ -39,12 +39,12 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str, n: int = 3) ->
 
 
 def start(records: DataFrame, out_root: str, checkpoint: str,
-          trigger: Trigger = Trigger(interval="5 seconds"), dedup_delay: str | None = None) -> StreamingQuery:
+          trigger: Trigger = Trigger(interval="5 seconds"), dedup_delay: str | None = ALL_TIME) -> StreamingQuery:
     """Start over a stream of click-topic records (read from the earliest).
 
-    Copies at one position are dropped within each batch; archives that may
-    hold a copy in a later file can set ``dedup_delay`` to also drop copies
-    across batches within that broker-time horizon.
+    A record stored twice counts once, even if the copy comes in a later file;
+    ``dedup_delay`` limits how long positions are remembered (see
+    ``common.distinct_positions``; None for a live topic).
     """
     stream = distinct_positions(records, dedup_delay)
     writer = (stream.writeStream

@@ -25,13 +25,21 @@ class Trigger:
         return writer
 
 
-def distinct_positions(records: DataFrame, delay: str | None) -> DataFrame:
+#: Remember every topic position a stream has read, so a copy in any later file counts once.
+ALL_TIME = "all time"
+
+
+def distinct_positions(records: DataFrame, delay: str | None = ALL_TIME) -> DataFrame:
     """Drop copies of a record stored twice at one topic position.
 
-    Copies carry the same broker time, so on a stream the de-duplication
-    state is kept only for ``delay`` behind the newest broker time seen.
-    Without ``delay`` copies are dropped within each batch only.
+    By default the positions read so far are kept in the stream's checkpointed
+    state. An interval such as "2 days" keeps them only that far behind the
+    newest broker time seen, for archives whose copies lie close together. None
+    drops copies within each batch only, for a live topic, which delivers each
+    position once.
     """
+    if records.isStreaming and delay == ALL_TIME:
+        return records.dropDuplicates(TOPIC_KEY)
     if records.isStreaming and delay:
         return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(TOPIC_KEY)
     return records

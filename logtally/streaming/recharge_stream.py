@@ -22,7 +22,7 @@ from logtally.operators import recharge as rc
 from logtally.operators import recharge_reports as rr
 from logtally.sinks import tables
 from logtally.sources.topics import resume_filter
-from logtally.streaming.common import Trigger, distinct_positions
+from logtally.streaming.common import ALL_TIME, Trigger, distinct_positions
 
 TOPIC = "recharge"
 
@@ -82,7 +82,7 @@ def process_batch(batch: DataFrame, batch_id: int, provinces: DataFrame,
             tables.add_counters(counter_deltas(m), out.counters, batch_id)
             if batch_id and batch_id % COMPACT_EVERY == 0:
                 tables.compact_counters(batch.sparkSession, out.counters, batch_id)
-            tables.write_batch(rr.batch_province_success_log(m), out.province_log, batch_id)
+            tables.write_batch(rr.batch_province_counts(m), out.province_log, batch_id)
             tables.write_batch(rr.batch_hourly_recharge_log(m), out.hourly_log, batch_id)
             tables.write_batch(rc.recharge_rejects(parsed), out.rejects, batch_id)
         finally:
@@ -102,7 +102,7 @@ def process_batch(batch: DataFrame, batch_id: int, provinces: DataFrame,
 
 def start(spark: SparkSession, records: DataFrame, provinces: DataFrame, saved_offsets: DataFrame,
           out_root: str, checkpoint: str, trigger: Trigger = Trigger(interval="5000 seconds"),
-          dedup_delay: str | None = None) -> StreamingQuery:
+          dedup_delay: str | None = ALL_TIME) -> StreamingQuery:
     """Start the job over a stream of topic records.
 
     ``records`` is read from the start; partitions with a saved offset resume
@@ -123,3 +123,17 @@ def start(spark: SparkSession, records: DataFrame, provinces: DataFrame, saved_o
 def read_counters(spark: SparkSession, out_root: str) -> DataFrame:
     """The job's current counter table ``(key, field, value)``."""
     return tables.read_counters(spark, RechargeOutputs(out_root).counters)
+
+
+def read_province_log(spark: SparkSession, out_root: str) -> DataFrame:
+    """Orders and success percentage per broker-time batch and province, also for batches that span triggers."""
+    return rr.success_log(tables.read_batches(
+        spark, RechargeOutputs(out_root).province_log, "batch_start timestamp, province string, total long, successes long"))
+
+
+def read_hourly_log(spark: SparkSession, out_root: str) -> DataFrame:
+    """Paid orders and money per broker-time batch and request hour, also for batches that span triggers."""
+    log = tables.read_batches(spark, RechargeOutputs(out_root).hourly_log,
+                              "batch_start timestamp, hour string, paid_count long, money decimal(38,2)")
+    return log.groupBy("batch_start", "hour").agg(
+        F.sum("paid_count").cast("bigint").alias("paid_count"), F.sum("money").cast(log.schema["money"].dataType).alias("money"))

@@ -97,8 +97,7 @@ def start_batch_counts(lines: DataFrame, out_root: str, checkpoint: str, key_col
     proven-small list is broadcast to every batch's join).
     """
     if blocked is not None:
-        from logtally.operators.dimension import lookup_side
-        blocked = lookup_side(blocked.select("word").distinct().cache())
+        blocked = blocked.select("word").distinct().cache()
     writer = (lines.writeStream
               .foreachBatch(lambda df, bid: count_batch(df, bid, out_root, key_cols, blocked, show=show))
               .option("checkpointLocation", checkpoint))

@@ -23,7 +23,7 @@ from tests.oracle import spark_rows
 # fee, a zero-fee success, a midnight crossing, an unknown province, one hour
 # on two days, a foreign service and a broken line.
 RECHARGE_LOG = [
-    '{"serviceName":"reChargeNotifyReq","bussinessRst":"0000","chargefee":"1000","requestId":"20170412065954904504931593353044","receiveNotifyTime":"20170412070004904","provinceCode":"100"}',
+    '{"serviceName":"reChargeNotifyReq","bussinessRst":"0000","chargefee":"1000","requestId":"20170412065954904000000000000001","receiveNotifyTime":"20170412070004904","provinceCode":"100"}',
     '{"serviceName":"RECHARGENOTIFYREQ","bussinessRst":"0000","chargefee":50.5,"requestId":"2017041206595999902","receiveNotifyTime":"20170412070000001","provinceCode":"100"}',
     '{"serviceName":"reChargeNotifyReq","bussinessRst":"1001","chargefee":"300","requestId":"2017041206300000003","provinceCode":"100"}',
     '{"serviceName":"reChargeNotifyReq","bussinessRst":"0000","chargefee":"0","requestId":"2017041223595950004","receiveNotifyTime":"20170413000000500","provinceCode":"200"}',
@@ -156,10 +156,10 @@ def test_split_like_java(spark):
 
 def test_blacklist_then_count(spark):
     # made-up line and blocked names
-    lines = spark.createDataFrame([(0, "zhangsan zhaoliu huahua mimi lisi")], "line_id long, line string")
-    blocked = spark.createDataFrame([("zhangsan",), ("lisi",), ("wangwu",), ("lisi",)], "word string")
+    lines = spark.createDataFrame([(0, "apple pear plum fig pear2")], "line_id long, line string")
+    blocked = spark.createDataFrame([("apple",), ("pear2",), ("kiwi",), ("pear2",)], "word string")
     kept = wd.drop_blocked(wd.tokens(lines), blocked)
-    assert rows(kept.groupBy("word").count()) == [("huahua", 1), ("mimi", 1), ("zhaoliu", 1)]
+    assert rows(kept.groupBy("word").count()) == [("fig", 1), ("pear", 1), ("plum", 1)]
 
 
 def test_order_updates_keep_latest(spark):
@@ -188,8 +188,9 @@ def test_request_failures_job_appends_and_refuses_bad_day(spark, scratch):
         jobs.main(["request-failures", "--log", log, "--provinces", prov, "--out", out, "--rejects", rej])
     with pytest.raises(ValueError):
         jobs.run_request_failures(spark, log, prov, "", out, rej, "text", "text")
-    jobs.run_request_failures(spark, log, prov, "20170412", out, rej, "text", "text")
-    assert rows(spark.read.parquet(out)) == [("20170412", "Beijing", 2, 66.67), ("20170412", "未知", 0, 0.0)]
+    for _ in range(2):  # running a day again replaces its rows
+        jobs.run_request_failures(spark, log, prov, "20170412", out, rej, "text", "text")
+    assert rows(spark.read.parquet(out).drop("report_day")) == [("20170412", "Beijing", 2, 66.67), ("20170412", "未知", 0, 0.0)]
     assert spark.read.parquet(rej).count() == 2
 
 
