@@ -36,7 +36,7 @@ END = np.uint64(1)
 RELIABLE = 5
 LEAST_DISCOUNT = 0.01
 RUNS = "run long, ids array<long>, held array<boolean>, ends binary, words binary, tokens binary"
-TOTALS = "run long, level int, bucket int, totals binary, counts array<long>"
+TOTALS = "run long, level int, bucket int, width int, totals binary, counts array<long>"
 SCORED = (
     "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
     "history array<long>, occurrences array<long>, discounted array<double>, covered array<double>")
@@ -111,9 +111,10 @@ def add_up(group: pa.Table) -> pa.Table:
     back = 2 * total[key]
     back[first] += 1
     known = [int(total.sum()), int((total > 0).sum()), *(int(x) for x in np.bincount(np.minimum(total, RELIABLE + 2), minlength=RELIABLE + 3)[1 : RELIABLE + 2])]
-    parts = np.split(back, np.cumsum([len(x) for x in keys])[:-1])
+    # as few bytes a number as the part's largest needs
+    parts = [x.astype(np.min_scalar_type(x.max(initial=0))) for x in np.split(back, np.cumsum([len(x) for x in keys])[:-1])]
     return pa.table({
-        "run": group["run"], "level": group["level"], "bucket": group["bucket"], "totals": pa.array([x.tobytes() for x in parts], pa.binary()),
+        "run": group["run"], "level": group["level"], "bucket": group["bucket"], "width": pa.array([x.itemsize for x in parts], pa.int32()), "totals": pa.array([x.tobytes() for x in parts], pa.binary()),
         "counts": pa.array([known] + [None] * (len(parts) - 1), pa.list_(pa.int64()))})
 
 
@@ -198,7 +199,7 @@ def score_texts(docs: DataFrame, learn_from: str = "learn", key: str = "doc_id",
         answers = answers.sort_by([("level", "ascending"), ("bucket", "ascending")])
         row = own.to_pylist()[0]
         run = Run(row)
-        whole = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in answers["totals"]])
+        whole = np.concatenate([np.frombuffer(x.as_buffer(), f"u{w}").astype(np.int64) for x, w in zip(answers["totals"], answers["width"].to_pylist(), strict=True)])
         return score_run(run, row, whole[: len(run.words)], whole[len(run.words) :], known)
 
     runs.groupBy("run").cogroup(totals.drop("counts").groupBy("run")).applyInArrow(score, SCORED).write.parquet(f"{folder}/scored")
