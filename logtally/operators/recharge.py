@@ -185,7 +185,12 @@ def with_province(df: DataFrame, provinces: DataFrame, code_col: str = "province
 
 
 def recharge_measures(valid: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Per valid notification: time keys, province, success, fee, latency, paid.
+    """The measures of each valid notification with its province."""
+    return with_province(notification_measures(valid), provinces)
+
+
+def notification_measures(valid: DataFrame) -> DataFrame:
+    """Per valid notification: time keys, success, fee, latency, paid.
 
     day/hour/minute are the first 8/10/12 characters of requestId; fee is the
     charge on success, else 0; latency_ms is notification minus request time
@@ -194,7 +199,7 @@ def recharge_measures(valid: DataFrame, provinces: DataFrame) -> DataFrame:
     notes = valid.where(service_is(NOTIFY_SERVICE))
     success = F.col("result") == F.lit(SUCCESS_CODE)
     fee = F.when(success, F.col("charge_fee")).otherwise(F.lit(0).cast("decimal(18,2)"))
-    measured = notes.select(
+    return notes.select(
         *[c for c in notes.columns],
         F.substring("request_id", 1, 8).alias("day"),
         F.substring("request_id", 1, 10).alias("hour"),
@@ -204,7 +209,6 @@ def recharge_measures(valid: DataFrame, provinces: DataFrame) -> DataFrame:
         F.when(success, F.col("notify_ms") - F.col("request_ms")).otherwise(F.lit(0)).cast("bigint")
         .alias("latency_ms"),
     ).withColumn("paid", (F.col("fee") != F.lit(0)).cast("int"))
-    return with_province(measured, provinces)
 
 
 MEASURE_COLUMNS = ["topic", "partition", "offset", "day", "hour", "minute", "province",

@@ -52,25 +52,42 @@ def misra_gries(items: DataFrame, col: str, k: int) -> DataFrame:
             .mapInPandas(_summarise(k, flush_at=4 * k), SUMMARY_SCHEMA))
 
 
-def heavy_hitters(items: DataFrame, col: str, share: float = 0.01, slack: float = 0.001,
-                  out_col: str = "item") -> DataFrame:
-    """Items with frequency >= share*N, estimated within slack*N.
+def counters_for(slack: float) -> int:
+    """Counters that keep every estimate at most slack/2 * N under the truth."""
+    return int(round(2.0 / slack))
+
+
+def merge_summaries(parts: DataFrame, k: int) -> DataFrame:
+    """One summary of at most k counters from the rows of any number of summaries.
+
+    ``parts`` is read three times, so it should be a stored or persisted table.
+    """
+    merged = (parts.where(F.col("item").isNotNull())
+              .groupBy("item").agg(F.sum("count").alias("count")))
+    top = [r[0] for r in merged.orderBy(F.desc("count")).limit(k + 1).select("count").collect()]
+    cut = top[k] if len(top) > k else 0
+    counters = merged.select("item", (F.col("count") - F.lit(cut)).alias("count"), F.lit(0).cast("bigint").alias("items"))
+    total = parts.agg(F.lit(None).cast("string").alias("item"), F.lit(0).cast("bigint").alias("count"),
+                      F.coalesce(F.sum("items"), F.lit(0)).alias("items"))
+    return counters.where(F.col("count") > 0).unionByName(total)
+
 
-    Uses k = 2/slack counters, so every estimate is at most slack/2 * N under
-    the truth. Items whose estimate reaches (share - slack/2) * N are
-    returned: all items at or above share*N qualify, and none below
-    (share - slack) * N can.
+def frequent_items(summary: DataFrame, share: float = 0.01, slack: float = 0.001, out_col: str = "item") -> DataFrame:
+    """Items of a merged summary with frequency >= share*N, estimated within slack*N.
+
+    Items whose estimate reaches (share - slack/2) * N are returned: all items
+    at or above share*N qualify, and none below (share - slack) * N can.
     """
-    k = int(round(2.0 / slack))
+    n = summary.agg(F.sum("items")).first()[0] or 0
+    return (summary.where(F.col("item").isNotNull() & (F.col("count") >= F.lit((share - slack / 2.0) * n)))
+            .select(F.col("item").alias(out_col), F.col("count").alias("est_total")))
+
+
+def heavy_hitters(items: DataFrame, col: str, share: float = 0.01, slack: float = 0.001,
+                  out_col: str = "item") -> DataFrame:
+    """Items with frequency >= share*N, estimated within slack*N (see :func:`frequent_items`)."""
+    k = counters_for(slack)
     # at most k rows per task plus one count row each: checkpointed to the
     # shared folder so the scalars and the result below reuse one pass
-    summary = misra_gries(items, col, k).checkpoint(eager=True)
-    n = summary.agg(F.sum("items")).first()[0] or 0
-    merged = (summary.where(F.col("item").isNotNull())
-              .groupBy("item").agg(F.sum("count").alias("c")))
-    top = [r[0] for r in merged.orderBy(F.desc("c")).limit(k + 1).select("c").collect()]
-    cut = top[k] if len(top) > k else 0
-    threshold = (share - slack / 2.0) * n
-    return (merged.withColumn("est", F.col("c") - F.lit(cut))
-            .where((F.col("est") > 0) & (F.col("est") >= F.lit(threshold)))
-            .select(F.col("item").alias(out_col), F.col("est").cast("bigint").alias("est_total")))
+    parts = misra_gries(items, col, k).checkpoint(eager=True)
+    return frequent_items(merge_summaries(parts, k), share, slack, out_col)

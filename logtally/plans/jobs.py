@@ -1,5 +1,5 @@
-"""Batch jobs that write their results: ingestion with quarantine, the
-one-day failure report, and the order table merge.
+"""Jobs that write their results: ingestion with quarantine, the one-day
+failure report, the order table merge, and the streaming top-up reports.
 
 Run from the command line, for example::
 
@@ -7,6 +7,8 @@ Run from the command line, for example::
         --day 20260315 --out REPORT --rejects REJECTS
     python -m logtally.plans.jobs ingest-clicks --log CLICKS --out CLICK_TABLE --rejects REJECTS
     python -m logtally.plans.jobs apply-orders --log ORDERS --table ORDER_TABLE --version 7
+    python -m logtally.plans.jobs recharge-stream --brokers HOST:9092 --provinces PROV \\
+        --out REPORTS --checkpoint CHECKPOINT
 
 ``--log`` is a topic archive (Parquet with the consumer's columns) or, with
 ``--log-format text``, a JSON-lines text log; ``--provinces`` is a Parquet
@@ -31,7 +33,9 @@ from logtally.plans.recharge import check_day
 from logtally.schemas import PROVINCE_LINES
 from logtally.sinks import tables
 from logtally.sources.lines import numbered_lines, read_log_lines
-from logtally.sources.topics import read_topic_archive
+from logtally.sources.topics import read_topic_archive, starting_offsets_json, stream_live_topic, stream_topic_archive
+from logtally.streaming import recharge_stream
+from logtally.streaming.common import ALL_TIME, Trigger, run_to_end
 
 
 def load_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -135,6 +139,29 @@ def quarantine_clicks(records: DataFrame, valid_path: str, rejects_path: str, ba
         parsed.unpersist()
 
 
+def stream_recharge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the streaming top-up reports until stopped, or with ``--once`` until caught up.
+
+    A live topic begins at the saved offsets; partitions without one, or all
+    without ``--saved-offsets``, begin at their earliest record.
+    """
+    saved = (spark.read.parquet(args.saved_offsets) if args.saved_offsets
+             else spark.createDataFrame([], "topic string, partid int, offset long"))
+    topic = recharge_stream.TOPIC
+    if args.brokers:
+        offsets = starting_offsets_json(spark, saved, topic, list(range(args.partitions))) if args.saved_offsets else "earliest"
+        records = stream_live_topic(spark, args.brokers, topic, offsets)
+    else:
+        records = stream_topic_archive(spark, args.log)
+    sql = None
+    if args.sql_url:
+        sql = recharge_stream.SqlReports(args.sql_url, {"driver": args.sql_driver} if args.sql_driver else {})
+    run_to_end(recharge_stream.start(
+        spark, records, load_provinces(spark, args.provinces, args.provinces_format), saved, args.out, args.checkpoint,
+        Trigger(available_now=True) if args.once else Trigger(interval=args.interval),
+        dedup_delay=None if args.brokers else ALL_TIME, sql=sql))
+
+
 def _file_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
@@ -167,7 +194,23 @@ def main(argv: list[str] | None = None) -> int:
     ao.add_argument("--table", required=True)
     ao.add_argument("--version", required=True, type=int, help="batch number; replaying it is harmless")
     ao.add_argument("--rejects")
+    rs = sub.add_parser("recharge-stream", help="keep the top-up reports up to date from a live topic or an archive")
+    source = rs.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", help="bootstrap servers of the live topic")
+    source.add_argument("--log", help="folder of a topic archive; files added later join the stream")
+    rs.add_argument("--provinces", required=True)
+    rs.add_argument("--provinces-format", choices=["parquet", "text"], default="parquet")
+    rs.add_argument("--out", required=True)
+    rs.add_argument("--checkpoint", required=True)
+    rs.add_argument("--saved-offsets", help="table of positions to resume from")
+    rs.add_argument("--partitions", type=int, help="partitions of the live topic; needed with --saved-offsets")
+    rs.add_argument("--interval", default="5000 seconds", help="time between batches")
+    rs.add_argument("--once", action="store_true", help="stop when all present records are read")
+    rs.add_argument("--sql-url", help="JDBC address of a database that also takes the per-batch logs")
+    rs.add_argument("--sql-driver", help="JDBC driver class")
     args = ap.parse_args(argv)
+    if args.job == "recharge-stream" and args.brokers and args.saved_offsets and not args.partitions:
+        ap.error("--saved-offsets of a live topic needs --partitions")
     spark = SparkSession.builder.appName(f"logtally-{args.job}").getOrCreate()
     if args.job == "request-failures":
         check_day(args.day)
@@ -177,6 +220,8 @@ def main(argv: list[str] | None = None) -> int:
         ingest_recharge(load_log(spark, args.log, args.log_format), args.out, args.rejects, args.batch or _file_name(args.log))
     elif args.job == "ingest-clicks":
         quarantine_clicks(read_topic_archive(spark, args.log), args.out, args.rejects, args.batch or _file_name(args.log))
+    elif args.job == "recharge-stream":
+        stream_recharge(spark, args)
     else:
         apply_orders(spark, read_topic_archive(spark, args.log), args.table, args.version, args.rejects)
     return 0

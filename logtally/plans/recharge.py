@@ -1,10 +1,9 @@
 """Top-up report jobs over a data folder holding ``recharge_topic`` and
 ``province_lines``.
 
-The topic is parsed once per job; filters on the service are applied before
-copies at the same offset are dropped, and only narrow typed columns cross
-that shuffle. The province table has fixed size and is broadcast after a
-row-count check.
+The topic is parsed once per job. Each report names the measures it needs; they
+are computed before copies at the same offset are dropped, so only positions and
+these measures cross that shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from logtally.operators import recharge as rc
 from logtally.operators import recharge_reports as rr
 from logtally.operators.dimension import province_names
 from logtally.plans.folder import read_table
+from logtally.sources.topics import distinct_copies
 
 
 def parsed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,23 +26,31 @@ def parsed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provinces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The province lookup, broadcast when its size is proven small."""
+    """The province lookup, one row per code."""
     return province_names(read_table(spark, data_dir, "province_lines"))
 
 
-def measures(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    """Per valid top-up notification: time keys, province, success, fee, latency and paid flag."""
-    valid = rc.valid_recharge(parsed_topic(spark, data_dir), services=[rc.NOTIFY_SERVICE], extra=extra)
-    return rc.recharge_measures(valid, provinces(spark, data_dir))
+def _valid(spark: SparkSession, data_dir: str, *services: str) -> DataFrame:
+    """Valid records of some services; copies at one position are still there."""
+    wanted = F.lower("service_name").isin([s.lower() for s in services])
+    return rc.parsed_where(parsed_topic(spark, data_dir), F.col("reason").isNull() & wanted)
+
+
+def measures(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The named measures (default: all) of each valid top-up notification, one row per topic position."""
+    columns = columns or tuple(rc.MEASURE_COLUMNS[3:])
+    m = rc.notification_measures(_valid(spark, data_dir, rc.NOTIFY_SERVICE))
+    if "province" in columns:
+        m = rc.with_province(m, provinces(spark, data_dir))
+    return distinct_copies(m.select(*rc.MEASURE_COLUMNS[:3], *columns))
 
 
 def _requests(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
-    parsed = parsed_topic(spark, data_dir)
+    requests = _valid(spark, data_dir, rc.REQUEST_SERVICE).withColumn("day", F.substring("request_id", 1, 8))
     if day is not None:
-        parsed = rc.parsed_where(parsed, F.col("request_id").startswith(day))
-    valid = rc.valid_recharge(parsed, services=[rc.REQUEST_SERVICE])
-    with_day = valid.withColumn("day", F.substring("request_id", 1, 8))
-    return rc.with_province(with_day, provinces(spark, data_dir))
+        requests = requests.where(F.col("day") == day)
+    named = rc.with_province(requests, provinces(spark, data_dir))
+    return distinct_copies(named.select("topic", "partition", "offset", "day", "province", "result"))
 
 
 # -- parsing and quarantine -------------------------------------------------
@@ -60,7 +68,7 @@ def recharge_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recharge_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-notification measures every top-up report is built from, one row per topic position."""
-    return measures(spark, data_dir).select(*rc.MEASURE_COLUMNS)
+    return measures(spark, data_dir)
 
 
 def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,47 +80,48 @@ def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request day: notification orders, money, successes and total latency (ms)."""
-    return rr.daily_overview(measures(spark, data_dir))
+    return rr.daily_overview(measures(spark, data_dir, "day", "fee", "success", "latency_ms"))
 
 
 def daily_province_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request day and province: orders, successes, money, paid orders and latency."""
-    return rr.daily_province_overview(measures(spark, data_dir))
+    return rr.daily_province_overview(
+        measures(spark, data_dir, "day", "province", "fee", "success", "latency_ms", "paid"))
 
 
 def hourly_province_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request hour and province: failed notifications, zero included."""
-    return rr.hourly_province_failures(measures(spark, data_dir))
+    return rr.hourly_province_failures(measures(spark, data_dir, "hour", "province", "success"))
 
 
 def province_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province: notification orders and success percentage (one decimal) over all input."""
-    return rr.province_success_rate(measures(spark, data_dir))
+    return rr.province_success_rate(measures(spark, data_dir, "province", "success"))
 
 
 def top_provinces(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` provinces with the most notification orders, ranked, with their success rate."""
-    return rr.top_provinces(rr.province_success_rate(measures(spark, data_dir)), n)
+    return rr.top_provinces(province_success_rate(spark, data_dir), n)
 
 
 def minute_recharge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request minute: paid orders and money."""
-    return rr.minute_recharge(measures(spark, data_dir))
+    return rr.minute_recharge(measures(spark, data_dir, "minute", "paid", "fee"))
 
 
 def hourly_recharge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request hour, on the record's own date: paid orders and money."""
-    return rr.hourly_recharge(measures(spark, data_dir))
+    return rr.hourly_recharge(measures(spark, data_dir, "hour", "paid", "fee"))
 
 
 def batch_province_success_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 5000-second broker-time batch and province: orders and success rate, as appended per batch."""
-    return rr.batch_province_success_log(measures(spark, data_dir, extra=["timestamp"]))
+    return rr.batch_province_success_log(measures(spark, data_dir, "timestamp", "province", "success"))
 
 
 def batch_hourly_recharge_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 5000-second broker-time batch and request hour: paid orders and money, as appended per batch."""
-    return rr.batch_hourly_recharge_log(measures(spark, data_dir, extra=["timestamp"]))
+    return rr.batch_hourly_recharge_log(measures(spark, data_dir, "timestamp", "hour", "paid", "fee"))
 
 
 def daily_request_failures(spark: SparkSession, data_dir: str, day: str = "20260315") -> DataFrame:
@@ -129,29 +138,27 @@ def all_days_request_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_recharge_records(spark: SparkSession, data_dir: str, threshold_ms: int = 3_600_000) -> DataFrame:
     """Per request day: notifications that reached the topic more than ``threshold_ms`` late."""
-    return rr.late_records(measures(spark, data_dir, extra=["timestamp"]), threshold_ms)
+    return rr.late_records(measures(spark, data_dir, "timestamp", "day", "request_ms"), threshold_ms)
 
 
 def sliding_recharge_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, paid orders and money in one-hour windows sliding every five minutes of request time."""
-    return rr.sliding_money(measures(spark, data_dir))
+    return rr.sliding_money(measures(spark, data_dir, "request_ms", "paid", "fee"))
 
 
 def recharge_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th-percentile latency per day and province of successful notifications."""
-    return rr.latency_quantiles(measures(spark, data_dir))
+    return rr.latency_quantiles(measures(spark, data_dir, "day", "province", "success", "latency_ms"))
 
 
 def daily_overview_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily overview with producer retries removed (one row per request id)."""
-    parsed = parsed_topic(spark, data_dir)
     # copies at one offset are identical, so the earliest (timestamp,
     # partition, offset) per request id is the same with or without them:
     # skip the position shuffle and go straight to the request-id shuffle.
-    notes = (rc.parsed_where(parsed, F.col("reason").isNull() & rc.service_is(rc.NOTIFY_SERVICE))
-             .select(*rc.PARSED_COLUMNS, "request_ms", "notify_ms", "timestamp"))
-    firsts = rr.first_per_request(notes)
-    return rr.daily_overview(rc.recharge_measures(firsts, provinces(spark, data_dir)))
+    m = rc.notification_measures(_valid(spark, data_dir, rc.NOTIFY_SERVICE))
+    return rr.daily_overview(rr.first_per_request(m.select(
+        "request_id", "timestamp", "partition", "offset", "day", "fee", "success", "latency_ms")))
 
 
 def watermarked_minute_recharge(spark: SparkSession, data_dir: str, delay_ms: int = 600_000,
@@ -159,19 +166,20 @@ def watermarked_minute_recharge(spark: SparkSession, data_dir: str, delay_ms: in
     """Per-minute paid orders and money as a stream with a ``delay_ms``
     watermark emits them when the topic is consumed in ``batch_seconds``
     broker-time batches (late records dropped)."""
-    return rr.watermarked_minutes(measures(spark, data_dir, extra=["timestamp"]), delay_ms, batch_seconds)
+    return rr.watermarked_minutes(
+        measures(spark, data_dir, "timestamp", "request_ms", "paid", "fee"), delay_ms, batch_seconds)
 
 
 def recharge_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day hourly orders and money per province."""
     from logtally.operators.forecast import next_day_forecast
-    return next_day_forecast(measures(spark, data_dir))
+    return next_day_forecast(measures(spark, data_dir, "day", "hour", "province", "fee"))
 
 
 def unknown_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province codes of top-ups that the province table cannot name."""
-    valid = rc.valid_recharge(parsed_topic(spark, data_dir),
-                              services=[rc.NOTIFY_SERVICE, rc.REQUEST_SERVICE])
+    valid = distinct_copies(_valid(spark, data_dir, rc.NOTIFY_SERVICE, rc.REQUEST_SERVICE).select(
+        "topic", "partition", "offset", "province_code"))
     known = provinces(spark, data_dir)
     unknown = valid.join(known, valid["province_code"] == known["code"], "left_anti")
     return unknown.groupBy("province_code").agg(F.count(F.lit(1)).alias("records"))

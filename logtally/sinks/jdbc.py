@@ -9,6 +9,7 @@ statement instead of one round trip per row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
@@ -22,6 +23,24 @@ def jdbc_snapshot(df: DataFrame, url: str, table: str, properties: dict | None =
      .jdbc(url, table, mode="overwrite", properties=properties or {}))
 
 
+def jdbc_replace_batch(df: DataFrame, url: str, table: str, batch_id: int, properties: dict | None = None) -> None:
+    """Add one batch's rows to a table, in place of any that the same batch wrote before.
+
+    Rows carry their ``batch_id``. They go to a staging table first and are moved
+    from there in one transaction, so a batch that fails half way or runs again
+    leaves each row once. The first batch creates the table.
+    """
+    rows, staging = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{table}_staging"
+    jdbc_snapshot(rows, url, staging, properties)
+    jdbc_append(rows.limit(0), url, table, properties)
+    dialect = df.sparkSession._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    cols = ", ".join(dialect.quoteIdentifier(c) for c in rows.columns)
+    execute(df.sparkSession, url, [
+        f"DELETE FROM {table} WHERE {dialect.quoteIdentifier('batch_id')} = {int(batch_id)}",
+        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}",
+    ], properties)
+
+
 def merge_statement(target: str, staging: str, key: list[str], cols: list[str], dialect: str) -> str:
     """The upsert statement for a dialect: ``mysql`` or standard ``merge``."""
     others = [c for c in cols if c not in key]

@@ -6,12 +6,13 @@ hour-by-province failure counters, the per-batch province success log and
 the per-batch hourly paid log, and the quarantine. Only after those writes
 does the job record each partition's next offset. Every write is keyed by
 the batch id, so a batch replayed after a failure replaces its own output
-and the counters (summed over batch deltas on read) are not inflated.
+and the counters (summed over batch deltas on read) are not inflated. The two
+per-batch logs can go to SQL tables as well, in the same way.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from logtally.operators import offsets as off
 from logtally.operators import recharge as rc
 from logtally.operators import recharge_reports as rr
 from logtally.sinks import tables
+from logtally.sinks.jdbc import jdbc_replace_batch
 from logtally.sources.topics import resume_filter
 from logtally.streaming.common import ALL_TIME, Trigger, distinct_positions
 
@@ -52,6 +54,15 @@ class RechargeOutputs:
         return f"{self.root}/saved_offsets"
 
 
+@dataclass
+class SqlReports:
+    """A database that takes the per-batch logs, and its two tables (created by the first batch)."""
+    url: str
+    properties: dict[str, str] = field(default_factory=dict)
+    province_table: str = "batch_province_success_log"
+    hourly_table: str = "batch_hourly_recharge_log"
+
+
 def counter_deltas(m: DataFrame) -> DataFrame:
     """Counter increments of one batch: day fields and hour/province failures."""
     day = rr.daily_overview(m).withColumnRenamed("time_ms", "time")
@@ -71,7 +82,7 @@ COMPACT_EVERY = 100  # batches between counter compactions
 
 
 def process_batch(batch: DataFrame, batch_id: int, provinces: DataFrame,
-                  out: RechargeOutputs, seed_offsets: DataFrame | None = None) -> None:
+                  out: RechargeOutputs, seed_offsets: DataFrame | None = None, sql: SqlReports | None = None) -> None:
     """All of one trigger's work; safe to run again for the same batch id."""
     parsed = rc.parse_recharge_records(batch.select("topic", "partition", "offset", "value", "timestamp"))
     parsed = parsed.persist()
@@ -84,6 +95,9 @@ def process_batch(batch: DataFrame, batch_id: int, provinces: DataFrame,
                 tables.compact_counters(batch.sparkSession, out.counters, batch_id)
             tables.write_batch(rr.batch_province_counts(m), out.province_log, batch_id)
             tables.write_batch(rr.batch_hourly_recharge_log(m), out.hourly_log, batch_id)
+            if sql is not None:
+                jdbc_replace_batch(rr.batch_province_counts(m), sql.url, sql.province_table, batch_id, sql.properties)
+                jdbc_replace_batch(rr.batch_hourly_recharge_log(m), sql.url, sql.hourly_table, batch_id, sql.properties)
             tables.write_batch(rc.recharge_rejects(parsed), out.rejects, batch_id)
         finally:
             m.unpersist()
@@ -102,7 +116,7 @@ def process_batch(batch: DataFrame, batch_id: int, provinces: DataFrame,
 
 def start(spark: SparkSession, records: DataFrame, provinces: DataFrame, saved_offsets: DataFrame,
           out_root: str, checkpoint: str, trigger: Trigger = Trigger(interval="5000 seconds"),
-          dedup_delay: str | None = ALL_TIME) -> StreamingQuery:
+          dedup_delay: str | None = ALL_TIME, sql: SqlReports | None = None) -> StreamingQuery:
     """Start the job over a stream of topic records.
 
     ``records`` is read from the start; partitions with a saved offset resume
@@ -114,7 +128,7 @@ def start(spark: SparkSession, records: DataFrame, provinces: DataFrame, saved_o
     stream = resume_filter(distinct_positions(records, dedup_delay), saved_offsets)
     provinces = provinces.cache()
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: process_batch(df, bid, provinces, out, saved_offsets))
+              .foreachBatch(lambda df, bid: process_batch(df, bid, provinces, out, saved_offsets, sql))
               .option("checkpointLocation", checkpoint)
               .queryName(f"recharge_reports_{abs(hash(out_root)) % 10**8}"))
     return trigger.apply(writer).start()
@@ -131,6 +145,11 @@ def read_province_log(spark: SparkSession, out_root: str) -> DataFrame:
         spark, RechargeOutputs(out_root).province_log, "batch_start timestamp, province string, total long, successes long"))
 
 
+def read_sql_province_log(spark: SparkSession, sql: SqlReports) -> DataFrame:
+    """The same log, read from its SQL table."""
+    return rr.success_log(spark.read.jdbc(sql.url, sql.province_table, properties=sql.properties))
+
+
 def read_hourly_log(spark: SparkSession, out_root: str) -> DataFrame:
     """Paid orders and money per broker-time batch and request hour, also for batches that span triggers."""
     log = tables.read_batches(spark, RechargeOutputs(out_root).hourly_log,

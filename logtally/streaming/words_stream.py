@@ -7,7 +7,8 @@
   the checkpoint after a restart;
 * running total per token: ``applyInPandasWithState`` keeps one count per
   word and emits the updated total for every incoming token;
-* event-time windows: tumbling or sliding windows with an opt-in watermark.
+* event-time windows: tumbling or sliding windows with an opt-in watermark;
+* frequent words from a summary of bounded size, however long the stream runs.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from logtally.operators import sketches as sk
 from logtally.operators import words as wd
 from logtally.sinks import tables
 from logtally.sinks.console import print_preview
@@ -114,6 +116,35 @@ def start_running_totals(lines: DataFrame, out_root: str, checkpoint: str,
     return trigger.apply(writer).start()
 
 
+def start_heavy_hitters(lines: DataFrame, out_root: str, checkpoint: str,
+                        trigger: Trigger = Trigger(interval="5 seconds"), slack: float = 0.001) -> StreamingQuery:
+    """Keep a summary of all words seen so far, of at most 2 / slack counters.
+
+    Each batch's summary is merged with the newest one before it and written as
+    a new version, so a replayed batch changes nothing.
+    """
+    k = sk.counters_for(slack)
+
+    def run(df: DataFrame, bid: int) -> None:
+        parts = sk.misra_gries(wd.tokens(df, keep=[]), "word", k)
+        earlier = tables.read_version(df.sparkSession, out_root, before=bid)
+        parts = (parts if earlier is None else parts.unionByName(earlier)).persist()
+        try:
+            tables.write_version(sk.merge_summaries(parts, k), out_root, bid)
+        finally:
+            parts.unpersist()
+    writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return trigger.apply(writer).start()
+
+
+def read_heavy_hitters(spark: SparkSession, out_root: str, share: float = 0.01, slack: float = 0.001) -> DataFrame:
+    """Words that make up at least ``share`` of all tokens so far; ``slack`` is the one the stream was started with."""
+    summary = tables.read_version(spark, out_root)
+    if summary is None:
+        summary = spark.createDataFrame([], sk.SUMMARY_SCHEMA)
+    return sk.frequent_items(summary, share, slack, out_col="word")
+
+
 PER_TOKEN_SCHEMA = "line_id long, pos int, word string, total long"
 
 

@@ -23,20 +23,20 @@ from tests.oracle import spark_rows
 # fee, a zero-fee success, a midnight crossing, an unknown province, one hour
 # on two days, a foreign service and a broken line.
 RECHARGE_LOG = [
-    '{"serviceName":"reChargeNotifyReq","bussinessRst":"0000","chargefee":"1000","requestId":"20170412065954904000000000000001","receiveNotifyTime":"20170412070004904","provinceCode":"100"}',
-    '{"serviceName":"RECHARGENOTIFYREQ","bussinessRst":"0000","chargefee":50.5,"requestId":"2017041206595999902","receiveNotifyTime":"20170412070000001","provinceCode":"100"}',
-    '{"serviceName":"reChargeNotifyReq","bussinessRst":"1001","chargefee":"300","requestId":"2017041206300000003","provinceCode":"100"}',
-    '{"serviceName":"reChargeNotifyReq","bussinessRst":"0000","chargefee":"0","requestId":"2017041223595950004","receiveNotifyTime":"20170413000000500","provinceCode":"200"}',
-    '{"serviceName":"reChargeNotifyReq","bussinessRst":"0000","chargefee":"20","requestId":"2017041306000000005","receiveNotifyTime":"20170413060000250","provinceCode":"999"}',
-    '{"serviceName":"sendRechargeReq","bussinessRst":"0000","chargefee":"10","requestId":"2017041210000000006","provinceCode":"100"}',
-    '{"serviceName":"sendRechargeReq","bussinessRst":"1001","requestId":"2017041210010000007","provinceCode":"100"}',
-    '{"serviceName":"sendRechargeReq","bussinessRst":"1001","requestId":"2017041210020000008","provinceCode":"100"}',
-    '{"serviceName":"sendRechargeReq","bussinessRst":"0000","chargefee":"10","requestId":"2017041211000000009","provinceCode":"999"}',
-    '{"serviceName":"sendRechargeReq","bussinessRst":"1001","requestId":"2017041310000000010","provinceCode":"100"}',
+    '{"serviceName":"reChargeNotifyReq","bussinessRst":"0000","chargefee":"30","requestId":"20260402081500250000000000000001","receiveNotifyTime":"20260402081503750","provinceCode":"110"}',
+    '{"serviceName":"RECHARGENOTIFYREQ","bussinessRst":"0000","chargefee":49.5,"requestId":"2026040208595900002","receiveNotifyTime":"20260402090001000","provinceCode":"110"}',
+    '{"serviceName":"reChargeNotifyReq","bussinessRst":"1001","chargefee":"200","requestId":"2026040208300000003","provinceCode":"110"}',
+    '{"serviceName":"reChargeNotifyReq","bussinessRst":"0000","chargefee":"0","requestId":"2026040223595950004","receiveNotifyTime":"20260403000000500","provinceCode":"220"}',
+    '{"serviceName":"reChargeNotifyReq","bussinessRst":"0000","chargefee":"20","requestId":"2026040308000000005","receiveNotifyTime":"20260403080000400","provinceCode":"990"}',
+    '{"serviceName":"sendRechargeReq","bussinessRst":"0000","chargefee":"10","requestId":"2026040210000000006","provinceCode":"110"}',
+    '{"serviceName":"sendRechargeReq","bussinessRst":"1001","requestId":"2026040210010000007","provinceCode":"110"}',
+    '{"serviceName":"sendRechargeReq","bussinessRst":"1001","requestId":"2026040210020000008","provinceCode":"110"}',
+    '{"serviceName":"sendRechargeReq","bussinessRst":"0000","chargefee":"10","requestId":"2026040211000000009","provinceCode":"990"}',
+    '{"serviceName":"sendRechargeReq","bussinessRst":"1001","requestId":"2026040310000000010","provinceCode":"110"}',
     '{"serviceName":"otherReq"}',
     '{not json',
 ]
-PROVINCE_FILE = ["100 Beijing", "200 Guangdong"]
+PROVINCE_FILE = ["110 Northfield", "220 Southport"]
 
 
 def _write(folder, name, lines):
@@ -61,35 +61,36 @@ def rows(df):
 
 def test_daily_overview(recharge):
     _, m, _ = recharge
-    assert rows(rr.daily_overview(m)) == [("20170412", 4, Decimal("1050.50"), 3, 11002),
-                                          ("20170413", 1, Decimal("20.00"), 1, 250)]
+    assert rows(rr.daily_overview(m)) == [("20260402", 4, Decimal("79.50"), 3, 6500),
+                                          ("20260403", 1, Decimal("20.00"), 1, 400)]
 
 
 def test_hourly_failures_and_rates(recharge):
     _, m, _ = recharge
     assert rows(rr.hourly_province_failures(m)) == [
-        ("2017041206", "Beijing", 1), ("2017041223", "Guangdong", 0), ("2017041306", "未知", 0)]
+        ("2026040208", "Northfield", 1), ("2026040223", "Southport", 0), ("2026040308", "未知", 0)]
     assert rows(rr.province_success_rate(m)) == [
-        ("Beijing", 3, 66.7), ("Guangdong", 1, 100.0), ("未知", 1, 100.0)]
+        ("Northfield", 3, 66.7), ("Southport", 1, 100.0), ("未知", 1, 100.0)]
 
 
 def test_minute_and_hour_money(recharge):
     _, m, _ = recharge
     assert rows(rr.minute_recharge(m)) == [
-        ("201704120630", 0, Decimal("0.00")), ("201704120659", 2, Decimal("1050.50")),
-        ("201704122359", 0, Decimal("0.00")), ("201704130600", 1, Decimal("20.00"))]
+        ("202604020815", 1, Decimal("30.00")), ("202604020830", 0, Decimal("0.00")),
+        ("202604020859", 1, Decimal("49.50")), ("202604022359", 0, Decimal("0.00")),
+        ("202604030800", 1, Decimal("20.00"))]
     assert rows(rr.hourly_recharge(m)) == [
-        ("2017041206", 2, Decimal("1050.50")), ("2017041223", 0, Decimal("0.00")),
-        ("2017041306", 1, Decimal("20.00"))]
+        ("2026040208", 2, Decimal("79.50")), ("2026040223", 0, Decimal("0.00")),
+        ("2026040308", 1, Decimal("20.00"))]
 
 
 def test_one_day_request_failures(recharge):
     parsed, _, prov = recharge
-    day = "20170412"
+    day = "20260402"
     req = rc.valid_recharge(rc.parsed_where(parsed, F.col("request_id").startswith(day)),
                             services=[rc.REQUEST_SERVICE]).withColumn("day", F.lit(day))
     out = rr.request_failures(rc.with_province(req, prov), by_day=True)
-    assert rows(out) == [(day, "Beijing", 2, 66.67), (day, "未知", 0, 0.0)]
+    assert rows(out) == [(day, "Northfield", 2, 66.67), (day, "未知", 0, 0.0)]
 
 
 def test_rejects_and_reasons(recharge):
@@ -189,8 +190,8 @@ def test_request_failures_job_appends_and_refuses_bad_day(spark, scratch):
     with pytest.raises(ValueError):
         jobs.run_request_failures(spark, log, prov, "", out, rej, "text", "text")
     for _ in range(2):  # running a day again replaces its rows
-        jobs.run_request_failures(spark, log, prov, "20170412", out, rej, "text", "text")
-    assert rows(spark.read.parquet(out).drop("report_day")) == [("20170412", "Beijing", 2, 66.67), ("20170412", "未知", 0, 0.0)]
+        jobs.run_request_failures(spark, log, prov, "20260402", out, rej, "text", "text")
+    assert rows(spark.read.parquet(out).drop("report_day")) == [("20260402", "Northfield", 2, 66.67), ("20260402", "未知", 0, 0.0)]
     assert spark.read.parquet(rej).count() == 2
 
 

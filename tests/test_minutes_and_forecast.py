@@ -41,7 +41,7 @@ def test_stream_emits_what_the_plan_states(spark, sf_small, scratch):
                             delay="10 minutes", trigger=Trigger(available_now=True))
     run_to_end(q)
     got = spark.read.parquet(out)
-    expected = rr.watermarked_minutes(P.measures(spark, sf_small, extra=["timestamp"]),
+    expected = rr.watermarked_minutes(P.measures(spark, sf_small, "timestamp", "request_ms", "paid", "fee"),
                                       delay_ms=600_000, batch_seconds=DAY_S)
     assert sorted(spark_rows(got)) == sorted(spark_rows(expected))
     assert got.count() < P.minute_recharge(spark, sf_small).count()  # some records were late

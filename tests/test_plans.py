@@ -33,6 +33,14 @@ def test_payload_parsed_once(spark, sf_small):
         assert plan(df).count("from_json") == 1
 
 
+def test_only_needed_measures_cross_the_shuffle(spark, sf_small):
+    for df in [P.daily_overview(spark, sf_small), P.daily_province_overview(spark, sf_small),
+               P.all_days_request_failures(spark, sf_small)]:
+        shuffled = [line for line in plan(df).splitlines() if "Exchange hashpartitioning" in line and "offset#" in line]
+        assert len(shuffled) == 1
+        assert not any(name in shuffled[0] for name in ("request_id", "notify_time", "service_name", "province_code"))
+
+
 def test_copies_dropped_by_hash_aggregation(spark, sf_small):
     text = plan(P.parse_recharge_log(spark, sf_small))
     assert "HashAggregate" in text and "SortAggregate" not in text

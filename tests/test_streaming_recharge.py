@@ -3,8 +3,10 @@ cut, continues after a restart, and a replayed batch changes nothing."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from logtally.plans import jobs
 from logtally.plans import recharge as P
 from logtally.plans import recharge_sql as S
 from logtally.plans.folder import read_table
@@ -97,3 +99,17 @@ def test_versions_pruned_only_when_written_here(spark, scratch):
     for v in range(1, 6):
         tables.write_version(df, root, v)
     assert tables.versions(spark, root) == [0, 4, 5]
+
+
+def test_stream_command(spark, sf_small, scratch):
+    """The command needs its arguments, and keeps the same counters as the batch reports."""
+    with pytest.raises(SystemExit):
+        jobs.main(["recharge-stream", "--provinces", "p", "--out", "o", "--checkpoint", "c"])
+    with pytest.raises(SystemExit):
+        jobs.main(["recharge-stream", "--brokers", "b:1", "--saved-offsets", "s", "--provinces", "p", "--out", "o", "--checkpoint", "c"])
+    log, out = os.path.join(scratch, "log"), os.path.join(scratch, "out")
+    read_table(spark, sf_small, "recharge_topic").write.parquet(log)
+    jobs.main(["recharge-stream", "--log", log, "--provinces", os.path.join(sf_small, "province_lines.parquet"),
+               "--saved-offsets", os.path.join(sf_small, "saved_offsets.parquet"),
+               "--out", out, "--checkpoint", os.path.join(scratch, "checkpoint"), "--once"])
+    assert_matches(spark, RS.read_counters(spark, out), sf_small, S.RECHARGE_STREAM_COUNTERS_SQL)

@@ -93,3 +93,19 @@ def test_starting_offsets_seeded_from_saved_table(spark):
     saved = spark.createDataFrame([("recharge", 0, 5), ("recharge", 0, 7), ("adclick", 1, 3)],
                                   "topic string, partid int, offset long")
     assert starting_offsets_json(spark, saved, "recharge", partitions=[0, 1]) == '{"recharge": {"0": 7, "1": -2}}'
+
+
+def test_frequent_words_of_a_stream(spark, sf_small, scratch):
+    """With few counters, over several batches and a restart, estimates stay within the promised bounds."""
+    staged, out, ckpt = (os.path.join(scratch, x) for x in ("staged", "out", "ckpt"))
+    _split_lines(spark, sf_small, staged, 3)
+    lines = spark.readStream.schema(read_table(spark, sf_small, "word_lines").schema).option("maxFilesPerTrigger", "1").parquet(staged)
+    assert words_stream.read_heavy_hitters(spark, out).count() == 0
+    for _ in range(2):
+        run_to_end(words_stream.start_heavy_hitters(lines, out, ckpt, Trigger(available_now=True), slack=0.02))
+    counts = dict(spark_rows(W.running_word_totals(spark, sf_small)))
+    n = sum(counts.values())
+    found = dict(spark_rows(words_stream.read_heavy_hitters(spark, out, share=0.05, slack=0.02)))
+    assert {w for w, c in counts.items() if c >= 0.05 * n} <= set(found)
+    assert all(counts[w] >= 0.03 * n and counts[w] - 0.01 * n <= c <= counts[w] for w, c in found.items())
+    assert tables.read_version(spark, out).count() <= 101
