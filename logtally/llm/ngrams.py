@@ -196,10 +196,12 @@ def score_texts(docs: DataFrame, learn_from: str = "learn", key: str = "doc_id",
         known[x["level"]][x["pos"]] = x["n"]
 
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by([("level", "ascending"), ("bucket", "ascending")])
+        # sorted in numpy: Arrow's own sort starts threads, which a forked worker may wait for without end
+        order = np.lexsort((answers["bucket"].to_numpy(), answers["level"].to_numpy()))
+        totals, widths = answers["totals"], answers["width"].to_numpy()
         row = own.to_pylist()[0]
         run = Run(row)
-        whole = np.concatenate([np.frombuffer(x.as_buffer(), f"u{w}").astype(np.int64) for x, w in zip(answers["totals"], answers["width"].to_pylist(), strict=True)])
+        whole = np.concatenate([np.frombuffer(totals[int(i)].as_buffer(), f"u{widths[i]}").astype(np.int64) for i in order])
         return score_run(run, row, whole[: len(run.words)], whole[len(run.words) :], known)
 
     runs.groupBy("run").cogroup(totals.drop("counts").groupBy("run")).applyInArrow(score, SCORED).write.parquet(f"{folder}/scored")
