@@ -135,10 +135,11 @@ def clicks_without_blacklisted(clicks: DataFrame, max_clicks: int = 20) -> DataF
     Clicks are first reduced to one row per (date, user, province, city, ad);
     the per-user test then runs over those few rows per user (bounded by the
     number of places and ads, not by how much the user clicked), so neither a
-    join against the blacklist nor a raw-click shuffle by user is needed.
+    join against the blacklist nor a raw-click shuffle by user is needed. Both
+    windows share one partitioning of them by date and user.
     """
     per = clicks.groupBy("date", "user_id", "province", "city", "ad").agg(
-        F.count(F.lit(1)).alias("_n"))
+        F.count(F.lit(1)).alias("_n")).repartition("date", "user_id")
     by_ad = Window.partitionBy("date", "user_id", "ad")
     by_user = Window.partitionBy("date", "user_id")
     flagged = (per.withColumn("_ad_total", F.sum("_n").over(by_ad))

@@ -49,6 +49,7 @@ def test_copies_dropped_by_hash_aggregation(spark, sf_small):
 def test_blacklist_and_running_totals_work_on_preaggregated_rows(spark, sf_small):
     text = plan(C.ad_clicks_without_blacklisted(spark, sf_small))
     assert "Join" not in text
+    assert text.count("Exchange") == 4  # copies, clicks per user and place, both windows, totals
     text = plan(W.running_total_per_record(spark, sf_small))
     assert "Window" in text
 
