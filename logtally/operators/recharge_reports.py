@@ -21,9 +21,9 @@ def _money_sum(c: str = "fee"):
     return F.sum(c).cast(MONEY)
 
 
-def daily_overview(m: DataFrame) -> DataFrame:
-    """Per request day: orders, money, successes and total latency (ms)."""
-    return m.groupBy("day").agg(
+def daily_overview(m: DataFrame, *keys: str) -> DataFrame:
+    """Per request day, or other keys: orders, money, successes and total latency (ms)."""
+    return m.groupBy(*(keys or ("day",))).agg(
         F.count(F.lit(1)).alias("total"),
         _money_sum().alias("money"),
         F.sum("success").cast("bigint").alias("success"),

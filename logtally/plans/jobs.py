@@ -9,6 +9,8 @@ Run from the command line, for example::
     python -m logtally.plans.jobs apply-orders --log ORDERS --table ORDER_TABLE --version 7
     python -m logtally.plans.jobs recharge-stream --brokers HOST:9092 --provinces PROV \\
         --out REPORTS --checkpoint CHECKPOINT
+    python -m logtally.plans.jobs recharge-revisions --log LOG --out ARRIVALS \\
+        --checkpoint CHECKPOINT --sql-url jdbc:mysql://db/reports
 
 ``--log`` is a topic archive (Parquet with the consumer's columns) or, with
 ``--log-format text``, a JSON-lines text log; ``--provinces`` is a Parquet
@@ -34,7 +36,7 @@ from logtally.schemas import PROVINCE_LINES
 from logtally.sinks import tables
 from logtally.sources.lines import numbered_lines, read_log_lines
 from logtally.sources.topics import read_topic_archive, starting_offsets_json, stream_live_topic, stream_topic_archive
-from logtally.streaming import recharge_stream
+from logtally.streaming import recharge_stream, revisions
 from logtally.streaming.common import ALL_TIME, Trigger, run_to_end
 
 
@@ -162,6 +164,15 @@ def stream_recharge(spark: SparkSession, args: argparse.Namespace) -> None:
         dedup_delay=None if args.brokers else ALL_TIME, sql=sql))
 
 
+def stream_revisions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep revised day reports in a SQL table until stopped, or with ``--once`` until caught up."""
+    records = (stream_live_topic(spark, args.brokers, recharge_stream.TOPIC) if args.brokers
+               else stream_topic_archive(spark, args.log))
+    run_to_end(revisions.start(
+        records, args.out, args.checkpoint, Trigger(available_now=True) if args.once else Trigger(interval=args.interval),
+        None if args.brokers else ALL_TIME, args.sql_url, {"driver": args.sql_driver} if args.sql_driver else None))
+
+
 def _file_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
@@ -208,6 +219,16 @@ def main(argv: list[str] | None = None) -> int:
     rs.add_argument("--once", action="store_true", help="stop when all present records are read")
     rs.add_argument("--sql-url", help="JDBC address of a database that also takes the per-batch logs")
     rs.add_argument("--sql-driver", help="JDBC driver class")
+    rv = sub.add_parser("recharge-revisions", help="keep day reports in a SQL table, revised when late records arrive")
+    source = rv.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", help="bootstrap servers of the live topic")
+    source.add_argument("--log", help="folder of a topic archive; files added later join the stream")
+    rv.add_argument("--out", required=True)
+    rv.add_argument("--checkpoint", required=True)
+    rv.add_argument("--interval", default="5 minutes", help="time between batches")
+    rv.add_argument("--once", action="store_true", help="stop when all present records are read")
+    rv.add_argument("--sql-url", required=True, help="JDBC address of the database")
+    rv.add_argument("--sql-driver", help="JDBC driver class")
     args = ap.parse_args(argv)
     if args.job == "recharge-stream" and args.brokers and args.saved_offsets and not args.partitions:
         ap.error("--saved-offsets of a live topic needs --partitions")
@@ -222,6 +243,8 @@ def main(argv: list[str] | None = None) -> int:
         quarantine_clicks(read_topic_archive(spark, args.log), args.out, args.rejects, args.batch or _file_name(args.log))
     elif args.job == "recharge-stream":
         stream_recharge(spark, args)
+    elif args.job == "recharge-revisions":
+        stream_revisions(spark, args)
     else:
         apply_orders(spark, read_topic_archive(spark, args.log), args.table, args.version, args.rejects)
     return 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.operators import outages
 from logtally.operators import recharge as rc
 from logtally.operators import recharge_reports as rr
 from logtally.operators.dimension import province_names
@@ -161,6 +162,13 @@ def daily_overview_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "timestamp", "partition", "offset", "day", "fee", "success", "latency_ms")))
 
 
+def province_outages(spark: SparkSession, data_dir: str, min_failures: int = 3) -> DataFrame:
+    """Stretches of at least ``min_failures`` notifications of a province that all failed, with start and recovery."""
+    m = rc.notification_measures(_valid(spark, data_dir, rc.NOTIFY_SERVICE))
+    requests = rr.first_per_request(m.select("request_id", "timestamp", "partition", "offset", "province_code", "success"))
+    return outages.province_outages(rc.with_province(requests, provinces(spark, data_dir)), min_failures)
+
+
 def watermarked_minute_recharge(spark: SparkSession, data_dir: str, delay_ms: int = 600_000,
                                 batch_seconds: int = 300) -> DataFrame:
     """Per-minute paid orders and money as a stream with a ``delay_ms``

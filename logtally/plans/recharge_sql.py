@@ -173,6 +173,29 @@ FROM (SELECT DISTINCT ON (request_id) * FROM meas
       ORDER BY request_id, "timestamp", "partition", "offset")
 GROUP BY day""")
 
+PROVINCE_OUTAGES_SQL = _with(""", requests AS (
+  SELECT DISTINCT ON (request_id) province, request_id, req_ms, success FROM meas
+  ORDER BY request_id, "timestamp", "partition", "offset"
+), placed AS (
+  SELECT *, sum(success) OVER (PARTITION BY province ORDER BY request_id ROWS UNBOUNDED PRECEDING) AS run,
+         lead(success) OVER (PARTITION BY province ORDER BY request_id) AS next_success,
+         lead(req_ms) OVER (PARTITION BY province ORDER BY request_id) AS next_ms
+  FROM requests
+)
+SELECT province, min(request_id) AS first_request_id, make_timestamp(min(req_ms) * 1000) AS started_at,
+       make_timestamp(max(req_ms) * 1000) AS last_failed_at,
+       make_timestamp(max(next_ms) FILTER (WHERE next_success = 1) * 1000) AS recovered_at,
+       count(*)::BIGINT AS failures
+FROM placed WHERE success = 0 GROUP BY province, run HAVING count(*) >= 3""")
+
+REPORT_REVISIONS_SQL = _with(""", arrived AS (
+  SELECT day, DATE '1970-01-01' + CAST(epoch_us("timestamp") // 86400000000 AS INTEGER) AS as_of, fee, success, latency_ms FROM meas
+)
+SELECT r.day, r.as_of, count(*)::BIGINT AS total, sum(a.fee)::DECIMAL(18,2) AS money,
+       sum(a.success)::BIGINT AS success, sum(a.latency_ms)::BIGINT AS time_ms
+FROM (SELECT DISTINCT day, as_of FROM arrived) r JOIN arrived a ON a.day = r.day AND a.as_of <= r.as_of
+GROUP BY r.day, r.as_of""")
+
 UNKNOWN_PROVINCE_CODES_SQL = _with("""
 SELECT v.pc AS province_code, count(*)::BIGINT AS records
 FROM valid v

@@ -1,4 +1,4 @@
-"""Run the streaming top-up job over an archived recharge topic."""
+"""Run the streaming top-up jobs over an archived recharge topic."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from logtally.plans.recharge import provinces
 from logtally.session import run_folder
 from logtally.schemas import TOPIC_RECORD
 from logtally.sources.stored import stream_table
-from logtally.streaming import recharge_stream
+from logtally.streaming import recharge_stream, revisions
 from logtally.streaming.common import Trigger, run_to_end
 
 
@@ -26,3 +26,11 @@ def recharge_stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/out", f"{work}/checkpoint", Trigger(available_now=True))
     run_to_end(query)
     return recharge_stream.read_counters(spark, f"{work}/out")
+
+
+def recharge_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's top-up report as known at the end of every date on which records of that day arrived."""
+    work = run_folder(spark, "recharge_report_revisions")
+    records = stream_table(spark, table_path(data_dir, "recharge_topic"), TOPIC_RECORD)
+    run_to_end(revisions.start(records, f"{work}/out", f"{work}/checkpoint", Trigger(available_now=True)))
+    return revisions.read_revisions(spark, f"{work}/out")

@@ -8,6 +8,7 @@ import pytest
 
 from logtally.operators import clicks as ck
 from logtally.operators import words as wd
+from logtally.operators.outages import province_outages
 from logtally.plans import recharge as P
 from logtally.plans import topics as T
 from logtally.schemas import TOPIC_RECORD
@@ -61,6 +62,20 @@ def test_unknown_province_codes(spark, folder):
     assert rows(P.unknown_province_codes(spark, folder)) == [("777", 2)]
 
 
+def test_outages_cross_hours_and_end_with_a_success(spark):
+    """Runs of A: three failures over two hours, two too few, four within one hour with no later row; B never fails thrice."""
+    clocks = [("A", "0850", 1), ("A", "0858", 0), ("A", "0859", 0), ("A", "1001", 0), ("A", "1002", 1), ("A", "1003", 0),
+              ("A", "1004", 0), ("A", "1005", 1), ("A", "1106", 0), ("A", "1107", 0), ("A", "1108", 0), ("A", "1109", 0),
+              ("B", "0900", 0), ("B", "0901", 0), ("B", "0902", 1), ("B", "0903", 0)]
+    notifications = spark.createDataFrame([(p, f"20260402{c}00000x", s) for p, c, s in clocks],
+                                          "province string, request_id string, success int")
+    found = province_outages(notifications).selectExpr(
+        "province", "first_request_id", "unix_seconds(started_at)", "unix_seconds(last_failed_at)", "unix_seconds(recovered_at)", "failures")
+    assert rows(found) == [
+        ("A", "20260402085800000x", *(int(at(2, *c).timestamp()) for c in ((8, 58), (10, 1), (10, 2))), 3),
+        ("A", "20260402110600000x", *(int(at(2, *c).timestamp()) for c in ((11, 6), (11, 9))), None, 4)]
+
+
 def test_late_records(spark, folder):
     assert rows(P.late_recharge_records(spark, folder)) == [("20260402", 3, 1, 6_060_000), ("20260403", 1, 0, 5_000)]
 

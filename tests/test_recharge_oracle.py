@@ -25,6 +25,7 @@ CASES = [
     ("late_recharge_records", S.LATE_RECHARGE_RECORDS_SQL),
     ("sliding_recharge_money", S.SLIDING_RECHARGE_MONEY_SQL),
     ("daily_overview_dedup", S.DAILY_OVERVIEW_DEDUP_SQL),
+    ("province_outages", S.PROVINCE_OUTAGES_SQL),
     ("unknown_province_codes", S.UNKNOWN_PROVINCE_CODES_SQL),
     ("duplicate_request_ids", S.DUPLICATE_REQUEST_IDS_SQL),
 ]

@@ -14,6 +14,7 @@ from logtally.plans.recharge_stream import recharge_stream_reports
 from logtally.sinks import tables
 from logtally.sources.topics import stream_topic_archive
 from logtally.streaming import recharge_stream as RS
+from logtally.streaming import revisions
 from logtally.streaming.common import Trigger, run_to_end
 from tests.oracle import assert_matches, spark_rows
 
@@ -101,6 +102,22 @@ def test_versions_pruned_only_when_written_here(spark, scratch):
     assert tables.versions(spark, root) == [0, 4, 5]
 
 
+def test_revisions_of_a_split_stream(spark, sf_small, scratch, monkeypatch):
+    """Copies lie in another file than their record; a restart goes on, and a SQL table gets every batch once."""
+    sent = {}
+    monkeypatch.setattr(revisions, "jdbc_replace_batch", lambda df, url, table, batch, properties: sent.update({batch: df.collect()}))
+    log, topic = os.path.join(scratch, "log"), read_table(spark, sf_small, "recharge_topic")
+    command = ["recharge-revisions", "--log", log, "--out", os.path.join(scratch, "out"), "--checkpoint", os.path.join(scratch, "checkpoint"), "--once"]
+    with pytest.raises(SystemExit):
+        jobs.main(command)
+    for part in (topic.distinct().where("offset % 3 = 0"), topic.distinct().where("offset % 3 > 0"), topic):
+        part.coalesce(1).write.mode("append").parquet(log)
+        jobs.main([*command, "--sql-url", "jdbc:none"])
+    assert_matches(spark, revisions.read_revisions(spark, os.path.join(scratch, "out")), sf_small, S.REPORT_REVISIONS_SQL)
+    arrivals = spark.createDataFrame([r for rows in sent.values() for r in rows], revisions.ARRIVALS)
+    assert_matches(spark, revisions.report_revisions(arrivals), sf_small, S.REPORT_REVISIONS_SQL)
+
+
 def test_stream_command(spark, sf_small, scratch):
     """The command needs its arguments, and keeps the same counters as the batch reports."""
     with pytest.raises(SystemExit):
