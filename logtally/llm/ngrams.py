@@ -42,6 +42,21 @@ SCORED = (
     "history array<long>, occurrences array<long>, discounted array<double>, covered array<double>")
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """An array's bytes with the first byte of every value first, then all second ones, and so on.
+
+    Leading bytes of sorted hashes and of small numbers are mostly alike, so
+    stored and shuffled tables compress far better this way.
+    """
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes | pa.Buffer, kind: np.dtype | type | str) -> np.ndarray:
+    """The array that to_planes was given."""
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def discounts(frequencies: np.ndarray) -> np.ndarray:
     """Factor for counts 0 to RELIABLE from the number of keys that occur 1, 2, ... times.
 
@@ -72,7 +87,7 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 pa.array([run], pa.int64()), pa.array([batch.column(0).slice(at, len(part)).to_pylist()], pa.list_(pa.int64())),
                 pa.array([batch.column(1).slice(at, len(part)).to_pylist()], pa.list_(pa.bool_())),
-                *(pa.array([x.tobytes()], pa.binary()) for x in (ends.astype(np.int64), words, tokens.astype(np.int32)))], names=[x.split()[0] for x in RUNS.split(", ")])
+                *(pa.array([to_planes(x)], pa.binary()) for x in (ends.astype(np.int64), words, tokens.astype(np.int32)))], names=[x.split()[0] for x in RUNS.split(", ")])
             at += len(part)
             run += 1
 
@@ -81,8 +96,8 @@ class Run:
     """A run's words, and its distinct pairs in order of their hash."""
 
     def __init__(self, row: dict):
-        self.ends = np.frombuffer(row["ends"], np.int64)
-        self.words, self.tokens = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.int32)
+        self.ends = from_planes(row["ends"], np.int64)
+        self.words, self.tokens = from_planes(row["words"], np.uint64), from_planes(row["tokens"], np.int32)
         self.text = np.repeat(np.arange(len(self.ends)), np.diff(self.ends, prepend=0))
         self.held = np.array([bool(x) for x in row["held"]])
         self.trains = ~self.held[self.text]
@@ -104,8 +119,8 @@ def add_up(group: pa.Table) -> pa.Table:
     A total is doubled, and odd for the first run that has the key. The first row
     also tells all occurrences, the number of keys, and how many occur 1, 2, ... times.
     """
-    keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["keys"]]
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in group["counts"]])
+    keys = [from_planes(x.as_buffer(), np.uint64) for x in group["keys"]]
+    counts = np.concatenate([from_planes(x.as_buffer(), np.int32) for x in group["counts"]])
     _, first, key = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     total = np.bincount(key, counts, len(first)).astype(np.int64)
     back = 2 * total[key]
@@ -114,7 +129,7 @@ def add_up(group: pa.Table) -> pa.Table:
     # as few bytes a number as the part's largest needs
     parts = [x.astype(np.min_scalar_type(x.max(initial=0))) for x in np.split(back, np.cumsum([len(x) for x in keys])[:-1])]
     return pa.table({
-        "run": group["run"], "level": group["level"], "bucket": group["bucket"], "width": pa.array([x.itemsize for x in parts], pa.int32()), "totals": pa.array([x.tobytes() for x in parts], pa.binary()),
+        "run": group["run"], "level": group["level"], "bucket": group["bucket"], "width": pa.array([x.itemsize for x in parts], pa.int32()), "totals": pa.array([to_planes(x) for x in parts], pa.binary()),
         "counts": pa.array([known] + [None] * (len(parts) - 1), pa.list_(pa.int64()))})
 
 
@@ -184,7 +199,7 @@ def score_texts(docs: DataFrame, learn_from: str = "learn", key: str = "doc_id",
                     parts = [(i, a, b) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
                     yield pa.RecordBatch.from_arrays([
                         pa.array([row["run"]] * len(parts), pa.int64()), pa.array([level] * len(parts), pa.int32()), pa.array([i for i, _, _ in parts], pa.int32()),
-                        pa.array([keys[a:b].tobytes() for _, a, b in parts], pa.binary()), pa.array([count[a:b].astype(np.int32).tobytes() for _, a, b in parts], pa.binary()),
+                        pa.array([to_planes(keys[a:b]) for _, a, b in parts], pa.binary()), pa.array([to_planes(count[a:b].astype(np.int32)) for _, a, b in parts], pa.binary()),
                     ], names=["run", "level", "bucket", "keys", "counts"])
 
     sent = runs.mapInArrow(keys_of, "run long, level int, bucket int, keys binary, counts binary")
@@ -201,7 +216,7 @@ def score_texts(docs: DataFrame, learn_from: str = "learn", key: str = "doc_id",
         totals, widths = answers["totals"], answers["width"].to_numpy()
         row = own.to_pylist()[0]
         run = Run(row)
-        whole = np.concatenate([np.frombuffer(totals[int(i)].as_buffer(), f"u{widths[i]}").astype(np.int64) for i in order])
+        whole = np.concatenate([from_planes(totals[int(i)].as_buffer(), f"u{widths[i]}").astype(np.int64) for i in order])
         return score_run(run, row, whole[: len(run.words)], whole[len(run.words) :], known)
 
     runs.groupBy("run").cogroup(totals.drop("counts").groupBy("run")).applyInArrow(score, SCORED).write.parquet(f"{folder}/scored")
