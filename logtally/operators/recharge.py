@@ -47,7 +47,7 @@ def parse_recharge_records(records: DataFrame, value_col: str = "value") -> Data
     """Parse every record; keep position, broker time, typed fields and a reason.
 
     Output columns: the input columns except the payload, plus ``raw`` (the
-    payload text, for quarantine), service_name, result, charge_fee,
+    payload text of records to quarantine), service_name, result, charge_fee,
     request_id, notify_time, province_code, request_ms, notify_ms and
     ``reason`` (null for valid records). No record is dropped.
 
@@ -117,7 +117,8 @@ def parse_recharge_records(records: DataFrame, value_col: str = "value") -> Data
         .when(success & notification & F.col("notify_ms").isNull(), F.lit("bad_notify_time"))
     )
     return stage3.select(
-        *keep, "raw", "service_name", "result",
+        # only the quarantine keeps payloads: persisted valid records stay narrow
+        *keep, F.when(reason.isNotNull(), F.col("raw")).alias("raw"), "service_name", "result",
         F.when(success, F.col("_fee")).alias("charge_fee"),
         "request_id", "notify_time", "province_code", "request_ms", "notify_ms",
         reason.alias("reason"),

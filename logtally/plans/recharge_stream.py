@@ -8,7 +8,7 @@ from logtally.plans.folder import read_table, table_path
 from logtally.plans.recharge import provinces
 from logtally.session import run_folder
 from logtally.schemas import TOPIC_RECORD
-from logtally.sources.stored import stream_table
+from logtally.sources.stored import FILES_PER_TRIGGER, stream_table
 from logtally.streaming import recharge_stream, revisions
 from logtally.streaming.common import Trigger, run_to_end
 
@@ -20,7 +20,7 @@ def recharge_stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     Outputs and the checkpoint go to a fresh folder under the shared root.
     """
     work = run_folder(spark, "recharge_stream_reports")
-    records = stream_table(spark, table_path(data_dir, "recharge_topic"), TOPIC_RECORD)
+    records = stream_table(spark, table_path(data_dir, "recharge_topic"), TOPIC_RECORD, FILES_PER_TRIGGER)
     query = recharge_stream.start(
         spark, records, provinces(spark, data_dir), read_table(spark, data_dir, "saved_offsets"),
         f"{work}/out", f"{work}/checkpoint", Trigger(available_now=True))
@@ -31,6 +31,6 @@ def recharge_stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def recharge_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's top-up report as known at the end of every date on which records of that day arrived."""
     work = run_folder(spark, "recharge_report_revisions")
-    records = stream_table(spark, table_path(data_dir, "recharge_topic"), TOPIC_RECORD)
+    records = stream_table(spark, table_path(data_dir, "recharge_topic"), TOPIC_RECORD, FILES_PER_TRIGGER)
     run_to_end(revisions.start(records, f"{work}/out", f"{work}/checkpoint", Trigger(available_now=True)))
     return revisions.read_revisions(spark, f"{work}/out")

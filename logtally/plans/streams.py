@@ -18,7 +18,7 @@ from logtally.schemas import QUEUED_NUMBERS, TOPIC_RECORD, WORD_LINES
 from logtally.session import run_folder
 from logtally.sinks import tables
 from logtally.sources import replay
-from logtally.sources.stored import stream_table
+from logtally.sources.stored import FILES_PER_TRIGGER, stream_table
 from logtally.streaming import batches, clicks_stream, words_stream
 from logtally.streaming.common import Trigger, run_to_end
 
@@ -72,7 +72,7 @@ def running_total_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_click_running_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running clicks per date, province, city and ad: the final snapshot."""
     work = run_folder(spark, "ad_click_running_snapshot")
-    records = stream_table(spark, table_path(data_dir, "click_topic"), TOPIC_RECORD)
+    records = stream_table(spark, table_path(data_dir, "click_topic"), TOPIC_RECORD, FILES_PER_TRIGGER)
     q = clicks_stream.start(records, f"{work}/out", f"{work}/checkpoint", Trigger(available_now=True))
     run_to_end(q)
     return _last_version(
@@ -85,10 +85,11 @@ def queue_number_count(spark: SparkSession, data_dir: str) -> DataFrame:
     5-second queueing interval (every dataset queued in an interval joins
     that batch, repeats kept, nothing carried over)."""
     work = run_folder(spark, "queue_number_count")
-    queued = (stream_table(spark, table_path(data_dir, "queued_numbers"), QUEUED_NUMBERS)
+    queued = (stream_table(spark, table_path(data_dir, "queued_numbers"), QUEUED_NUMBERS, FILES_PER_TRIGGER)
               .withColumn("batch_start", interval_start("queued_at", 5000)))
     q = batches.start_value_counts(queued, ["batch_start", "value"], f"{work}/out", f"{work}/checkpoint",
                                    Trigger(available_now=True))
     run_to_end(q)
-    return tables.read_batches(spark, f"{work}/out", "batch_start timestamp, value int, count long").select(
-        "batch_start", "value", F.col("count").cast("bigint"))
+    # the datasets of one interval can lie in files that different triggers read
+    counts = tables.read_batches(spark, f"{work}/out", "batch_start timestamp, value int, count long")
+    return counts.groupBy("batch_start", "value").agg(F.sum("count").cast("bigint").alias("count"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+#: Files that one trigger of an archive replay takes, so that a batch stays bounded however long the archive is.
+FILES_PER_TRIGGER = 1000
+
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table as a stream, whether it is one file or a folder of part files."""

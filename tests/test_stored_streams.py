@@ -12,9 +12,11 @@ from logtally.operators import offsets as off
 from logtally.operators import orders as od
 from logtally.operators import recharge as rc
 from logtally.plans import clicks, jobs, recharge, streams, words
+from logtally.plans import recharge_stream as recharge_plans
+from logtally.plans.folder import read_table
 from logtally.plans.recharge_stream import recharge_stream_reports
 from logtally.sinks import tables
-from logtally.streaming import recharge_stream
+from logtally.streaming import recharge_stream, revisions
 
 TOPIC = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp, timestampType int"
 NOON = dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
@@ -45,13 +47,20 @@ def folder(spark, tmp_path_factory):
     return root
 
 
-def test_streams_over_folders_match_batch_reports(spark, folder):
+def test_streams_over_folders_match_batch_reports(spark, folder, monkeypatch):
+    """Every file is a trigger of its own."""
+    for plans in (streams, recharge_plans):
+        monkeypatch.setattr(plans, "FILES_PER_TRIGGER", 1)
     rows = lambda df: sorted(map(tuple, df.collect()))
     assert rows(streams.ad_click_running_snapshot(spark, folder)) == rows(ck.running_clicks(clicks.clicks(spark, folder)))
     assert rows(streams.custom_source_word_count(spark, folder)) == rows(words.socket_word_count(spark, folder))
     totals = {r["key"]: r["value"] for r in recharge_stream_reports(spark, folder).where("field = 'total'").collect()}
     assert totals == {r["day"]: r["total"] for r in recharge.daily_overview(spark, folder).collect()}
-    assert streams.queue_number_count(spark, folder).agg(F.sum("count")).first()[0] == spark.read.parquet(f"{folder}/queued_numbers.parquet").count()
+    assert rows(recharge_plans.recharge_report_revisions(spark, folder)) == rows(
+        revisions.report_revisions(revisions.day_arrivals(read_table(spark, folder, "recharge_topic"))))
+    queued = streams.queue_number_count(spark, folder)
+    assert queued.agg(F.sum("count")).first()[0] == spark.read.parquet(f"{folder}/queued_numbers.parquet").count()
+    assert queued.groupBy("batch_start", "value").count().where("count > 1").isEmpty()
 
 
 def test_copies_in_later_batches_count_once(spark, scratch):
@@ -70,7 +79,7 @@ def test_copies_in_later_batches_count_once(spark, scratch):
 def test_streams_over_empty_tables(spark, folder, scratch):
     for name in ("recharge_topic", "click_topic", "word_lines", "queued_numbers", "province_lines", "saved_offsets"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
-    for job in (recharge_stream_reports, streams.ad_click_running_snapshot, streams.custom_source_word_count, streams.running_word_totals, streams.queue_number_count):
+    for job in (recharge_stream_reports, recharge_plans.recharge_report_revisions, streams.ad_click_running_snapshot, streams.custom_source_word_count, streams.running_word_totals, streams.queue_number_count):
         assert job(spark, scratch).count() == 0
 
 
