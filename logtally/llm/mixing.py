@@ -3,7 +3,8 @@
 Tokens are summed by source, language and topic. Iterative proportional fitting
 rakes these cells in turn to each target marginal, never above the tokens that a
 cell has, and the ratio of raked to present tokens is the probability with which
-each of the cell's documents is drawn.
+each of the cell's documents is drawn. Few cells are raked in memory, many as a
+table, in the same way.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.plans.folder import read_table
+from logtally.session import run_folder
 
 DIMENSIONS = ("source", "lang", "topic")
-OTHER = "other"
-MOST_VALUES = 100
+#: Up to this many cells are raked in the driver's memory.
+LOCAL_CELLS = 200_000
 #: Topic by the first pattern that a text holds.
 TOPIC_PATTERNS = {
     "legal": r"(?i)licen[cs]|copyright",
@@ -56,10 +58,38 @@ def rake(tokens: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], total
     return taken
 
 
-def tempered(tokens: dict[str, float], exponent: float) -> dict[str, float]:
-    """Shares in proportion to tokens ** exponent: below 1, large values lose weight to small ones."""
-    weights = {k: v**exponent for k, v in tokens.items()}
-    return {k: v / max(sum(weights.values()), 1e-12) for k, v in weights.items()}
+def rake_table(cells: DataFrame, total: float, rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
+    """rake() for any number of cells: adds `taken` to rows of `held` tokens with a value and its wanted share per dimension.
+
+    Every step is checkpointed.
+    """
+    held = cells.agg(F.sum("held")).first()[0] or 0.0
+    now = cells.withColumn("taken", F.col("held") * min(1.0, total / max(held, 1.0)))
+    for _ in range(rounds):
+        now = now.withColumn("before", F.col("taken"))
+        for d in DIMENSIONS:
+            sums = now.groupBy(f"__{d}").agg(F.greatest(F.sum("taken"), F.lit(1e-12)).alias("sum"))
+            scaled = F.col("taken") * (F.col(f"goal_{d}") * total / F.col("sum"))
+            now = now.join(sums, f"__{d}").withColumn("taken", F.least("held", scaled)).drop("sum").checkpoint()
+        if (now.agg(F.sum(F.abs(F.col("taken") - F.col("before")))).first()[0] or 0.0) <= tolerance * max(total, 1.0):
+            break
+    return now
+
+
+def _with_goals(cells: DataFrame, targets: dict[str, dict[str, float]], exponent: float) -> DataFrame:
+    """cells with the wanted share of their value in each dimension."""
+    for d in DIMENSIONS:
+        values = cells.groupBy(f"__{d}").agg(F.sum("held").alias("n"))
+        if d in targets:
+            given = {"null" if k is None else f"={k}": float(v) for k, v in targets[d].items()}
+            wanted = cells.sparkSession.createDataFrame(list(given.items()), f"__{d} string, weight double")
+            values = values.join(wanted, f"__{d}", "left").select(f"__{d}", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+        else:
+            # below 1, the exponent moves weight from large values to small ones
+            values = values.select(f"__{d}", F.pow("n", F.lit(float(exponent))).alias("weight"))
+        whole = max(values.agg(F.sum("weight")).first()[0] or 0.0, 1e-12)
+        cells = cells.join(values.select(f"__{d}", (F.col("weight") / whole).alias(f"goal_{d}")), f"__{d}")
+    return cells
 
 
 def _named(column: Column) -> Column:
@@ -71,32 +101,32 @@ def mixing_probabilities(docs: DataFrame, targets: dict[str, dict[str, float]] |
     """doc columns `source`, `lang`, `topic` and `tokens` with the probability to draw each document.
 
     targets: wanted token shares by value for any of the dimensions; without one,
-    its shares are the present ones tempered by exponent. Each dimension tells at
-    most its MOST_VALUES largest values apart and treats the rest as one, so the
-    cells that reach the driver are bounded. share: of all tokens, how many to take.
+    its shares are the present ones tempered by exponent. Every value counts by
+    itself, however many there are. share: of all tokens, how many to take.
     """
+    spark, keys = docs.sparkSession, [f"__{d}" for d in DIMENSIONS]
+    folder = run_folder(spark, "mixing")
     named = docs.withColumns({f"__{d}": _named(F.col(d)) for d in DIMENSIONS})
-    cells = named.groupBy(*[f"__{d}" for d in DIMENSIONS]).agg(F.sum("tokens").alias("tokens")).checkpoint()
-    kept = {d: {r[0]: float(r[1]) for r in cells.groupBy(f"__{d}").agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), f"__{d}").limit(MOST_VALUES).collect()} for d in DIMENSIONS}
-    group = {f"__{d}": F.when(F.col(f"__{d}").isin(list(kept[d])), F.col(f"__{d}")).otherwise(OTHER) for d in DIMENSIONS}
-    rows = cells.withColumns(group).groupBy(*group).agg(F.sum("tokens").alias("tokens")).orderBy(*group).collect()
-    tokens = np.array([float(r["tokens"] or 0) for r in rows])
-    codes, wanted = [], []
-    for d in DIMENSIONS:
-        values, code = np.unique([r[f"__{d}"] for r in rows], return_inverse=True)
-        present = dict(zip(values, np.bincount(code, tokens, len(values)), strict=True)) if len(rows) else {}
-        goal = tempered(present, exponent)
-        if targets and d in targets:
-            given = {"null" if k is None else f"={k}": v for k, v in targets[d].items()}
-            goal = {v: given.get(v, 0.0) for v in present}
-            goal = {k: v / max(sum(goal.values()), 1e-12) for k, v in goal.items()}
-        codes.append(code)
-        wanted.append(np.array([goal[v] for v in values]))
-    taken = rake(tokens, codes, wanted, share * tokens.sum()) if len(rows) else tokens
-    drawn = [(*[r[f"__{d}"] for d in DIMENSIONS], float(t / n) if n else share) for r, t, n in zip(rows, taken, tokens, strict=True)]
-    table = docs.sparkSession.createDataFrame(drawn, ", ".join(f"__{d} string" for d in DIMENSIONS) + ", probability double")
-    # one row per cell, at most (MOST_VALUES + 1) ** 2 times the topics
-    return named.withColumns(group).drop("probability").join(F.broadcast(table), list(group), "left").drop(*group)
+    columns = ", ".join(f"{k} string" for k in keys)
+    named.groupBy(*keys).agg(F.coalesce(F.sum("tokens"), F.lit(0)).cast("double").alias("held")).write.parquet(f"{folder}/cells")
+    cells = spark.read.schema(f"{columns}, held double").parquet(f"{folder}/cells")
+    count, held = cells.agg(F.count("*"), F.coalesce(F.sum("held"), F.lit(0.0))).first()
+    cells = _with_goals(cells, targets or {}, exponent)
+    if count > LOCAL_CELLS:
+        drawn = rake_table(cells, share * held).select(*keys, F.when(F.col("held") > 0, F.col("taken") / F.col("held")).otherwise(share).alias("probability"))
+    else:
+        rows = sorted(cells.collect(), key=lambda r: [r[k] for k in keys])
+        tokens, codes, wanted = np.array([r["held"] for r in rows]), [], []
+        for d in DIMENSIONS:
+            _, first, code = np.unique(np.array([r[f"__{d}"] for r in rows], dtype=object), return_index=True, return_inverse=True)
+            codes.append(code)
+            wanted.append(np.array([rows[i][f"goal_{d}"] for i in first]))
+        taken = rake(tokens, codes, wanted, share * held) if rows else tokens
+        drawn = spark.createDataFrame([(*[r[k] for k in keys], float(t / n) if n else float(share)) for r, t, n in zip(rows, taken, tokens, strict=True)], f"{columns}, probability double")
+    # read from files, so that Spark knows the table's size and broadcasts it only if it is small
+    drawn.write.parquet(f"{folder}/drawn")
+    table = spark.read.schema(f"{columns}, probability double").parquet(f"{folder}/drawn")
+    return named.drop("probability").join(table, keys, "left").drop(*keys)
 
 
 def draw(key: str = "doc_id", seed: int = 1) -> Column:

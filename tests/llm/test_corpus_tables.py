@@ -84,6 +84,19 @@ def test_mixture_draws_the_wanted_shares(spark):
     assert mixing.mixing_probabilities(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("local", [0, 200_000])
+def test_mixture_tells_all_sources_apart(spark, monkeypatch, local):
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", local)
+    sizes = {f"s{i}": 1000 // (i + 1) + 1 for i in range(150)}
+    docs = spark.createDataFrame([(k, "aa", "general", n) for k, n in sizes.items()], "source string, lang string, topic string, tokens long")
+    found = {r["source"]: r["probability"] for r in mixing.mixing_probabilities(docs, share=0.2).collect()}
+    weights = {k: n**0.7 for k, n in sizes.items()}
+    total = 0.2 * sum(sizes.values())
+    assert found == pytest.approx({k: total * w / sum(weights.values()) / sizes[k] for k, w in weights.items()})
+    wanted = mixing.mixing_probabilities(docs, targets={"source": {"s149": 1.0}}, share=0.001).collect()
+    assert {r["source"]: r["probability"] for r in wanted if r["probability"]} == pytest.approx({"s149": 0.001 * sum(sizes.values()) / sizes["s149"]})
+
+
 def test_packing_keeps_every_id_once(spark):
     from tokenizers import Tokenizer
 
