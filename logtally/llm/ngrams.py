@@ -38,7 +38,7 @@ LEAST_DISCOUNT = 0.01
 RUNS = "run long, ids array<long>, held array<boolean>, ends binary, words binary, tokens binary"
 TOTALS = "run long, level int, bucket int, width int, totals binary, counts array<long>"
 SCORED = (
-    "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
+    "run long, place int, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
     "history array<long>, occurrences array<long>, discounted array<double>, covered array<double>")
 
 
@@ -158,19 +158,20 @@ def score_run(run: Run, row: dict, words: np.ndarray, pairs: np.ndarray, known:
     # each pair adds to the weight of its history once, in the first run that has it
     owned = np.flatnonzero((pairs & 1 == 1) & (seen > 0))
     of, word = history[run.first[owned]], run.tokens[run.first[owned]]
-    mass, covered = np.bincount(of, after[owned], len(run.words)), np.bincount(of, share[word], len(run.words))
+    # of no values, bincount returns integers
+    mass, covered = (np.bincount(of, x, len(run.words)).astype(float) for x in (after[owned], share[word]))
     used = np.flatnonzero(mass)
     asked = run.words[history[weighted]].view(np.int64)
     borders = np.searchsorted(run.text[weighted], np.arange(texts + 1))
     nothing = pa.nulls(texts)
     docs = pa.table({
-        "row": (row["run"] << 20) + np.arange(texts), "doc_id": pa.array(row["ids"], pa.int64()), "held_out": pa.array(run.held), "n_tokens": np.diff(run.ends, prepend=0),
+        "run": np.full(texts, row["run"], np.int64), "place": np.arange(texts, dtype=np.int32), "doc_id": pa.array(row["ids"], pa.int64()), "held_out": pa.array(run.held), "n_tokens": np.diff(run.ends, prepend=0),
         "n_known": sums(count[run.tokens] > 0).astype(np.int64), "base_score": sums(base[run.tokens]), "score": sums(log),
         "history": pa.ListArray.from_arrays(borders.astype(np.int32), asked), "occurrences": nothing.cast(pa.list_(pa.int64())),
         "discounted": nothing.cast(pa.list_(pa.float64())), "covered": nothing.cast(pa.list_(pa.float64()))})
     one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x))
     weights = pa.table({
-        **{x: pa.nulls(1, docs.schema.field(x).type) for x in docs.column_names[:7]},
+        **{x: pa.nulls(1, docs.schema.field(x).type) for x in docs.column_names[:8]},
         "history": one(run.words[used].view(np.int64)), "occurrences": one(count[used]), "discounted": one(mass[used]), "covered": one(covered[used])})
     return pa.concat_tables([docs, weights])
 
@@ -221,13 +222,13 @@ def score_texts(docs: DataFrame, learn_from: str = "learn", key: str = "doc_id",
 
     runs.groupBy("run").cogroup(totals.drop("counts").groupBy("run")).applyInArrow(score, SCORED).write.parquet(f"{folder}/scored")
     scored = spark.read.schema(SCORED).parquet(f"{folder}/scored")
-    weights = scored.where("row is null").select(F.explode(F.arrays_zip("history", "occurrences", "discounted", "covered")).alias("x")).select("x.*")
+    weights = scored.where("run is null").select(F.explode(F.arrays_zip("history", "occurrences", "discounted", "covered")).alias("x")).select("x.*")
     weights = weights.groupBy("history").agg(F.max("occurrences").alias("n"), F.sum("discounted").alias("mass"), F.sum("covered").alias("covered"))
     weights = weights.select("history", F.log10((1 - F.col("mass") / F.col("n")) / (1 - F.col("covered"))).alias("weight"))
-    texts = scored.where("row is not null")
-    asked = texts.select("row", F.explode("history").alias("history")).groupBy("row", "history").agg(F.count("*").alias("times"))
-    extra = asked.join(weights, "history").groupBy("row").agg(F.sum(F.col("times") * F.col("weight")).alias("extra"))
-    return texts.join(extra, "row", "left").select(
+    texts = scored.where("run is not null")
+    asked = texts.select("run", "place", F.explode("history").alias("history")).groupBy("run", "place", "history").agg(F.count("*").alias("times"))
+    extra = asked.join(weights, "history").groupBy("run", "place").agg(F.sum(F.col("times") * F.col("weight")).alias("extra"))
+    return texts.join(extra, ["run", "place"], "left").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(known[1][0])).cast("long").alias("train_tokens"), "base_score", (F.col("score") + F.coalesce("extra", F.lit(0.0))).alias("score"))
 
 

@@ -121,5 +121,19 @@ def test_bigram_scores_match_plain_counts(spark, monkeypatch, run_bytes):
         assert found[i]["n_known"] == sum(w in words for w in tokens)
 
 
+def test_texts_of_late_partitions_are_numbered(monkeypatch):
+    class Late:
+        get = classmethod(lambda cls: cls())
+        partitionId = lambda self: 2**31 - 1
+
+    monkeypatch.setattr(ngrams, "TaskContext", Late)
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([True, True]), pa.array(["a b", "b"])], names=["doc_id", "held_out", "text"])
+    row = next(ngrams.number_words(iter([batch]))).to_pylist()[0]
+    run = ngrams.Run(row)
+    known = {level: np.zeros(ngrams.RELIABLE + 3, dtype=np.int64) for level in (1, 2)}
+    scored = ngrams.score_run(run, row, np.zeros(len(run.words), np.int64), np.zeros(len(run.pairs), np.int64), known).to_pylist()
+    assert [(x["run"], x["place"], x["doc_id"]) for x in scored] == [(2**31 - 1 << 32, 0, 1), (2**31 - 1 << 32, 1, 2), (None, None, None)]
+
+
 def test_bigram_scores_of_no_rows(spark):
     assert ngrams.score_texts(spark.createDataFrame([], "doc_id long, text string, learn boolean")).count() == 0
