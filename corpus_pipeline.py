@@ -14,16 +14,16 @@ from logtally.llm import language, mixing, neardup, packing, quality
 from logtally.plans.folder import read_table
 from logtally.session import run_folder
 
-LEAST_LANGUAGE_SCORE = 0.5
+LEAST_LANGUAGE_CERTAINTY = 0.5
 LEAST_GOOD_PROBABILITY = 0.5
 TOKEN_SHARE = 0.7
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and those of which no known language holds the most words clearly."""
+    """Drop texts without letters and those whose words cannot be told to be of known languages. Texts may mix languages."""
     model = language.fit_language_model(language.sample_passages(docs))
     labelled = language.add_language(docs, model)
-    return labelled.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    return labelled.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_certainty") >= LEAST_LANGUAGE_CERTAINTY)).select(docs.columns)
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -189,14 +189,17 @@ def sample_passages(labelled: DataFrame, text: str = "text", language: str = "la
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """struct(language, score, words): the language most words are in, and its mean probability over them.
+    """struct(language, score, certainty, words): the language most words are in, and its mean probability over them.
 
-    The language is `und` with score 0 if the text is null or holds no letter, or if the model knows no language.
+    certainty: the mean over words of the probability of each word's own likeliest
+    language, which is high for clear texts in several languages too. The language
+    is `und` with score and certainty 0 if the text is null or holds no letter, or if the model knows no language.
     """
+    unknown = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"), F.lit(0.0).alias("certainty"), F.lit(0).cast("long").alias("words"))
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("words"))
+        return unknown
 
-    @F.arrow_udf("language string, score double, words long")
+    @F.arrow_udf("language string, score double, certainty double, words long")
     def predict(texts: pa.Array) -> pa.Array:
         parts, names = [], np.array(model.languages, dtype=object)
         for part in text_slices(texts):
@@ -205,17 +208,19 @@ def language_of(text: Column, model: LanguageModel) -> Column:
             mean = (sums[words[1:]] - sums[words[:-1]]) / np.maximum(1, np.diff(words))[:, None]
             best = mean.argmax(axis=1)
             score = np.clip(mean[np.arange(len(best)), best], 0, 1)
-            parts.append(pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), pa.array(np.diff(words))], ["language", "score", "words"]))
+            clear = np.concatenate([[0.0], np.cumsum(marginal.max(axis=1), dtype=np.float64)])
+            certainty = np.clip((clear[words[1:]] - clear[words[:-1]]) / np.maximum(1, np.diff(words)), 0, 1)
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(names[best], pa.string()), pa.array(score), pa.array(certainty), pa.array(np.diff(words))], ["language", "score", "certainty", "words"]))
         return pa.concat_arrays(parts)
 
-    unknown = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("words"))
     return F.when(F.coalesce(F.col("__letters"), F.lit(False)), predict(text)).otherwise(unknown)
 
 
 def add_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """docs with lang_pred and lang_score; columns of these names are replaced. Rows are kept as they are, repeated ones too."""
+    """docs with lang_pred, lang_score and lang_certainty; columns of these names are replaced. Rows are kept as they are, repeated ones too."""
     found = docs.withColumn("__letters", F.col(text).rlike("\\p{L}")).withColumn("__found", language_of(F.col(text), model))
-    return found.withColumns({"lang_pred": F.col("__found.language"), "lang_score": F.col("__found.score")}).drop("__found", "__letters")
+    return found.withColumns({"lang_pred": F.col("__found.language"), "lang_score": F.col("__found.score"), "lang_certainty": F.col("__found.certainty")}).drop("__found", "__letters")
 
 
 def held_out(key: str, parts: int, part: int) -> Column:

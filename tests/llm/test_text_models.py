@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from logtally.llm import language, ngrams, quality
 from logtally.llm.words import word_hashes
 
@@ -45,6 +46,14 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert (labels[:30] == 0).mean() > 0.9 and (labels[30:] == 1).mean() > 0.9
 
 
+def test_clear_texts_in_several_languages_are_kept(spark):
+    rng = random.Random(7)
+    rows = [(i, made_up(k, 60, rng), k) for i, k in enumerate([*SYLLABLES] * 20)]
+    rows += [(100, " ".join(made_up(k, 50, rng) for k in SYLLABLES), None), (101, "12 %% 3", None)]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [*range(60), 100]
+
+
 def test_language_without_labels_or_rows(spark):
     empty = spark.createDataFrame([], DOCS)
     model = language.fit_language_model(language.sample_passages(empty))
