@@ -26,6 +26,7 @@ from logtally.plans.folder import read_table
 
 #: Splits text before byte-pair merges: contractions, letters, digits, symbols and white space.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 END_ID = 1
 MOST_OPEN = 4096
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -36,7 +37,7 @@ Piece = tuple[object, int, np.ndarray, int]
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=SPECIAL_TOKENS)
 
 
 class SquaresPacker:
@@ -101,8 +102,8 @@ def pack_documents(docs: DataFrame, ranks: bytes, size: int = 2048, key: str = "
 
     ids: the piece's token ids as little-endian unsigned 32-bit numbers. Every
     document ends with END_ID; a null text counts as empty. Text that spells a
-    special token is ordinary text. Nothing is shuffled: memory in a task is
-    bounded by its open windows and its longest text.
+    special token becomes that token's id. Nothing is shuffled: memory in a task
+    is bounded by its open windows and its longest text.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +130,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, size: int = 2048, key: str = "
             at = 0
             for part in text_slices(b.column(1)):
                 for doc_id, value in zip(b.column(0).slice(at, len(part)).to_pylist(), part.to_pylist(), strict=True):
-                    ids = np.array([*encoding.encode_ordinary(value or ""), END_ID], dtype="<u4")
+                    ids = np.array([*encoding.encode(value or "", allowed_special="all"), END_ID], dtype="<u4")
                     out(packer.add(doc_id, ids))
                 at += len(part)
                 if rows:

@@ -101,11 +101,10 @@ def test_packing_keeps_every_id_once(spark):
     from tokenizers import Tokenizer
 
     rng = random.Random(5)
-    texts = [" ".join(rng.choice(["Ab", "c'd", "12", "\n\n", "éé", "<|endoftext|>", "  x"]) for _ in range(rng.choice([0, 3, 50, 900]))) for _ in range(120)]
+    texts = [" ".join(rng.choice(["Ab", "c'd", "12", "\n\n", "éé", "<|endoftext|>", "a<|endoftext|>\n", "  x"]) for _ in range(rng.choice([0, 3, 50, 900]))) for _ in range(120)]
     rows = [(i, x) for i, x in enumerate([*texts, None, " ", "  a"])]
     pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), packing.read_ranks(), size=256).collect()
     reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reader.encode_special_tokens = True
     by_doc, by_sequence = {}, {}
     for p in sorted(pieces, key=lambda p: (p["doc_id"], p["start"])):
         ids = np.frombuffer(p["ids"], "<u4").tolist()
