@@ -84,6 +84,8 @@ class SquaresPacker:
         left = sum(len(x[2]) for x in rest)
         self.levels[:] = 0
         self.windows = {}
+        if not left:
+            return
         window: list[Piece] = []
         room = size = self.size if left >= self.size else 1 << (left.bit_length() - 1)
         for doc_id, start, ids, total in rest:

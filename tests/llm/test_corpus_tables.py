@@ -118,6 +118,16 @@ def test_packing_keeps_every_id_once(spark):
         assert ends[-1] <= 256 and ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_packing_without_open_windows(spark):
+    ranks, schema = packing.read_ranks(), "doc_id long, text string"
+    # the texts below are as many end ids, which fill windows of 4 without a rest
+    full = spark.createDataFrame([(i, None) for i in range(8)], schema)
+    assert full.coalesce(1).transform(packing.pack_documents, ranks, 4).groupBy("sequence_id").sum("length").collect() == [(0, 4), (1, 4)]
+    # most tasks get no row at all
+    assert packing.pack_documents(full.limit(1).repartition(6), ranks, 4).count() == 1
+    assert packing.pack_documents(full.limit(0), ranks, 4).collect() == []
+
+
 def test_level_choice_minimises_squared_counts():
     packer, rng = packing.SquaresPacker(16), random.Random(6)
     for i in range(300):
