@@ -55,11 +55,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and end of every word; no word crosses a text's bound."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, space: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; no word crosses a text's bound. space: which of the 256 bytes part words."""
     if not len(data):
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    inside = ~_tables()[1][data]
+    inside = ~(_tables()[1] if space is None else space)[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     heads = bounds[:-1][bounds[:-1] < len(data)]
@@ -87,10 +87,10 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, space: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts in order, and where each text's words start, with the end last."""
     data, bounds = text_bytes(texts)
-    starts, ends = word_spans(data, bounds)
+    starts, ends = word_spans(data, bounds, space)
     return hash_spans(data, starts, ends), np.searchsorted(starts, bounds)
 
 
