@@ -52,11 +52,11 @@ def valid_clicks(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame
     return distinct_copies(parsed.where("valid").select(*cols))
 
 
-def click_rejects(parsed: DataFrame) -> DataFrame:
+def click_rejects(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Lines that do not parse, with the raw payload, one per position."""
     return distinct_copies(parsed.where(~F.col("valid"))
                            .select("topic", "partition", "offset", "timestamp",
-                                   utf8_text("value").alias("raw")))
+                                   utf8_text("value").alias("raw"), *(extra or [])))
 
 
 def click_reject_counts(parsed: DataFrame) -> DataFrame:

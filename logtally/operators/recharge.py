@@ -161,10 +161,10 @@ def valid_recharge(parsed: DataFrame, services: list[str] | None = None,
     return distinct_copies(kept.select(*cols))
 
 
-def recharge_rejects(parsed: DataFrame) -> DataFrame:
+def recharge_rejects(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Quarantined records with raw payload and reason, one per position."""
     return distinct_copies(parsed_where(parsed, F.col("reason").isNotNull())
-                           .select("topic", "partition", "offset", "timestamp", "raw", "reason"))
+                           .select("topic", "partition", "offset", "timestamp", "raw", "reason", *(extra or [])))
 
 
 def service_is(name: str) -> Column:

@@ -71,6 +71,20 @@ SELECT make_timestamp((ts_ms // 600000) * 600000 * 1000) AS window_start,
        ad, count(*)::BIGINT AS clicks
 FROM clk GROUP BY ALL""")
 
+STREAM_REPORTS_SQL = _with(""", kept AS (
+  SELECT clk.* FROM clk LEFT JOIN (SELECT topic, partid, max("offset") AS saved FROM saved_offsets GROUP BY ALL) s
+    ON clk.topic = s.topic AND clk."partition" = s.partid
+  WHERE s.saved IS NULL OR clk."offset" >= s.saved
+), city AS (
+  SELECT date, province, city, ad, count(*)::BIGINT AS clicks FROM kept GROUP BY ALL
+), prov AS (
+  SELECT date, province, ad, sum(clicks)::BIGINT AS province_clicks FROM city GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY date, province ORDER BY province_clicks DESC, ad COLLATE "binary")::INTEGER AS r FROM prov
+)
+SELECT c.date, c.province, c.city, c.ad, c.clicks, r.province_clicks, CASE WHEN r.r <= 3 THEN r.r END AS top_rank
+FROM city c JOIN ranked r ON c.date IS NOT DISTINCT FROM r.date AND c.province = r.province AND c.ad = r.ad""")
+
 ORDER_UPSERT_SQL = r"""
 WITH tok AS (
   SELECT "timestamp", "partition", "offset", decode("value") AS txt FROM order_topic

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators.words import interval_start
-from logtally.plans.folder import table_path
+from logtally.plans.folder import read_table, table_path
 from logtally.schemas import QUEUED_NUMBERS, TOPIC_RECORD, WORD_LINES
 from logtally.session import run_folder
 from logtally.sinks import tables
@@ -73,11 +73,17 @@ def ad_click_running_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running clicks per date, province, city and ad: the final snapshot."""
     work = run_folder(spark, "ad_click_running_snapshot")
     records = stream_table(spark, table_path(data_dir, "click_topic"), TOPIC_RECORD, FILES_PER_TRIGGER)
-    q = clicks_stream.start(records, f"{work}/out", f"{work}/checkpoint", Trigger(available_now=True))
-    run_to_end(q)
-    return _last_version(
-        spark, f"{work}/out/snapshot", "date string, province string, city string, ad string, clicks long").select(
-        "date", "province", "city", "ad", "clicks")
+    run_to_end(clicks_stream.start(records, f"{work}/out", f"{work}/checkpoint", Trigger(available_now=True)))
+    return clicks_stream.read_snapshot(spark, f"{work}/out").select("date", "province", "city", "ad", "clicks")
+
+
+def ad_click_stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running clicks and top three ads of the click job, resumed at the saved offsets and run until caught up."""
+    work = run_folder(spark, "ad_click_stream_reports")
+    records = stream_table(spark, table_path(data_dir, "click_topic"), TOPIC_RECORD, FILES_PER_TRIGGER)
+    saved = read_table(spark, data_dir, "saved_offsets")
+    run_to_end(clicks_stream.start(records, f"{work}/out", f"{work}/checkpoint", Trigger(available_now=True), saved_offsets=saved))
+    return clicks_stream.read_reports(spark, f"{work}/out")
 
 
 def queue_number_count(spark: SparkSession, data_dir: str) -> DataFrame:

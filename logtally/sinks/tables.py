@@ -17,22 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, and the path."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Replace the rows of one batch under ``root/batch_id=N``."""
+def write_batch(df: DataFrame, root: str, batch_id: int, *groups: str) -> None:
+    """Replace the rows of one batch under ``root/batch_id=N``, below folders by ``groups`` if given."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(root))
+     .partitionBy(*groups, "batch_id").parquet(root))
 
 
 def holds_rows(spark: SparkSession, root: str) -> bool:
     """Whether any batch has written rows under ``root``."""
-    fs, path = _fs(spark, root)
+    fs, path = file_system(spark, root)
     return fs.exists(path) and any(f.getPath().getName().startswith("batch_id=") for f in fs.listStatus(path))
 
 
@@ -94,7 +95,7 @@ def compact_counters(spark: SparkSession, root: str, through_batch: int) -> None
 
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Complete versions under ``root``, ascending."""
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return []
     out = []
@@ -131,7 +132,7 @@ def _prune(spark: SparkSession, root: str, keep: int) -> None:
     newest = versions(spark, root)[-keep:]
     for v in mine:
         if v not in newest and v < (newest[0] if newest else v + 1):
-            fs, p = _fs(spark, f"{root}/version={v}")
+            fs, p = file_system(spark, f"{root}/version={v}")
             fs.delete(p, True)
             _WRITTEN[root].remove(v)
 

@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """file, line_no, line: every line with its number in its file, from 0, however Spark splits the files.
+
+    A first pass counts the lines of each block of a file. The counts are
+    collected, one row for each block that Spark's driver lists to plan the scan anyway.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    blocks = lines.groupBy("file", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select("file", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    known = spark.createDataFrame(shifts.collect(), shifts.schema)
+    return lines.join(known, ["file", "block"]).select("file", (F.col("id") + F.col("shift")).alias("line_no"), "line")
+
+
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """A text log, one record per line, with the topic record's columns.
 
     ``topic`` is the file path, ``partition`` 0 and ``offset`` the line's
-    position in read order; the timestamp is unknown (null).
+    number in its file; the timestamp is unknown (null).
     """
-    lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.select(
-        F.col("_metadata.file_path").alias("topic"), F.lit(0).alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
-        F.col("value"), F.lit(None).cast("timestamp").alias("timestamp"))
+    return placed_lines(spark, path).select(
+        F.col("file").alias("topic"), F.lit(0).alias("partition"), F.col("line_no").alias("offset"),
+        F.col("line").alias("value"), F.lit(None).cast("timestamp").alias("timestamp"))
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a small text file with increasing ``line_no`` in file order.
-
-    Ids increase with the position in each split and splits are numbered
-    in file order, so later lines get greater numbers (the numbers are not
-    consecutive).
-    """
-    lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+    """line_no, line: the lines of one small text file in order."""
+    return placed_lines(spark, path).select("line_no", "line")

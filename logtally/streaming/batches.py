@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from logtally.operators import orders as od
 from logtally.schemas import QUEUED_NUMBERS
 from logtally.sinks import tables
+from logtally.sinks.upserts import read_upserted, upsert
 from logtally.streaming.common import Trigger
 
 
@@ -96,9 +97,14 @@ def start_order_upsert(records: DataFrame, table_root: str, rejects_root: str, c
     def run(df: DataFrame, bid: int) -> None:
         parsed = od.parse_order_records(df).persist()
         try:
-            tables.merge_version(od.latest_names(parsed), table_root, bid, od.merge_latest)
+            upsert(od.latest_names(parsed), table_root, bid, "id", od.ORDER_TABLE, od.merge_latest)
             tables.write_batch(od.order_rejects(parsed), rejects_root, bid)
         finally:
             parsed.unpersist()
     writer = records.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
+
+
+def read_orders(spark: SparkSession, table_root: str) -> DataFrame:
+    """The order table: one name per id."""
+    return read_upserted(spark, table_root, od.ORDER_TABLE, od.merge_latest).select("id", "name")

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logtally.operators import offsets as off
 from logtally.operators import recharge as rc
 from logtally.operators import recharge_reports as rr
 from logtally.sinks import tables
 from logtally.sinks.jdbc import jdbc_replace_batch
 from logtally.sources.topics import resume_filter
-from logtally.streaming.common import ALL_TIME, Trigger, distinct_positions
+from logtally.streaming.common import ALL_TIME, Trigger, write_batches
+from logtally.streaming.offsets import save_offsets
 
 TOPIC = "recharge"
 
@@ -73,11 +73,6 @@ def counter_deltas(m: DataFrame) -> DataFrame:
     return day_kv.unionByName(hp)
 
 
-def _merge_offsets(current: DataFrame, updates: DataFrame) -> DataFrame:
-    both = current.unionByName(updates)
-    return both.groupBy("topic", "partid").agg(F.max("offset").alias("offset"))
-
-
 COMPACT_EVERY = 100  # batches between counter compactions
 
 
@@ -102,14 +97,7 @@ def process_batch(batch: DataFrame, batch_id: int, provinces: DataFrame,
         finally:
             m.unpersist()
         # progress is recorded only after every report of the batch is written
-        consumed = off.next_offsets(parsed.where(F.col("topic") == TOPIC)).select(
-            "topic", "partid", F.col("next_offset").alias("offset"))
-        spark = batch.sparkSession
-        current = tables.read_version(spark, out.offsets, before=batch_id)
-        if current is None and seed_offsets is not None:
-            current = seed_offsets.select("topic", "partid", "offset")
-        merged = consumed if current is None else _merge_offsets(current.select("topic", "partid", "offset"), consumed)
-        tables.write_version(merged.withColumn("saved_at", F.current_timestamp()), out.offsets, batch_id)
+        save_offsets(parsed, out.offsets, batch_id, TOPIC, seed_offsets)
     finally:
         parsed.unpersist()
 
@@ -125,13 +113,10 @@ def start(spark: SparkSession, records: DataFrame, provinces: DataFrame, saved_o
     and the filter below keeps everything.
     """
     out = RechargeOutputs(out_root)
-    stream = resume_filter(distinct_positions(records, dedup_delay), saved_offsets)
     provinces = provinces.cache()
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: process_batch(df, bid, provinces, out, saved_offsets, sql))
-              .option("checkpointLocation", checkpoint)
-              .queryName(f"recharge_reports_{abs(hash(out_root)) % 10**8}"))
-    return trigger.apply(writer).start()
+    return write_batches(
+        resume_filter(records, saved_offsets), lambda df, bid: process_batch(df, bid, provinces, out, saved_offsets, sql),
+        f"{out_root}/read_positions", checkpoint, trigger, dedup_delay, f"recharge_reports_{abs(hash(out_root)) % 10**8}")
 
 
 def read_counters(spark: SparkSession, out_root: str) -> DataFrame:

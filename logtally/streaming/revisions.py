@@ -16,7 +16,7 @@ from logtally.operators import recharge as rc
 from logtally.operators.recharge_reports import MONEY, daily_overview
 from logtally.sinks import tables
 from logtally.sinks.jdbc import jdbc_replace_batch
-from logtally.streaming.common import ALL_TIME, Trigger, distinct_positions
+from logtally.streaming.common import ALL_TIME, Trigger, write_batches
 
 ARRIVALS = "day string, as_of date, total long, money decimal(18,2), success long, time_ms long"
 SQL_TABLE = "recharge_arrivals"
@@ -47,8 +47,8 @@ def start(records: DataFrame, out: str, checkpoint: str, trigger: Trigger = Trig
             stored = tables.read_batches(batch.sparkSession, out, ARRIVALS).where(F.col("batch_id") == batch_id)
             jdbc_replace_batch(stored.drop("batch_id"), sql_url, SQL_TABLE, batch_id, sql_properties)
 
-    stream = distinct_positions(records, dedup_delay).select("topic", "partition", "offset", "value", "timestamp")
-    return trigger.apply(stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)).start()
+    return write_batches(records.select("topic", "partition", "offset", "value", "timestamp"), store,
+                         f"{out}_read_positions", checkpoint, trigger, dedup_delay)
 
 
 def read_revisions(spark: SparkSession, out: str) -> DataFrame:

@@ -16,6 +16,8 @@ from logtally.plans import recharge_stream as recharge_plans
 from logtally.plans.folder import read_table
 from logtally.plans.recharge_stream import recharge_stream_reports
 from logtally.sinks import tables
+from logtally.sinks.loads import read_loads
+from logtally.sources.lines import placed_lines
 from logtally.streaming import recharge_stream, revisions
 
 TOPIC = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp, timestampType int"
@@ -112,12 +114,60 @@ def test_numbers_end_with_their_text_and_fit(spark):
     assert ends.select(utc_date_of_millis("ms"), millis_to_timestamp(bucket_start_millis("ms", 600_000))).collect() == [(None, None)] * 2
 
 
-def test_ingest_keeps_other_batches(spark, scratch):
+def test_ingest_keeps_other_logs(spark, scratch):
     first, second = topic(spark, [GOOD, "{"]), topic(spark, [GOOD, GOOD, "{", "["])
-    for log, batch in ((first, "a"), (second, "b"), (second, "b")):
-        jobs.ingest_recharge(log, f"{scratch}/valid", f"{scratch}/rejects", batch)
-    counts = lambda path: {r["batch"]: r["count"] for r in spark.read.parquet(path).groupBy("batch").count().collect()}
-    assert counts(f"{scratch}/valid") == {"a": 1, "b": 2} and counts(f"{scratch}/rejects") == {"a": 1, "b": 2}
+    for log, name in ((first, "a"), (second, "b"), (second, "b")):
+        jobs.ingest_recharge(log, f"{scratch}/valid", f"{scratch}/rejects", name)
+    counts = lambda rows: {r["log"]: r["count"] for r in rows.groupBy("log").count().collect()}
+    assert counts(jobs.read_ingested(spark, f"{scratch}/valid")) == {"a": 1, "b": 2}
+    assert counts(read_loads(spark, f"{scratch}/rejects", jobs.RECHARGE_REJECTS)) == {"a": 1, "b": 2}
+
+
+def test_logs_of_one_name_stay_apart_and_corrections_replace_all(spark, scratch):
+    later = GOOD.replace("20260305", "20260306")
+    texts = {"2026-03-05": [GOOD, later, "{", ""], "2026-03-06": [GOOD, GOOD], "2026-03-07": ["PING"]}
+
+    def deliver(day, lines):
+        os.makedirs(f"{scratch}/logs/{day}", exist_ok=True)
+        with open(f"{scratch}/logs/{day}/recharge.log", "w") as f:
+            f.write("".join(x + "\n" for x in lines))
+
+    def held():
+        valid = jobs.read_ingested(spark, f"{scratch}/valid").select("log", "day")
+        rejects = read_loads(spark, f"{scratch}/rejects", jobs.RECHARGE_REJECTS).select("log", "reason")
+        return sorted((log.split("/")[-2], x) for log, x in valid.union(rejects).collect())
+
+    load = lambda path: jobs.main(["ingest-recharge", "--log", path, "--log-format", "text", "--out", f"{scratch}/valid", "--rejects", f"{scratch}/rejects"])
+    for day, lines in texts.items():
+        deliver(day, lines)
+    load(f"{scratch}/logs/*/recharge.log")
+    whole = held()
+    assert whole == [("2026-03-05", "20260305"), ("2026-03-05", "20260306"), ("2026-03-05", "not_json"), ("2026-03-05", "not_json"),
+                     ("2026-03-06", "20260305"), ("2026-03-06", "20260305"), ("2026-03-07", "not_json")]
+    load(f"{scratch}/logs/2026-03-06/recharge.log")
+    load(f"{scratch}/logs/2026-03-05/recharge.log")
+    assert held() == whole
+    deliver("2026-03-05", [later])
+    deliver("2026-03-07", [])
+    load(f"{scratch}/logs/*/recharge.log")
+    assert held() == [("2026-03-05", "20260306"), ("2026-03-06", "20260305"), ("2026-03-06", "20260305")]
+    with pytest.raises(SystemExit):
+        jobs.main(["ingest-recharge", "--out", f"{scratch}/valid", "--rejects", f"{scratch}/rejects"])
+
+
+def test_line_numbers_do_not_depend_on_splits(spark, scratch):
+    lines = [f"line {i} " + "x" * (i * 7 % 90) for i in range(400)]
+    for name, part in (("a", lines), ("b", lines[:150]), ("c", [""])):
+        with open(f"{scratch}/{name}.txt", "w") as f:
+            f.write("\n".join(part))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("1000", "7777", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            found = sorted((f[-5], n, x) for f, n, x in placed_lines(spark, f"{scratch}/*.txt").collect())
+            assert found == [("a", n, x) for n, x in enumerate(lines)] + [("b", n, x) for n, x in enumerate(lines[:150])]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_reject_counts_and_lag(spark):

@@ -77,7 +77,7 @@ def test_order_upsert_stream(spark, sf_small, scratch):
     records = stream_topic_archive(spark, sf_small, file_glob="order_topic.parquet")
     run_to_end(batches.start_order_upsert(records, table, rejects, os.path.join(scratch, "ck"),
                                           Trigger(available_now=True)))
-    same(tables.read_version(spark, table).select("id", "name"), O.order_upsert(spark, sf_small))
+    same(batches.read_orders(spark, table), O.order_upsert(spark, sf_small))
     assert tables.read_batches(spark, rejects).count() > 0
 
 

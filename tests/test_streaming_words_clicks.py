@@ -70,7 +70,7 @@ def test_click_top_ads_after_each_batch(spark, sf_small, scratch):
     topic.repartitionByRange(3, "timestamp").write.parquet(staged)
     records = spark.readStream.schema(topic.schema).option("maxFilesPerTrigger", "1").parquet(staged)
     run_to_end(clicks_stream.start(records, out, ckpt, Trigger(available_now=True)))
-    assert tables.versions(spark, os.path.join(out, "top_ads")) == [1, 2]  # three batches, newest two kept
+    assert tables.versions(spark, os.path.join(out, "top_ads_current")) == [1, 2]  # three batches, newest two kept
     same(clicks_stream.read_top_ads(spark, out), C.top_ads(spark, sf_small))
 
 
