@@ -171,10 +171,10 @@ def fit_language_model(passages: dict[str, list[str]], chains: int = 3000, switc
 
 
 def sample_passages(labelled: DataFrame, text: str = "text", language: str = "lang", most: int = 400, chars: int = 2000) -> dict[str, list[str]]:
-    """At most `most` passages of at most `chars` characters per language, from places all over the texts."""
+    """At most `most` passages of at most `chars` characters of every language label, from places all over the texts."""
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).rlike("\\p{L}")).select(
         F.col(language).alias("language"), F.col(text).alias("text"), F.xxhash64(text).alias("at"))
-    sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count().orderBy(F.desc("count"), "language").limit(200).collect()}
+    sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count().orderBy(F.desc("count"), "language").collect()}
     if not sizes:
         return {}
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, 1.5 * most / n))])

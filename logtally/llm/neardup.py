@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,9 @@ from logtally.llm.words import mix, text_slices, word_hashes
 from logtally.plans.folder import read_table
 
 SHINGLE_WORDS = 5
-BANDS, BAND_VALUES = 14, 5
+BAND_VALUES = 5
+#: A lone pair that just meets the threshold shares no band, and is missed, at most this often.
+MISS_RATE = 1e-5
 BLOCK_CLASSES, BLOCK_SHINGLES = 1000, 2_000_000
 
 
@@ -50,9 +54,15 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(sets) if sets else total), np.concatenate([[0], np.cumsum([len(x) for x in sets], dtype=np.int64)])
 
 
-def band_keys(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def bands_for(percent: int) -> int:
+    """How many bands keep the miss rate for pairs whose similarity is percent / 100; an even number, as values come in pairs."""
+    shared = (percent / 100) ** BAND_VALUES
+    return 2 if shared >= 1 else 2 * math.ceil(math.log(MISS_RATE) / math.log1p(-shared) / 2)
+
+
+def band_keys(sets: np.ndarray, bounds: np.ndarray, bands: int) -> np.ndarray:
     """The bands of each set's min-max signature, one hash per band. No set may be empty."""
-    permutations = BANDS * BAND_VALUES // 2
+    permutations = bands * BAND_VALUES // 2
     values = np.empty((len(bounds) - 1, 2, permutations), dtype=np.uint64)
     for i in range(permutations):
         moved = sets * mix(np.array([2 * i + 1], dtype=np.uint64)) | np.uint64(0)
@@ -60,14 +70,14 @@ def band_keys(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         moved *= np.uint64(0xD6E8FEB86659FD93)
         values[:, 0, i] = np.minimum.reduceat(moved, bounds[:-1])
         values[:, 1, i] = np.maximum.reduceat(moved, bounds[:-1])
-    bands = values.reshape(len(values), BANDS, BAND_VALUES)
-    keys = np.zeros((len(values), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+    banded = values.reshape(len(values), bands, BAND_VALUES)
+    keys = np.zeros((len(values), bands), dtype=np.uint64) + np.arange(bands, dtype=np.uint64)
     for i in range(BAND_VALUES):
-        keys = mix(keys + bands[:, :, i])
+        keys = mix(keys + banded[:, :, i])
     return keys
 
 
-def signatures(texts: pa.Array) -> pa.Array:
+def signatures(texts: pa.Array, bands: int) -> pa.Array:
     """Size and 128-bit fingerprint of a text's shingle set, and its bands (null for an empty set)."""
     parts = []
     for part in text_slices(texts):
@@ -75,15 +85,15 @@ def signatures(texts: pa.Array) -> pa.Array:
         sizes = np.diff(bounds)
         full = np.flatnonzero(sizes)
         prints = np.zeros((2, len(sizes)), dtype=np.uint64)
-        keys = np.zeros((0, BANDS), dtype=np.uint64)
+        keys = np.zeros((0, bands), dtype=np.uint64)
         if len(full):
             firsts = np.append(bounds[full], bounds[-1])
             for i in (0, 1):
                 prints[i, full] = np.add.reduceat(mix(sets + np.uint64(i + 1)), firsts[:-1])
-            keys = band_keys(sets, firsts)
-        offsets = np.concatenate([[0], np.cumsum(sizes > 0)]) * BANDS
-        bands = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(keys.ravel().view(np.int64)))
-        parts.append(pa.StructArray.from_arrays([pa.array(sizes), *(pa.array(x.view(np.int64)) for x in prints), bands], ["size", "a", "b", "bands"]))
+            keys = band_keys(sets, firsts, bands)
+        offsets = np.concatenate([[0], np.cumsum(sizes > 0)]) * bands
+        lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(keys.ravel().view(np.int64)))
+        parts.append(pa.StructArray.from_arrays([pa.array(sizes), *(pa.array(x.view(np.int64)) for x in prints), lists], ["size", "a", "b", "bands"]))
     return pa.concat_arrays(parts)
 
 
@@ -138,7 +148,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     has no component and is kept.
     """
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    signed = rows.select("doc_id", F.arrow_udf(signatures, "size long, a long, b long, bands array<long>")("text").alias("s")).select("doc_id", "s.*").checkpoint()
+    bands = bands_for(percent)
+
+    @F.arrow_udf("size long, a long, b long, bands array<long>")
+    def sign(texts: pa.Array) -> pa.Array:
+        return signatures(texts, bands)
+
+    signed = rows.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*").checkpoint()
     classes = signed.where("size > 0 and doc_id is not null").groupBy("size", "a", "b").agg(F.min("doc_id").alias("class"), F.any_value("bands").alias("bands"))
     banded = classes.select("class", "size", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("class").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")

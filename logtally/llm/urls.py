@@ -89,13 +89,15 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, s
     verdict is the longest fitting rule's, else `block` for addresses in the list
     and `allow` for all others. Addresses without `://` fit no rule and are allowed.
     """
-    parsed = pages.withColumns(host_and_path(F.col(url))).withColumn("__rule", matching_rule(rules))
-    parsed = parsed.withColumn("canonical", canonical(F.col("host"), F.col("path")))
+    # the page's own columns travel in one, where none of the columns below can meet them
+    parsed = pages.select(F.struct("*").alias("page"), *[c.alias(n) for n, c in host_and_path(F.col(url)).items()])
+    parsed = parsed.withColumn("site", matching_rule(rules)).withColumn("canonical", canonical(F.col("host"), F.col("path")))
     # only addresses without a rule need the list
-    ruled = parsed.where("__rule is not null").withColumn("listed", F.lit(False))
-    both = ruled.unionByName(listed_pages(parsed.where("__rule is null"), listed))
-    verdict = F.coalesce(F.col("__rule.verdict"), F.when(F.col("listed"), "block").otherwise("allow"))
-    return both.withColumns({"rule": F.col("__rule.rule"), "verdict": verdict}).drop("__rule", "canonical", "listed")
+    ruled = parsed.where("site is not null").withColumn("listed", F.lit(False))
+    both = ruled.unionByName(listed_pages(parsed.where("site is null"), listed))
+    verdict = F.coalesce(F.col("site.verdict"), F.when(F.col("listed"), "block").otherwise("allow"))
+    own = [F.col("page").getField(c).alias(c) for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    return both.select(*own, "host", "path", F.col("site.rule").alias("rule"), verdict.alias("verdict"))
 
 
 def spam_addresses(pages: DataFrame, terms: Sequence[str] = SPAM_HOST_TERMS, url: str = "url") -> DataFrame:

@@ -32,6 +32,13 @@ def smallest_reachable(sets, percent):
             return label
 
 
+def test_bands_follow_the_threshold():
+    for percent in (50, 80, 85, 95, 100):
+        bands = neardup.bands_for(percent)
+        assert (1 - (percent / 100) ** neardup.BAND_VALUES) ** bands <= neardup.MISS_RATE and bands % 2 == 0
+    assert neardup.bands_for(50) > neardup.bands_for(80) > neardup.bands_for(85)
+
+
 def near_copies():
     rng = random.Random(4)
     rows = []
@@ -179,3 +186,13 @@ def test_archives_return_what_was_written(spark, scratch):
     assert (found[1]["record_type"], found[1]["refers_to"], found[2]["record_type"]) == ("revisit", "2", "response")
     # a selection reads its own records only
     assert [r["url"] for r in warc.read_archives(index.where("url = 'http://d'"), f"{scratch}/archives").collect()] == ["http://d"]
+
+
+def test_url_verdicts_keep_columns_of_any_name(spark):
+    names = ["page_id", "url", "word", "block", "entry", "canonical", "listed", "page", "site", "host"]
+    rows = [(1, "http://a.net/x", *range(8)), (2, "http://bets.net/x", *range(8)), (3, None, *range(8))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, " + ", ".join(f"{n} int" for n in names[2:]))
+    found = urls.judge_urls(pages, urls.spam_addresses(pages)).orderBy("page_id").collect()
+    assert [r["verdict"] for r in found] == ["allow", "block", "allow"]
+    assert [r["host"] for r in found] == ["a.net", "bets.net", ""]
+    assert all([r[n] for n in names[2:-1]] == list(range(7)) for r in found)

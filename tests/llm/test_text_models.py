@@ -146,3 +146,27 @@ def test_texts_of_late_partitions_are_numbered(monkeypatch):
 
 def test_bigram_scores_of_no_rows(spark):
     assert ngrams.score_texts(spark.createDataFrame([], "doc_id long, text string, learn boolean")).count() == 0
+
+
+def test_pipeline_keeps_good_texts_once(spark, scratch):
+    """From documents, made up here, to sequences; the extra columns have names that the stages use themselves."""
+    rng = random.Random(9)
+    good = [(i, made_up(k, 120, rng), k) for i, k in enumerate([*SYLLABLES] * 20)]
+    bad = [(i, " ".join(["buy now cheap"] * 40) + f" {i}", "aa") for i in range(100, 130)]
+    copies = [(i + 200, text, k) for i, text, k in good[:10]]
+    odd = [(300, None, None), (301, "", "aa"), (302, "12 %% 3", None)]
+    rows = [(i, text, k, "web", i, i, i, i) for i, text, k in [*good, *bad, *copies, *odd]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, copy_id long, topic long, lang_pred long, document long")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    labels = [(i, int(i < 100), 0) for i, _, _ in [*good, *bad]]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    now = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, now, scratch)
+        assert kept.columns == docs.columns and all(r["copy_id"] == r["topic"] == r["lang_pred"] == r["document"] == r["doc_id"] for r in kept.collect())
+        now = kept.checkpoint()
+        if name == "near_duplicates":
+            assert {r["doc_id"] for r in now.collect()} == {i for i, _, _ in good}
+    left = {r["doc_id"] for r in now.collect()}
+    pieces = corpus_pipeline.run(spark, scratch).groupBy("doc_id").agg({"length": "sum", "doc_tokens": "max"}).collect()
+    assert {r["doc_id"] for r in pieces} == left and all(r[1] == r[2] for r in pieces)
