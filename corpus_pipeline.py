@@ -19,28 +19,35 @@ LEAST_GOOD_PROBABILITY = 0.5
 TOKEN_SHARE = 0.7
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Whole rows in one column, so that no column a stage adds can meet one that the table has."""
+    return docs.select(F.struct("*").alias("document"))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters and those whose words cannot be told to be of known languages. Texts may mix languages."""
     model = language.fit_language_model(language.sample_passages(docs))
-    labelled = language.add_language(docs, model)
-    return labelled.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_certainty") >= LEAST_LANGUAGE_CERTAINTY)).select(docs.columns)
+    labelled = language.add_language(_packed(docs), model, "document.text")
+    return labelled.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_certainty") >= LEAST_LANGUAGE_CERTAINTY)).select("document.*")
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop toxic texts and those of low quality, as learned from the rated documents."""
     model = quality.train_grades(docs, quality.graded_labels(read_table(spark, data_dir, "labels")))
-    return quality.add_grade(docs, model).where(F.col("top_probability") >= LEAST_GOOD_PROBABILITY).select(docs.columns)
+    return quality.add_grade(_packed(docs), model, "document.text").where(F.col("top_probability") >= LEAST_GOOD_PROBABILITY).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, that of smallest doc_id."""
-    copies = neardup.near_duplicates(docs, percent=80).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    copies = neardup.near_duplicates(docs, percent=80).where(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw documents so that tokens meet tempered shares of sources, languages and topics."""
-    return mixing.mixing_probabilities(mixing.described(docs), share=TOKEN_SHARE).where(mixing.draw()).select(docs.columns)
+    fields = [F.col(f"document.{c}").alias(c) for c in ("doc_id", "source", "lang", "text")]
+    described = mixing.described(_packed(docs).select("document", *fields)).drop("text")
+    return mixing.mixing_probabilities(described, share=TOKEN_SHARE).where(mixing.draw()).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
