@@ -119,6 +119,25 @@ def daily_unique_users_approx(clicks: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_est"))
 
 
+def audience_overlap(clicks: DataFrame, min_users: int = 10) -> DataFrame:
+    """Shared users of each pair of ads that have at least ``min_users`` users each, with both audiences and their Jaccard overlap.
+
+    Users of the same set of ads are counted together before pairs are made, so the work
+    follows the number of different sets. Every pair made is a row of the result.
+    """
+    visits = clicks.select("user_id", "ad").distinct()
+    sizes = visits.groupBy("ad").agg(F.count(F.lit(1)).alias("users")).where(F.col("users") >= min_users)
+    sets = visits.join(sizes.select("ad"), "ad").groupBy("user_id").agg(F.array_sort(F.collect_list("ad")).alias("ads"))
+    groups = sets.where(F.size("ads") > 1).groupBy("ads").agg(F.count(F.lit(1)).alias("n"))
+    firsts = groups.select("n", "ads", F.posexplode("ads").alias("at", "ad_a"))
+    pairs = firsts.select("n", "ad_a", F.explode(F.slice("ads", F.col("at") + 2, F.size("ads"))).alias("ad_b"))
+    shared = pairs.groupBy("ad_a", "ad_b").agg(F.sum("n").alias("shared"))
+    a, b = (sizes.select(F.col("ad").alias(f"ad_{x}"), F.col("users").alias(f"users_{x}")) for x in "ab")
+    return shared.join(a, "ad_a").join(b, "ad_b").select(
+        "ad_a", "ad_b", "users_a", "users_b", "shared",
+        (F.col("shared") / (F.col("users_a") + F.col("users_b") - F.col("shared"))).alias("overlap"))
+
+
 def user_ad_counts(clicks: DataFrame) -> DataFrame:
     """Clicks per (date, user, ad)."""
     return clicks.groupBy("date", "user_id", "ad").agg(F.count(F.lit(1)).alias("clicks"))

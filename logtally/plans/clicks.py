@@ -78,3 +78,8 @@ def windowed_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined click lines per broker day and first failing check, to watch the feed's quality."""
     return ck.click_reject_counts(parsed_clicks(spark, data_dir))
+
+
+def ad_audience_overlap(spark: SparkSession, data_dir: str, min_users: int = 10) -> DataFrame:
+    """For each pair of ads, how many users clicked both, so that the same audience is not bought twice."""
+    return ck.audience_overlap(clicks(spark, data_dir), min_users)

@@ -71,6 +71,17 @@ SELECT make_timestamp((ts_ms // 600000) * 600000 * 1000) AS window_start,
        ad, count(*)::BIGINT AS clicks
 FROM clk GROUP BY ALL""")
 
+AUDIENCE_OVERLAP_SQL = _with(""", seen AS (
+  SELECT DISTINCT user_id, ad FROM clk
+), sizes AS (
+  SELECT ad, count(*)::BIGINT AS users FROM seen GROUP BY ad HAVING count(*) >= 10
+), pairs AS (
+  SELECT a.ad AS ad_a, b.ad AS ad_b, count(*)::BIGINT AS shared
+  FROM seen a JOIN seen b ON a.user_id = b.user_id AND a.ad COLLATE "binary" < b.ad COLLATE "binary" GROUP BY ALL
+)
+SELECT ad_a, ad_b, a.users AS users_a, b.users AS users_b, shared, shared / (a.users + b.users - shared)::DOUBLE AS overlap
+FROM pairs JOIN sizes a ON a.ad = ad_a JOIN sizes b ON b.ad = ad_b""")
+
 STREAM_REPORTS_SQL = _with(""", kept AS (
   SELECT clk.* FROM clk LEFT JOIN (SELECT topic, partid, max("offset") AS saved FROM saved_offsets GROUP BY ALL) s
     ON clk.topic = s.topic AND clk."partition" = s.partid

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructField, StructType
 
 from logtally.operators import orders as od
 from logtally.schemas import QUEUED_NUMBERS
@@ -62,27 +63,28 @@ def start_value_counts(stream: DataFrame, keys: list[str], out_root: str, checkp
                            out_root, checkpoint, trigger)
 
 
-def stateful_fold(stream: DataFrame, key: str, value: str, fold: Callable[[list, object], object],
-                  state_type: str = "long", output_type: str = "long") -> DataFrame:
+def stateful_fold(stream: DataFrame, key: str | list[str], value: str, fold: Callable[[Iterator, object], object],
+                  state_type: str = "long") -> DataFrame:
     """Fold each key's new values into its state with a caller's function.
 
-    ``fold(values, state)`` receives the batch's values for one key (as a
-    list) and the previous state (None at first) and returns the new state,
-    which is emitted as ``(key, state)``. Only keys with new rows are called.
+    ``fold(values, state)`` receives the batch's values for one key as an
+    iterator, which is never held as a whole, and the previous state (None at first). It returns the new
+    state, which is emitted beside the key, or None to forget the key. Keys are one or more
+    columns of any type and keep it. Only keys with new rows are called.
     """
-    out_schema = f"{key} string, state {output_type}"
+    keys = [key] if isinstance(key, str) else key
+    types = StructType([*(stream.schema[k] for k in keys), StructField("state", StructType.fromDDL(f"state {state_type}")["state"].dataType)])
 
-    def run(k, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        values = [v for pdf in pdfs for v in pdf[value].tolist()]
-        new = fold(values, state.get[0] if state.exists else None)
+    def run(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = fold((v for pdf in pdfs for v in pdf[value]), state.get[0] if state.exists else None)
         if new is None:
             state.remove()
             return
         state.update((new,))
-        yield pd.DataFrame({key: [k[0]], "state": [new]})
+        yield pd.DataFrame({name: [part] for name, part in zip([*keys, "state"], [*k, new], strict=True)})
 
-    return stream.groupBy(key).applyInPandasWithState(
-        run, out_schema, f"state {state_type}", "update", GroupStateTimeout.NoTimeout)
+    return stream.groupBy(*keys).applyInPandasWithState(
+        run, types, f"state {state_type}", "update", GroupStateTimeout.NoTimeout)
 
 
 def start_order_upsert(records: DataFrame, table_root: str, rejects_root: str, checkpoint: str,

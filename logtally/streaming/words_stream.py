@@ -5,26 +5,23 @@
   console preview of each batch;
 * running totals: a streaming aggregation in complete mode, restored from
   the checkpoint after a restart;
-* running total per token: ``applyInPandasWithState`` keeps one count per
-  word and emits the updated total for every incoming token;
+* running total per token: each batch numbers its tokens and adds the stored
+  totals of the batches before it;
 * event-time windows: tumbling or sliding windows with an opt-in watermark;
 * frequent words from a summary of bounded size, however long the stream runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logtally.operators import sketches as sk
 from logtally.operators import words as wd
 from logtally.sinks import tables
 from logtally.sinks.console import print_preview
+from logtally.sinks.groups import read_groups, replace_groups
 from logtally.streaming.common import Trigger
 
 
@@ -145,18 +142,13 @@ def read_heavy_hitters(spark: SparkSession, out_root: str, share: float = 0.01,
     return sk.frequent_items(summary, share, slack, out_col="word")
 
 
-PER_TOKEN_SCHEMA = "line_id long, pos int, word string, total long"
+TOTALS = "word string, total long"
+TOTAL_BUCKETS = 64
 
 
-def _emit_totals(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (word,) = key
-    seen = state.get[0] if state.exists else 0
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    batch = batch.sort_values(["arrival_ts", "line_id", "pos"], kind="stable")
-    totals = seen + pd.RangeIndex(1, len(batch) + 1)
-    state.update((int(seen + len(batch)),))
-    yield pd.DataFrame({"line_id": batch["line_id"].astype("int64"), "pos": batch["pos"].astype("int32"),
-                        "word": word, "total": totals.astype("int64")})
+def _add_totals(held: DataFrame, counts: DataFrame) -> DataFrame:
+    both = held.select("word", "total", "bucket").unionByName(counts.select("word", "total", "bucket"))
+    return both.groupBy("word", "bucket").agg(F.sum("total").alias("total"))
 
 
 def start_per_token_totals(lines: DataFrame, out_root: str, checkpoint: str,
@@ -164,15 +156,21 @@ def start_per_token_totals(lines: DataFrame, out_root: str, checkpoint: str,
     """Each incoming token with its word's updated running total.
 
     Within a batch, tokens are numbered in (arrival_ts, line_id, pos) order;
-    words without new tokens emit nothing.
+    words without new tokens emit nothing. A batch numbers its tokens in chunks, so that a word
+    which makes up most of them is spread over tasks, and adds each word's total of
+    the batches before it. Totals are kept by bucket of words under ``<out_root>_totals``.
     """
-    toks = wd.tokens(lines, keep=["line_id", "arrival_ts"])
-    out = toks.groupBy("word").applyInPandasWithState(
-        _emit_totals, PER_TOKEN_SCHEMA, "count long", "append", GroupStateTimeout.NoTimeout)
-    writer = (out.writeStream.outputMode("append")
-              .foreachBatch(lambda df, bid: tables.write_batch(df, out_root, bid))
-              .option("checkpointLocation", checkpoint))
-    return trigger.apply(writer).start()
+    def number(batch: DataFrame, batch_id: int) -> None:
+        spark, root = batch.sparkSession, f"{out_root}_totals"
+        toks = wd.tokens(batch, keep=["line_id", "arrival_ts"])
+        before = read_groups(spark, root, TOTALS, "bucket", before=batch_id).select("word", F.col("total").alias("before"))
+        numbered = wd.running_total_per_token(toks).join(before, "word", "left")
+        tables.write_batch(numbered.select("line_id", "pos", "word", (F.col("total") + F.coalesce("before", F.lit(0))).alias("total")), out_root, batch_id)
+        counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+        bucket = F.pmod(F.xxhash64("word"), F.lit(TOTAL_BUCKETS)).cast("string")
+        replace_groups(counts.withColumn("bucket", bucket), root, batch_id, "bucket", _add_totals)
+
+    return trigger.apply(lines.writeStream.foreachBatch(number).option("checkpointLocation", checkpoint)).start()
 
 
 def windowed_counts(lines: DataFrame, length: str, slide: str | None = None,

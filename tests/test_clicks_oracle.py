@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logtally.plans import clicks as C
 from logtally.plans import clicks_sql as S
 from logtally.plans import orders as O
+from logtally.plans import streams
 from tests.oracle import assert_matches, duck
 
 CASES = [
@@ -45,3 +46,11 @@ def test_approx_users_within_ten_percent(spark, sf_mid):
                   | (F.abs(F.col("users_est") - F.col("users")) > F.round(F.col("users") * 0.1))
                   | (F.col("users_est") < 1) | (F.col("clicks") != F.col("clicks_est")))
     assert bad.count() == 0
+
+
+def test_audience_overlap_matches_sql(spark, sf_mid):
+    assert_matches(spark, C.ad_audience_overlap(spark, sf_mid), sf_mid, S.AUDIENCE_OVERLAP_SQL)
+
+
+def test_click_stream_reports_match_sql(spark, sf_small):
+    assert_matches(spark, streams.ad_click_stream_reports(spark, sf_small), sf_small, S.STREAM_REPORTS_SQL)

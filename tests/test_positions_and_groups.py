@@ -14,7 +14,7 @@ from logtally.sources.stored import stream_table
 from logtally.operators import orders
 from logtally.plans import jobs
 from logtally.sinks.upserts import read_upserted, upsert
-from logtally.streaming import clicks_stream, positions
+from logtally.streaming import batches, clicks_stream, positions
 from logtally.streaming.common import Trigger, run_to_end
 
 POSITION = "topic string, partition int, offset long"
@@ -130,3 +130,21 @@ def test_click_stream_command(spark, scratch, monkeypatch):
             assert end.code
         else:
             raise AssertionError("started without its arguments")
+
+
+def test_fold_keeps_key_types_and_streams_values(spark, scratch):
+    rows = [(i % 3, (i % 2, "x"), i) for i in range(30)]
+    spark.createDataFrame(rows, "a long, b struct<n: int, s: string>, v long").write.parquet(f"{scratch}/src")
+    stream = spark.readStream.schema("a long, b struct<n: int, s: string>, v long").parquet(f"{scratch}/src")
+
+    def total(values, state):
+        assert not isinstance(values, list)
+        return (state or 0) + sum(int(v) for v in values)
+
+    for name, keys in (("one", "a"), ("two", ["a", "b"])):
+        folded = batches.stateful_fold(stream, keys, "v", total)
+        run_to_end(folded.writeStream.outputMode("update").format("memory").queryName(f"fold_{name}")
+                   .option("checkpointLocation", f"{scratch}/{name}").trigger(availableNow=True).start())
+    assert {tuple(r) for r in spark.table("fold_one").collect()} == {(k, sum(v for a, _, v in rows if a == k)) for k in range(3)}
+    assert {(r["a"], tuple(r["b"]), r["state"]) for r in spark.table("fold_two").collect()} == {
+        (a, b, sum(v for x, y, v in rows if (x, y) == (a, b))) for a, b, _ in rows}
