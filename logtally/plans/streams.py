@@ -37,8 +37,8 @@ def custom_source_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch word counts over the user-defined ``line_replay`` source."""
     replay.register(spark)
     work = run_folder(spark, "custom_source_word_count")
-    lines = (spark.readStream.format("line_replay")
-             .option("path", table_path(data_dir, "word_lines")).option("intervalMs", "5000").load())
+    replay.index_lines(spark, table_path(data_dir, "word_lines"), f"{work}/index")
+    lines = spark.readStream.format("line_replay").option("index", f"{work}/index").option("intervalMs", "5000").load()
     tagged = lines.withColumn("batch_start", interval_start("arrival_ts", 5000))
     q = words_stream.start_batch_counts(tagged, f"{work}/out", f"{work}/checkpoint", ["batch_start"],
                                         Trigger(interval="1 second"))

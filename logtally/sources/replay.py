@@ -7,120 +7,111 @@ interval lies inside exactly one micro-batch, and any range can be read
 again (the source is replayable, so a restarted query resumes from its last
 committed offset).
 
-Planning reads only Parquet metadata (row-group min/max of ``arrival_ts``) on
-the driver; each input partition is one row group, read and filtered by the
-executors with Arrow.
+The source finds its files through a time index, one small row per file, which
+``index_lines`` builds with one Spark aggregation. The process that plans the
+stream reads this index alone; tasks read the lines.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from logtally.sources.files import open_store
+
 LINE_SCHEMA = "line_id long, arrival_ts timestamp, line string"
+INDEX_SCHEMA = "file string, bytes long, first_ms long, last_ms long"
+SPLIT_BYTES = 128 << 20
+#: Spark names local files with one slash or three; the index has three.
+_LOCAL = re.compile("^file:/+")
+
+
+def index_lines(spark: SparkSession, path: str, index: str) -> None:
+    """Add the files of the table at ``path`` that the index does not list yet.
+
+    A running stream sees the lines of new files once they are indexed. Files
+    without lines are left out.
+    """
+    spark.createDataFrame([], INDEX_SCHEMA).write.mode("append").parquet(index)
+    known = {row["file"] for row in spark.read.schema(INDEX_SCHEMA).parquet(index).select("file").toLocalIterator()}
+    new = [unquote(file) for file in spark.read.schema(LINE_SCHEMA).parquet(path).inputFiles() if _LOCAL.sub("file:///", file) not in known]
+    if not new:
+        return
+    ms = F.unix_millis("arrival_ts")
+    lines = spark.read.schema(LINE_SCHEMA).parquet(*new).where("arrival_ts is not null")
+    spans = lines.groupBy(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")).agg(
+        F.min(ms).alias("first_ms"), F.max(ms).alias("last_ms"))
+    spans.withColumn("file", F.regexp_replace("file", _LOCAL.pattern, "file:///")).coalesce(1).write.mode("append").parquet(index)
 
 
 @dataclass
-class _RowGroup(InputPartition):
-    path: str
-    row_group: int
+class _Span(InputPartition):
+    """The row groups of a file that begin within a range of its bytes, and the times to serve."""
+
+    file: str
+    first_byte: int
+    end_byte: int
     start_ms: int
     end_ms: int
 
 
-def _store(path: str):
-    from pyarrow import fs
-    return fs.FileSystem.from_uri(path)[0]
-
-
-def _row_groups(path: str, known: dict):
-    """File, row group and time span of every group. ``known`` keeps the files read before."""
-    import pyarrow.compute as pc
-    import pyarrow.dataset as ds
-    import pyarrow.parquet as pq
-    from pyarrow import fs
-
-    store, root = fs.FileSystem.from_uri(path)
-    for frag in ds.dataset(root, format="parquet", filesystem=store).get_fragments():
-        if frag.path in known:
-            continue
-        out = known[frag.path] = []
-        file = pq.ParquetFile(store.open_input_file(frag.path))
-        meta = file.metadata
-        col = meta.schema.to_arrow_schema().get_field_index("arrival_ts")
-        for i in range(meta.num_row_groups):
-            st = meta.row_group(i).column(col).statistics
-            if st is not None and st.has_min_max:
-                lo, hi = _to_ms(st.min), _to_ms(st.max)
-            else:  # 96-bit timestamps have no statistics
-                span = pc.min_max(file.read_row_group(i, columns=["arrival_ts"])["arrival_ts"]).as_py()
-                lo, hi = (None if x is None else _to_ms(x) for x in (span["min"], span["max"]))
-            out.append((frag.path, i, lo, hi))
-    return [group for groups in known.values() for group in groups]
-
-
-def _to_ms(v) -> int:
-    import datetime as dt
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=dt.timezone.utc)
-        return (v - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(milliseconds=1)
-    return int(v) // 1000  # raw microseconds
-
-
 class LineReplayReader(DataSourceStreamReader):
     def __init__(self, options: dict):
-        self.path = options["path"]
+        self.index = options["index"]
         self.interval = int(options.get("intervalMs", "5000"))
-        self.known: dict = {}
 
-    def _bounds(self):
-        groups = _row_groups(self.path, self.known)
-        los = [g[2] for g in groups if g[2] is not None]
-        his = [g[3] for g in groups if g[3] is not None]
-        return groups, (min(los) if los else 0), (max(his) if his else -1)
+    def _files(self) -> list[dict]:
+        import pyarrow.dataset as ds
+
+        store, root = open_store(self.index)
+        return ds.dataset(root, format="parquet", filesystem=store).to_table().to_pylist()
 
     def _align(self, ms: int) -> int:
         return ms - ms % self.interval
 
     def initialOffset(self) -> dict:
-        _, lo, _ = self._bounds()
-        return {"ms": self._align(lo)}
+        return {"ms": self._align(min((f["first_ms"] for f in self._files()), default=0))}
 
     def latestOffset(self) -> dict:
-        _, lo, hi = self._bounds()
-        if hi < lo:
-            return {"ms": self._align(lo)}
-        return {"ms": self._align(hi) + self.interval}
-
-    def partitions(self, start: dict, end: dict):
-        groups, _, _ = self._bounds()
-        s, e = int(start["ms"]), int(end["ms"])
-        return [_RowGroup(p, i, s, e) for p, i, lo, hi in groups
-                if lo is not None and hi >= s and lo < e]
-
-    def read(self, partition: _RowGroup):
+        last = max((f["last_ms"] for f in self._files()), default=None)
+        return {"ms": 0 if last is None else self._align(last) + self.interval}
+
+    def partitions(self, start: dict, end: dict) -> list[_Span]:
+        begin, stop = int(start["ms"]), int(end["ms"])
+        return [
+            _Span(f["file"], at, at + SPLIT_BYTES, begin, stop)
+            for f in self._files() if f["last_ms"] >= begin and f["first_ms"] < stop
+            for at in range(0, f["bytes"], SPLIT_BYTES)
+        ]
+
+    def read(self, partition: _Span) -> Iterator:
         import pyarrow as pa
         import pyarrow.compute as pc
         import pyarrow.parquet as pq
 
-        table = pq.ParquetFile(_store(self.path).open_input_file(partition.path)).read_row_group(
-            partition.row_group, columns=["line_id", "arrival_ts", "line"])
-        ts = table.column("arrival_ts").cast(pa.timestamp("us", tz="UTC"))
-        us = pc.cast(ts, pa.int64())
-        keep = pc.and_(pc.greater_equal(us, partition.start_ms * 1000),
-                       pc.less(us, partition.end_ms * 1000))
-        picked = table.filter(keep)
-        picked = picked.set_column(1, "arrival_ts", picked.column("arrival_ts").cast(pa.timestamp("us", tz="UTC")))
-        yield from picked.to_batches()
+        store, name = open_store(partition.file)
+        file = pq.ParquetFile(store.open_input_file(name))
+        begins = [file.metadata.row_group(i).column(0).data_page_offset for i in range(file.metadata.num_row_groups)]
+        groups = [i for i, at in enumerate(begins) if partition.first_byte <= at < partition.end_byte]
+        for batch in file.iter_batches(row_groups=groups, columns=["line_id", "arrival_ts", "line"]):
+            lines = pa.table(batch)
+            times = lines["arrival_ts"].cast(pa.timestamp("us", tz="UTC"), safe=False)
+            us = times.cast(pa.int64())
+            kept = pc.and_(pc.greater_equal(us, partition.start_ms * 1000), pc.less(us, partition.end_ms * 1000))
+            yield from lines.set_column(1, "arrival_ts", times).select(["line_id", "arrival_ts", "line"]).filter(kept).to_batches()
 
     def commit(self, end: dict) -> None:
         return None
 
 
 class LineReplaySource(DataSource):
-    """``spark.readStream.format("line_replay").option("path", ...).load()``"""
+    """``spark.readStream.format("line_replay").option("index", ...).load()``"""
 
     @classmethod
     def name(cls) -> str:
@@ -133,10 +124,12 @@ class LineReplaySource(DataSource):
         return LineReplayReader(self.options)
 
 
-def register(spark) -> None:
+def register(spark: SparkSession) -> None:
     """Make ``format("line_replay")`` available to this session's readers."""
     from pyspark import cloudpickle
 
+    import logtally.sources.files as files
     import logtally.sources.replay as this
+    cloudpickle.register_pickle_by_value(files)
     cloudpickle.register_pickle_by_value(this)
     spark.dataSource.register(LineReplaySource)

@@ -13,6 +13,9 @@
 
 from __future__ import annotations
 
+from math import gcd
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -175,11 +178,26 @@ def start_per_token_totals(lines: DataFrame, out_root: str, checkpoint: str,
 
 def windowed_counts(lines: DataFrame, length: str, slide: str | None = None,
                     ts_col: str = "arrival_ts", watermark: str | None = None) -> DataFrame:
-    """Word counts per event-time window (tumbling, or sliding with ``slide``)."""
+    """Word counts per event-time window (tumbling, or sliding with ``slide``).
+
+    Sliding windows with a watermark are counted in two steps: tokens per short
+    bucket first, then buckets per window, so that only counts are copied into
+    the windows they fall in. Such a stream can be written in append mode alone.
+    Without a watermark, which suits complete mode, Spark allows one aggregation
+    and each token is copied.
+    """
     toks = wd.tokens(lines, keep=[ts_col])
     if watermark:
         toks = toks.withWatermark(ts_col, watermark)
-    w = F.window(ts_col, length, slide) if slide else F.window(ts_col, length)
-    return (toks.groupBy(w.alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "word", "count"))
+    if slide and watermark:
+        buckets = toks.groupBy(F.window(ts_col, _common_step(length, slide)).alias("bucket"), "word").agg(F.count(F.lit(1)).alias("n"))
+        counts = buckets.groupBy(F.window(F.window_time("bucket"), length, slide).alias("w"), "word").agg(F.sum("n").alias("count"))
+    else:
+        w = F.window(ts_col, length, slide) if slide else F.window(ts_col, length)
+        counts = toks.groupBy(w.alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+
+
+def _common_step(length: str, slide: str) -> str:
+    """The longest bucket that fits a whole number of times into a window and into its step."""
+    return f"{gcd(*(pd.Timedelta(x) // pd.Timedelta('1us') for x in (length, slide)))} microseconds"

@@ -65,6 +65,32 @@ def test_streams_over_folders_match_batch_reports(spark, folder, monkeypatch):
     assert queued.groupBy("batch_start", "value").count().where("count > 1").isEmpty()
 
 
+def test_line_source_resumes_and_finds_files_indexed_later(spark, scratch):
+    """Made-up lines. Tasks read the part of a file that is theirs, so each line is served once."""
+    from logtally.sources import replay
+
+    root, index = f"{scratch}/some lines", f"{scratch}/index"
+    replay.register(spark)
+    for day in (0, 1):
+        lines = [(day * 100 + i, NOON + dt.timedelta(days=day, seconds=i), f"line {i}") for i in range(100)]
+        spark.createDataFrame(lines, replay.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(root)
+        for _ in range(2):  # files already listed are not listed again
+            replay.index_lines(spark, root, index)
+        assert spark.read.parquet(index).count() == day + 1
+        query = (spark.readStream.format("line_replay").option("index", index).load().writeStream.format("parquet")
+                 .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/check").start())
+        query.processAllAvailable()
+        query.stop()
+        served = sorted(r["line_id"] for r in spark.read.parquet(f"{scratch}/out").collect())
+        assert served == list(range((day + 1) * 100))
+
+
+def test_cluster_paths_as_arrow_takes_them():
+    from logtally.sources.files import arrow_uri
+
+    assert [arrow_uri(x) for x in ("s3a://bucket/a", "hdfs://host/a", "/a/b", "file:///a")] == ["s3://bucket/a", "hdfs://host/a", "/a/b", "file:///a"]
+
+
 def test_copies_in_later_batches_count_once(spark, scratch):
     from logtally.schemas import TOPIC_RECORD
     from logtally.sources.stored import stream_table

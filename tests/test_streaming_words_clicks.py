@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from logtally.plans import clicks as C
 from logtally.plans import streams
 from logtally.plans import words as W
@@ -88,6 +90,24 @@ def test_event_time_windows_on_a_stream(spark, sf_small, scratch):
         same(spark.table(f"win_{name}"), expected)
 
 
+def test_sliding_windows_counted_by_bucket(spark, sf_small, scratch):
+    """In append mode, every window that the watermark has passed holds all its tokens, over several batches."""
+    staged = os.path.join(scratch, "staged")
+    _split_lines(spark, sf_small, staged, 3)
+    for i, f in enumerate(sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))):
+        os.utime(os.path.join(staged, f), (1_700_000_000 + i, 1_700_000_000 + i))
+    table = read_table(spark, sf_small, "word_lines")
+    lines = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", "1").parquet(staged)
+    passed = table.agg((F.max("arrival_ts") - F.expr("interval 1 minute")).alias("t")).first()["t"]
+    for name, length, slide in [("whole", "10 seconds", "2 seconds"), ("uneven", "15 seconds", "10 seconds")]:
+        counts = words_stream.windowed_counts(lines, length, slide, watermark="1 minute")
+        run_to_end(counts.writeStream.outputMode("append").format("memory").queryName(f"bucketed_{name}")
+                   .option("checkpointLocation", os.path.join(scratch, name)).trigger(availableNow=True).start())
+        expected = words_stream.windowed_counts(table, length, slide).where(F.col("window_end") <= F.lit(passed))
+        assert expected.count() > 0
+        same(spark.table(f"bucketed_{name}"), expected)
+
+
 def test_starting_offsets_seeded_from_saved_table(spark):
     from logtally.sources.topics import starting_offsets_json
     saved = spark.createDataFrame([("recharge", 0, 5), ("recharge", 0, 7), ("adclick", 1, 3)],
