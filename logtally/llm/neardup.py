@@ -6,9 +6,10 @@
    kept, which gives two signature values for one hash evaluation. Bands of
    these values put alike classes into common buckets; buckets that share a
    class form a family.
-3. Inside a family the sizes of all intersections are computed exactly from
-   whole sets, block of classes by block, so a family of any size is spread over
-   tasks of bounded size. Only links that meet the threshold count.
+3. Inside a family intersections are computed exactly from whole sets, in tasks of
+   bounded size. Only links that meet the threshold count. A large family is dealt
+   into blocks twice, which joins most near copies of one text in work proportional to their number;
+   after that only classes that are not joined yet are compared with all others.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.components import connected_components
@@ -138,6 +139,34 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = least
 
 
+def _blocks() -> Column:
+    """How many blocks of bounded size the classes of a group fill."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("size") / BLOCK_SHINGLES))
+
+
+def _apart(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """class, task: every two classes of a family that are not joined yet meet in a task.
+
+    members: class, component, size. joined: node, component, as found so far.
+    A joined part that fills several blocks is a pile of its own, whose blocks never meet
+    each other; all smaller parts of a family make up one pile, compared with itself too.
+    """
+    parts = members.join(joined.select("node", F.col("component").alias("part")), F.col("class") == F.col("node"), "left").select(
+        "class", "component", "size", F.coalesce("part", "class").alias("part"))
+    whole = parts.groupBy("component", "part").agg((_blocks() > 1).alias("whole"))
+    pile = F.struct("whole", F.when(F.col("whole"), F.col("part")).otherwise(0).alias("part"))
+    piled = parts.join(whole, ["component", "part"]).select("class", "component", "size", pile.alias("pile"))
+    piles = piled.groupBy("component", "pile").agg(_blocks().alias("blocks"))
+    one, two = (piles.select("component", F.col("pile").alias(x), F.col("blocks").alias(f"{x}_blocks")) for x in ("one", "two"))
+    met = one.join(two, "component").where("one < two or (one = two and not one.whole)")
+    for x in ("one", "two"):
+        met = met.withColumn(f"{x}_block", F.explode(F.sequence(F.lit(0), F.col(f"{x}_blocks") - 1)))
+    met = met.where("one < two or one_block <= two_block").withColumn("task", F.xxhash64("component", "one", "one_block", "two", "two_block"))
+    sides = [met.select("component", F.col(x).alias("pile"), F.col(f"{x}_block").alias("block"), "task") for x in ("one", "two")]
+    blocked = piled.join(piles, ["component", "pile"]).withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+    return blocked.join(sides[0].union(sides[1]).distinct(), ["component", "pile", "block"]).select("class", "task")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles, component_id, kept for each row of docs.
 
@@ -160,9 +189,6 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     leaders = banded.groupBy("band").agg(F.min("class").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
     families = connected_components(banded.join(leaders, "band").where("class > leader").select("class", "leader"))
     members = families.join(classes.select("class", "size"), F.col("node") == F.col("class")).select("class", "component", "size").checkpoint()
-    blocks = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
-    placed = members.join(blocks, "component").select(
-        "class", "component", F.pmod(F.xxhash64("class"), "blocks").alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
 
     def links(group: pa.Table) -> pa.Table:
         ids, first = np.unique(group["class"].to_numpy(), return_index=True)
@@ -171,10 +197,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
         apart = least != np.arange(len(ids))
         return pa.table({"class": ids[apart], "least": ids[least[apart]]})
 
-    texts = rows.join(members.select(F.col("class").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.arrow_udf(packed_sets, "binary")("text").alias("shingles"))
-    pairs = placed.join(texts, F.col("class") == F.col("doc_id")).select(
-        "class", "shingles", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-    found = connected_components(pairs.groupBy("component", "one", "two").applyInArrow(links, "class long, least long"))
+    def compare(dealt: DataFrame) -> DataFrame:
+        """Links between the classes that have a task in common."""
+        wanted = rows.join(dealt.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
+        sets = wanted.select("doc_id", F.arrow_udf(packed_sets, "binary")("text").alias("shingles"))
+        return dealt.join(sets, F.col("class") == F.col("doc_id")).select("class", "shingles", "task").groupBy("task").applyInArrow(links, "class long, least long")
+
+    placed = members.join(members.groupBy("component").agg(_blocks().alias("blocks")), "component")
+    deal = lambda i: F.xxhash64("component", F.pmod(F.xxhash64("class", F.lit(i)), "blocks")).alias("task")
+    edges = compare(placed.select("class", deal(0)))
+    large = placed.where("blocks > 1")
+    if not large.isEmpty():
+        edges = edges.union(compare(large.select("class", deal(1)))).checkpoint()
+        edges = edges.union(compare(_apart(large, connected_components(edges))))
+    found = connected_components(edges)
     resolved = classes.select("size", "a", "b", "class").join(found, F.col("class") == F.col("node"), "left").select(
         "size", "a", "b", F.coalesce("component", "class").alias("component"))
     return signed.drop("bands").join(resolved, ["size", "a", "b"], "left").select(

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logtally.llm import mixing, neardup, packing, urls, warc
 from logtally.llm.components import connected_components
@@ -62,6 +63,15 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
     assert {i: (r["component_id"], r["n_shingles"], r["kept"]) for i, r in found.items()} == {i: (want[i], len(sets[i]), want[i] == i) for i in sets}
 
 
+def test_joined_copies_are_not_compared_again(spark):
+    """Of 30,000 joined classes and ten lone ones, only the lone ones meet others: about one task per block."""
+    members = spark.range(30_010).select(F.col("id").alias("class"), F.lit(0).cast("long").alias("component"), F.lit(50).alias("size"))
+    joined = spark.range(30_000).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("component"))
+    met = neardup._apart(members, joined).groupBy("task").agg(F.collect_set("class").alias("c")).collect()
+    assert len(met) == 31
+    assert all({*range(30_000, 30_010)} <= set(r["c"]) for r in met) and set().union(*(r["c"] for r in met)) == set(range(30_010))
+
+
 def test_near_duplicates_of_odd_tables(spark):
     assert neardup.near_duplicates(spark.createDataFrame([], TEXTS)).count() == 0
     rows = neardup.near_duplicates(spark.createDataFrame([(None, "a b", 1), (5, "a b", 1), (5, "a b", 1)], TEXTS)).collect()
