@@ -101,7 +101,12 @@ def _chains(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def label_words(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each language for each word of the texts, and where each text's words start."""
+    """Probability of each language for each word of the texts, and where each text's words start.
+
+    Long texts are labelled in chains of CHAIN_WORDS words side by side, then once more with
+    what the ends of the neighbouring chains say, so each word is read with at least CHAIN_WORDS words
+    on either side.
+    """
     data, text_bounds = text_bytes(texts)
     starts, ends = word_spans(data, text_bounds)
     bounds = np.searchsorted(starts, text_bounds)
@@ -112,10 +117,16 @@ def label_words(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.n
     emissions = np.add.reduceat(model.weights[features], rows[:-1], axis=0)
     first, length = _chains(bounds)
     at = np.minimum(first[None, :] + np.arange(length[0])[:, None], len(starts) - 1)
-    marginal, _, _ = forward_backward(emissions[word[at]], length, model.transitions)
-    out = np.empty((len(starts), len(model.languages)), dtype=np.float32)
     inside = np.arange(length[0])[:, None] < length[None, :]
-    out[at[inside]] = marginal[inside]
+    scores, out = emissions[word], np.empty((len(starts), len(model.languages)), dtype=np.float32)
+    out[at[inside]] = forward_backward(scores[at], length, model.transitions)[0][inside]
+    cuts = first[~np.isin(first, bounds)]
+    if len(cuts):
+        step = np.exp(model.transitions - model.transitions.max())
+        before, after = out[cuts - 1] @ step, out[cuts] @ step.T
+        scores[cuts] += np.log(np.maximum(before, 1e-30))
+        scores[cuts - 1] += np.log(np.maximum(after, 1e-30))
+        out[at[inside]] = forward_backward(scores[at], length, model.transitions)[0][inside]
     return out, bounds
 
 

@@ -46,6 +46,18 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert (labels[:30] == 0).mean() > 0.9 and (labels[30:] == 1).mean() > 0.9
 
 
+def test_long_texts_are_labelled_as_one_chain(monkeypatch):
+    """Labels of a text cut into chains equal those of the whole text in one chain, also in unclear words around a cut."""
+    rng = random.Random(8)
+    model = language.fit_language_model({k: [made_up(k, 60, rng) for _ in range(30)] for k in SYLLABLES}, chains=300, epochs=15)
+    text = " ".join([made_up(next(iter(SYLLABLES)), 60, rng), *["zq"] * 8, made_up(list(SYLLABLES)[-1], 180, rng)])
+    texts = pa.array([text, "", made_up(next(iter(SYLLABLES)), 64, rng), made_up(next(iter(SYLLABLES)), 129, rng)])
+    cut, _ = language.label_words(model, texts)
+    monkeypatch.setattr(language, "CHAIN_WORDS", 1000)
+    whole, _ = language.label_words(model, texts)
+    assert np.abs(cut - whole).max() < 1e-4
+
+
 def test_clear_texts_in_several_languages_are_kept(spark):
     rng = random.Random(7)
     rows = [(i, made_up(k, 60, rng), k) for i, k in enumerate([*SYLLABLES] * 20)]
