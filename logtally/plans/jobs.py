@@ -38,7 +38,7 @@ from logtally.schemas import PROVINCE_LINES
 from logtally.sinks import tables
 from logtally.sinks.loads import add_load, read_loads
 from logtally.sinks.upserts import upsert
-from logtally.sources.lines import numbered_lines, read_log_lines
+from logtally.sources.lines import number_lines, numbered_lines, read_log_lines
 from logtally.sources.topics import read_topic_archive, starting_offsets_json, stream_live_topic, stream_topic_archive
 from logtally.streaming import clicks_stream, recharge_stream, revisions
 from logtally.streaming.batches import read_orders
@@ -84,7 +84,8 @@ def _by_log(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.hint("rebalance", *keys)
 
 
-def ingest_recharge(records: DataFrame, valid_path: str, rejects_path: str, log: str | None = "log", logs: DataFrame | None = None) -> None:
+def ingest_recharge(records: DataFrame, valid_path: str, rejects_path: str, log: str | None = "log", logs: DataFrame | None = None,
+                    numbered: bool = True) -> None:
     """Parse recharge logs once; write valid rows partitioned by request day
     (so later one-day reports read only that day) and rejects with raw
     payload and reason. Bad records never fail the job.
@@ -95,15 +96,17 @@ def ingest_recharge(records: DataFrame, valid_path: str, rejects_path: str, log:
     any record as well.
 
     Both outputs come from one parse: the parsed records are persisted for
-    the two writes and released afterwards.
+    the two writes and released afterwards. Text lines read without numbers
+    (``numbered`` false) get them from the persisted records, so their files are read once.
     """
     named, read = _named(records, log)
     read = read if logs is None else logs
     parsed = rc.parse_recharge_records(named).persist()
     try:
-        valid = rc.valid_recharge(parsed, extra=["log"]).withColumn("day", F.substring("request_id", 1, 8))
+        placed = parsed if numbered else number_lines(parsed, "topic", "offset")
+        valid = rc.valid_recharge(placed, extra=["log"]).withColumn("day", F.substring("request_id", 1, 8))
         add_load(_by_log(valid, "day"), read, valid_path, "day")
-        add_load(rc.recharge_rejects(parsed, extra=["log"]), read, rejects_path)
+        add_load(rc.recharge_rejects(placed, extra=["log"]), read, rejects_path)
     finally:
         parsed.unpersist()
 
@@ -112,7 +115,7 @@ def ingest_recharge_files(spark: SparkSession, path: str, valid_path: str, rejec
     """Ingest text logs in one job. ``path`` may be a folder or a pattern; a log is known by its full path."""
     # the file index, which Spark's driver holds anyway, also knows files without a line
     files = spark.createDataFrame([(x.replace("file:///", "file:/"),) for x in spark.read.text(path).inputFiles()], "log string")
-    ingest_recharge(read_log_lines(spark, path), valid_path, rejects_path, None, files)
+    ingest_recharge(read_log_lines(spark, path, numbered=False), valid_path, rejects_path, None, files, numbered=False)
 
 
 def request_failures_report(records: DataFrame, provinces: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:

@@ -17,6 +17,7 @@ from logtally.plans.folder import read_table
 from logtally.plans.recharge_stream import recharge_stream_reports
 from logtally.sinks import tables
 from logtally.sinks.loads import read_loads
+from logtally.sources import lines as lines_source
 from logtally.sources.lines import placed_lines
 from logtally.streaming import recharge_stream, revisions
 
@@ -196,6 +197,34 @@ def test_line_numbers_do_not_depend_on_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_text_logs_are_read_once_and_keep_their_line_numbers(spark, scratch, monkeypatch):
+    # made-up logs with empty, repeated and bad lines, cut into many blocks
+    texts = {"a": [GOOD, "", GOOD, "{", GOOD] * 20, "b": [""], "c": ["", GOOD]}
+    for name, lines in texts.items():
+        with open(f"{scratch}/{name}.log", "w") as f:
+            f.write("".join(x + "\n" for x in lines))
+    counted = []
+
+    def number_lines(rows, *columns):
+        counted.append(rows.storageLevel.useMemory)
+        found = lines_source.number_lines(rows, *columns)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        return found
+
+    monkeypatch.setattr(jobs, "number_lines", number_lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        jobs.ingest_recharge_files(spark, f"{scratch}/*.log", f"{scratch}/valid", f"{scratch}/rejects")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert counted == [True]
+    places = lambda rows: sorted((r["log"][-5], r["offset"]) for r in rows.where("topic = log").collect())
+    assert places(jobs.read_ingested(spark, f"{scratch}/valid")) == [(n, i) for n, lines in texts.items() for i, x in enumerate(lines) if x == GOOD]
+    assert places(read_loads(spark, f"{scratch}/rejects", jobs.RECHARGE_REJECTS)) == [(n, i) for n, lines in texts.items() for i, x in enumerate(lines) if x != GOOD]
+
+
 def test_reject_counts_and_lag(spark):
     lines = topic(spark, [b"\xff", None, "", "1 2 3 4", "t1 p c 1 2", "1 p c 1 2"], "adclick")
     found = ck.click_reject_counts(ck.parse_click_records(lines.union(lines)))
