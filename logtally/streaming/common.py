@@ -44,13 +44,14 @@ def distinct_positions(records: DataFrame, delay: str | None) -> DataFrame:
 
 
 def write_batches(records: DataFrame, process: Callable[[DataFrame, int], None], state_root: str, checkpoint: str,
-                  trigger: Trigger, delay: str | None, name: str | None = None) -> StreamingQuery:
+                  trigger: Trigger, delay: str | None, name: str | None = None, saves: bool = False) -> StreamingQuery:
     """Start a stream of topic records that gives each position to ``process`` in one batch only.
 
     ``delay`` says how long positions are remembered: ALL_TIME (under ``state_root``), an
     interval (see ``distinct_positions``), or None for a live topic, which delivers each once.
+    ``saves`` tells that ``process`` stores those of ALL_TIME itself (see ``each_position_once``).
     """
-    once = each_position_once(process, state_root) if delay == ALL_TIME else process
+    once = each_position_once(process, state_root, saves) if delay == ALL_TIME else process
     writer = distinct_positions(records, delay).writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
     return trigger.apply(writer.queryName(name) if name else writer).start()
 

@@ -60,18 +60,23 @@ def without_read(records: DataFrame, read: DataFrame) -> DataFrame:
     return joined.where(~F.coalesce(F.col("whole") | held, F.lit(False))).select(*records.columns)
 
 
-def each_position_once(process: Callable[[DataFrame, int], None], root: str) -> Callable[[DataFrame, int], None]:
+def save_positions(records: DataFrame, root: str, batch_id: int) -> None:
+    """Add the positions of a batch's records to those that earlier batches read."""
+    runs, read = offset_runs(records), tables.read_version(records.sparkSession, root, batch_id, RUNS)
+    tables.write_version(runs if read is None else merged_runs(read.unionByName(runs), "topic", "partition"), root, batch_id)
+
+
+def each_position_once(process: Callable[[DataFrame, int], None], root: str, saves: bool = False) -> Callable[[DataFrame, int], None]:
     """Wrap a batch function so that it never sees a position that an earlier batch read.
 
     The runs are stored under ``root`` after the batch is processed, under its id: a batch that
     runs again sees the same records. Copies within one batch are left to ``process``.
+    With ``saves``, ``process`` calls ``save_positions`` itself, on rows it has persisted, so that
+    the batch is not read again for them.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         read = tables.read_version(batch.sparkSession, root, batch_id, RUNS)
-        if read is None:
-            process(batch, batch_id)
-            tables.write_version(offset_runs(batch), root, batch_id)
-            return
-        process(without_read(batch, read), batch_id)
-        tables.write_version(merged_runs(read.unionByName(offset_runs(batch)), "topic", "partition"), root, batch_id)
+        process(batch if read is None else without_read(batch, read), batch_id)
+        if not saves:
+            save_positions(batch, root, batch_id)
     return run

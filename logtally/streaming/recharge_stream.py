@@ -25,6 +25,7 @@ from logtally.sinks.jdbc import jdbc_replace_batch
 from logtally.sources.topics import resume_filter
 from logtally.streaming.common import ALL_TIME, Trigger, write_batches
 from logtally.streaming.offsets import save_offsets
+from logtally.streaming.positions import save_positions
 
 TOPIC = "recharge"
 
@@ -53,6 +54,10 @@ class RechargeOutputs:
     def offsets(self) -> str:
         return f"{self.root}/saved_offsets"
 
+    @property
+    def positions(self) -> str:
+        return f"{self.root}/read_positions"
+
 
 @dataclass
 class SqlReports:
@@ -77,8 +82,12 @@ COMPACT_EVERY = 100  # batches between counter compactions
 
 
 def process_batch(batch: DataFrame, batch_id: int, provinces: DataFrame,
-                  out: RechargeOutputs, seed_offsets: DataFrame | None = None, sql: SqlReports | None = None) -> None:
-    """All of one trigger's work; safe to run again for the same batch id."""
+                  out: RechargeOutputs, seed_offsets: DataFrame | None = None, sql: SqlReports | None = None,
+                  remember: bool = False) -> None:
+    """All of one trigger's work; safe to run again for the same batch id.
+
+    With ``remember``, the positions read are stored too, so that later batches can leave out copies.
+    """
     parsed = rc.parse_recharge_records(batch.select("topic", "partition", "offset", "value", "timestamp"))
     parsed = parsed.persist()
     try:
@@ -98,6 +107,8 @@ def process_batch(batch: DataFrame, batch_id: int, provinces: DataFrame,
             m.unpersist()
         # progress is recorded only after every report of the batch is written
         save_offsets(parsed, out.offsets, batch_id, TOPIC, seed_offsets)
+        if remember:
+            save_positions(parsed, out.positions, batch_id)
     finally:
         parsed.unpersist()
 
@@ -115,8 +126,9 @@ def start(spark: SparkSession, records: DataFrame, provinces: DataFrame, saved_o
     out = RechargeOutputs(out_root)
     provinces = provinces.cache()
     return write_batches(
-        resume_filter(records, saved_offsets), lambda df, bid: process_batch(df, bid, provinces, out, saved_offsets, sql),
-        f"{out_root}/read_positions", checkpoint, trigger, dedup_delay, f"recharge_reports_{abs(hash(out_root)) % 10**8}")
+        resume_filter(records, saved_offsets),
+        lambda df, bid: process_batch(df, bid, provinces, out, saved_offsets, sql, remember=dedup_delay == ALL_TIME),
+        out.positions, checkpoint, trigger, dedup_delay, f"recharge_reports_{abs(hash(out_root)) % 10**8}", saves=True)
 
 
 def read_counters(spark: SparkSession, out_root: str) -> DataFrame:

@@ -105,6 +105,34 @@ def test_copies_in_later_batches_count_once(spark, scratch):
     assert [r["clicks"] for r in clicks_stream.read_snapshot(spark, f"{scratch}/out").collect()] == [2]
 
 
+def test_top_up_positions_come_from_the_parsed_batch(spark, scratch, monkeypatch):
+    from logtally.schemas import TOPIC_RECORD
+    from logtally.sources.stored import stream_table
+    from logtally.streaming import positions
+    from logtally.streaming.common import Trigger, run_to_end
+
+    # made-up records: bad ones, a missing offset, and every record again in a second file that also brings a new one
+    records = topic(spark, [GOOD, None, "{", GOOD, GOOD, GOOD]).where("offset <> 4")
+    for part in (records.where("offset < 5"), records):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    persisted = []
+
+    def save_positions(rows, root, batch_id):
+        persisted.append(rows.storageLevel.useMemory)
+        positions.save_positions(rows, root, batch_id)
+
+    monkeypatch.setattr(recharge_stream, "save_positions", save_positions)
+    provinces = spark.createDataFrame([], "code string, name string")
+    saved = spark.createDataFrame([], "topic string, partid int, offset long")
+    run_to_end(recharge_stream.start(spark, stream_table(spark, f"{scratch}/topic", TOPIC_RECORD, 1), provinces, saved,
+                                     f"{scratch}/out", f"{scratch}/check", Trigger(available_now=True)))
+    assert persisted == [True, True]
+    assert sorted(map(tuple, tables.read_version(spark, f"{scratch}/out/read_positions").collect())) == [("recharge", 0, 0, 3), ("recharge", 0, 5, 5)]
+    totals = {r["field"]: r["value"] for r in recharge_stream.read_counters(spark, f"{scratch}/out").where("key = '20260305'").collect()}
+    assert totals == {"total": 3, "money": 15, "success": 3, "time": 3000}
+    assert tables.read_batches(spark, f"{scratch}/out/rejects").count() == 2
+
+
 def test_streams_over_empty_tables(spark, folder, scratch):
     for name in ("recharge_topic", "click_topic", "word_lines", "queued_numbers", "province_lines", "saved_offsets"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
