op8: search queries together along one reading order

Symptom: The exact search for largest products spent most of its time in Python, walking a shard's sorted lists anew for each query.
Evidence: On the larger test input (51,282 vectors, 2,565 queries) it took 1861 CPU seconds a GB, 1476 of the task seconds a GB in Python, nearly all in the stage that visits the shards; one query took about 2 ms a shard.
Fix: The lists are read from both ends, so every query meets the rows in the same order. That order is worked out once for each shard, and 64 queries are scored by one matrix product until the threshold ends each of them. A shard keeps its vectors in that order, in single precision where that is exact, instead of a list for each dimension.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 253 -> 176 s, shuffle 0.26 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 137 -> 103 MB; at 6 GB of input CPU 9672 -> 992 s, shuffle 22.83 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 84 -> 16 s, peak JVM execution memory of a task 454 -> 304 MB; with hot keys, at 0.6 GB of input CPU 230 -> 169 s, shuffle 0.20 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 103 MB.

@@ -1,8 +1,8 @@
 """Exact search for the largest inner products by Fagin's threshold algorithm.
 
-Each shard keeps, for every dimension, its rows in order of that component. A
-query reads all lists in step from the end that its sign favours, scores each row
-it meets, and stops once no unread row can reach its k-th best score.
+Each shard sorts its rows by every dimension and reads these lists in step, from both
+ends, so that all queries meet the rows in one order and can be scored together. A query stops
+once no unread row can reach its k-th best score.
 """
 
 from __future__ import annotations
@@ -15,47 +15,55 @@ from logtally.llm.vectors import search_shards, usable
 from logtally.plans.folder import read_table
 
 FIRST_DEPTH = 16
+#: Queries scored at once: enough for fast products, while their scores of a whole shard take a few MB.
+TOGETHER = 64
 
-SortedLists = tuple[np.ndarray, np.ndarray, np.ndarray]
+#: A depth at which queries may stop: the number of rows met, and the next entry of each list from its low and its high end.
+Stop = tuple[int, np.ndarray, np.ndarray]
+SortedLists = tuple[np.ndarray, np.ndarray, list[Stop]]
 
 
 def sorted_lists(ids: np.ndarray, points: np.ndarray) -> SortedLists:
-    """The ids, their vectors, and for each dimension the row numbers by rising component."""
-    order = np.argsort(points, axis=0, kind="stable").T.astype(np.int32)
-    return ids, points, order
-
-
-def threshold_search(lists: SortedLists, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k rows other than the query's own with the largest inner product; of equal scores the smaller ids."""
-    ids, points, order = lists
-    rising, falling, n = np.flatnonzero(query < 0), np.flatnonzero(query > 0), len(ids)
-    left = ids != query_id
-    met, scores = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=points.dtype)]
-    query = query.astype(points.dtype)
-    depth, upto = 0, min(FIRST_DEPTH, n)
-    while depth < n and left.any():
-        near = np.zeros(n, dtype=bool)
-        near[order[rising, depth:upto]] = True
-        near[order[falling, n - upto : n - depth]] = True
-        if not len(rising) and not len(falling):
-            near[:] = True
-        fresh = np.flatnonzero(near & left)
-        left[fresh] = False
-        met.append(fresh)
-        scores.append(points[fresh] @ query)
-        depth, upto = upto, min(2 * upto, n)
-        found = sum(len(x) for x in met)
-        if depth < n and found >= k:
+    """The ids and their vectors in the order in which reading the sorted lists meets them, and the stops on the way."""
+    n, dimensions = len(ids), np.arange(points.shape[1])
+    order = np.argsort(points, axis=0, kind="stable").astype(np.int32)
+    place = np.empty_like(order)
+    np.put_along_axis(place, order, np.arange(n, dtype=np.int32)[:, None], axis=0)
+    met_at = np.minimum(place, n - 1 - place).min(axis=1, initial=n - 1)
+    single = points.astype(np.float32)
+    points = single if np.array_equal(single, points) else points
+    stops, depth = [], FIRST_DEPTH
+    while depth <= met_at.max():
+        stops.append((np.count_nonzero(met_at < depth), points[order[depth], dimensions], points[order[n - 1 - depth], dimensions]))
+        depth *= 2
+    rows = np.argsort(met_at, kind="stable")
+    return ids[rows], points[rows], stops
+
+
+def threshold_search(lists: SortedLists, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each query, ids and scores of the k rows other than its own with the largest inner product; of equal scores the smaller ids."""
+    ids, points, stops = lists
+    queries = queries.astype(points.dtype)
+    scores = np.full((len(queries), len(ids)), -np.inf, dtype=points.dtype)
+    best = np.full((len(queries), k), -np.inf, dtype=points.dtype)
+    asking, begin = np.arange(len(queries)), 0
+    for end, low, high in [*stops, (len(ids), None, None)]:
+        found = queries[asking] @ points[begin:end].T
+        found[query_ids[asking, None] == ids[begin:end]] = -np.inf
+        scores[asking, begin:end] = found
+        # the k best so far, the least of them first
+        best[asking] = np.partition(np.hstack([best[asking], found]), end - begin, axis=1)[:, end - begin :]
+        begin = end
+        if low is not None:
             # the best that an unread row can score, from the next entry of every list
-            bound = query[rising] @ points[order[rising, depth], rising] + query[falling] @ points[order[falling, n - 1 - depth], falling]
-            if np.partition(np.concatenate(scores), found - k)[found - k] > bound:
-                break
-    rows, score = np.concatenate(met), np.concatenate(scores)
-    if len(rows) > k:
-        reach = score >= np.partition(score, len(score) - k)[len(score) - k]
-        rows, score = rows[reach], score[reach]
-    best = np.lexsort((ids[rows], -score))[:k]
-    return ids[rows[best]], score[best]
+            bound = np.maximum(queries[asking], 0) @ high + np.minimum(queries[asking], 0) @ low
+            asking = asking[best[asking, 0] <= bound]
+    out = []
+    for score, least in zip(scores, best[:, 0], strict=True):
+        rows = np.flatnonzero((score >= least) & (score > -np.inf))
+        rows = rows[np.lexsort((ids[rows], -score[rows]))[:k]]
+        out.append((ids[rows], score[rows]))
+    return out
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -67,9 +75,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
     def search(lists: SortedLists, ids: np.ndarray, points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         own = lists[1]
         # single precision holds whole numbers up to 2 ** 24, so small products stay exact at half the memory
-        if np.abs(own).max(initial=0) * np.abs(points).max(initial=0) * own.shape[1] < 2**24:
-            lists = (lists[0], own.astype(np.float32), lists[2])
-        return [threshold_search(lists, i, p, k) for i, p in zip(ids, points, strict=True)]
+        small = float(np.abs(own).max(initial=0)) * np.abs(points).max(initial=0) * own.shape[1] < 2**24
+        lists = (lists[0], own.astype(np.float32 if small else np.float64, copy=False), lists[2])
+        parts = [slice(i, i + TOGETHER) for i in range(0, len(ids), TOGETHER)]
+        return [found for part in parts for found in threshold_search(lists, ids[part], points[part], k)]
 
     return search_shards(vectors, queries, sorted_lists, search, k).withColumn("score", F.col("score").cast("long"))
 

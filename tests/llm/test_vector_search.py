@@ -37,6 +37,35 @@ def test_top_products_are_exact(spark, monkeypatch, shard):
         assert [r["score"] for r in own] == [int(points[r["vec_id"]] @ points[query]) for r in own]
 
 
+def test_queries_searched_together_keep_ties_repeated_ids_and_zeros():
+    rng = np.random.default_rng(3)
+    for n, k in ((1, 3), (30, 40), (500, 7)):
+        points, ids = np.round(rng.normal(size=(n, 5)) * 3), np.sort(rng.integers(0, n, n))
+        points[: n // 4], points[n // 2] = points[0], 0
+        found = topk.threshold_search(topk.sorted_lists(ids, points), ids, points, k)
+        for query, (got, scores) in enumerate(found):
+            score = points @ points[query]
+            others = np.flatnonzero(ids != ids[query])
+            others = others[np.lexsort((ids[others], -score[others]))[:k]]
+            assert got.tolist() == ids[others].tolist() and scores.tolist() == score[others].tolist()
+
+
+def test_queries_stop_before_rows_that_cannot_reach_their_best():
+    points = rows(copies=1, width=3, whole=True) * [100, 1, 1]
+    ids, near, stops = topk.sorted_lists(np.arange(len(points)), points)
+    near[stops[1][0] :] = np.nan  # a row read too far would spoil the scores
+    asked = np.argsort(np.abs(points[:, 0]))[-20:]
+    found = topk.threshold_search((ids, near, stops), asked, points[asked], 3)
+    assert [x.tolist() for x, _ in found] == [best(points, q, 3) for q in asked]
+
+
+def test_large_products_are_exact(spark):
+    points = rows(n=200, copies=50, whole=True) * 100_003
+    found = topk.top_products(frame(spark, points), frame(spark, points).where("vec_id % 40 = 0"), k=5).collect()
+    assert len(found) == 25 and all(r["score"] == int(points[r["vec_id"]] @ points[r["query_id"]]) for r in found)
+    assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 80] == best(points, 80, 5)
+
+
 def test_graph_search_recall(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SHARD_ROWS", 1000)
     points = rows()
