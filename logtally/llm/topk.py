op8: take larger blocks of queries to each shard

Symptom: Most data shuffled by the exact search were copies of the shards' vectors, one for every 512 queries.
Evidence: On the larger test input (51,282 vectors, 2,565 queries) the job shuffled 71 MB, 58 MB of it for the stage that visits the shards, though searching a shard for 512 queries takes well under a second.
Fix: The exact search now takes about 2048 queries to a shard at once, which are still smaller than the shard itself. The approximate search keeps its block size.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 253 -> 176 s, shuffle 0.26 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 137 -> 103 MB; at 6 GB of input CPU 9672 -> 992 s, shuffle 22.83 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 84 -> 16 s, peak JVM execution memory of a task 454 -> 304 MB; with hot keys, at 0.6 GB of input CPU 230 -> 169 s, shuffle 0.20 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 103 MB.

@@ -17,6 +17,8 @@ from logtally.plans.folder import read_table
 FIRST_DEPTH = 16
 #: Queries scored at once: enough for fast products, while their scores of a whole shard take a few MB.
 TOGETHER = 64
+#: Queries that one task takes to a shard: their vectors stay smaller than the shard's.
+QUERY_ROWS = 2048
 
 #: A depth at which queries may stop: the number of rows met, and the next entry of each list from its low and its high end.
 Stop = tuple[int, np.ndarray, np.ndarray]
@@ -80,7 +82,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
         parts = [slice(i, i + TOGETHER) for i in range(0, len(ids), TOGETHER)]
         return [found for part in parts for found in threshold_search(lists, ids[part], points[part], k)]
 
-    return search_shards(vectors, queries, sorted_lists, search, k).withColumn("score", F.col("score").cast("long"))
+    return search_shards(vectors, queries, sorted_lists, search, k, QUERY_ROWS).withColumn("score", F.col("score").cast("long"))
 
 
 def top_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,17 +38,19 @@ def search_shards(
     build: Callable[[np.ndarray, np.ndarray], Any],
     search: Callable[[Any, np.ndarray, np.ndarray], list[tuple[np.ndarray, np.ndarray]]],
     k: int,
+    query_rows: int = QUERY_ROWS,
 ) -> DataFrame:
     """query_id, rank, vec_id, score: each query's k best rows over all shards; of equal scores the smaller vec_id first.
 
     vectors and queries: vec_id, vector. build(ids, points) makes a shard's
     index, and search(index, query_ids, points) returns the ids and scores of each
     query's best rows there. Shards hold about SHARD_ROWS rows, dealt out by
-    hash, so equal vectors spread over all of them.
+    hash, so equal vectors spread over all of them. Each block of about query_rows
+    queries gets a copy of every index: fast searches move less data with larger blocks.
     """
     rows, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     asked = queries.count()
-    shards, blocks = max(1, -(-rows // SHARD_ROWS)), max(1, -(-asked // QUERY_ROWS))
+    shards, blocks = max(1, -(-rows // SHARD_ROWS)), max(1, -(-asked // query_rows))
 
     def index(group: pa.Table) -> pa.Table:
         ids = group["vec_id"].to_numpy()

@@ -24,9 +24,10 @@ def best(points, query, k):
     return others[np.lexsort((others, -score[others]))[:k]].tolist()
 
 
-@pytest.mark.parametrize("shard", [8192, 700])
-def test_top_products_are_exact(spark, monkeypatch, shard):
+@pytest.mark.parametrize(("shard", "block"), [(8192, 2048), (700, 2048), (700, 9)])
+def test_top_products_are_exact(spark, monkeypatch, shard, block):
     monkeypatch.setattr(vectors, "SHARD_ROWS", shard)
+    monkeypatch.setattr(topk, "QUERY_ROWS", block)
     points = rows(whole=True)
     points[1500] = 0
     table = frame(spark, points)
